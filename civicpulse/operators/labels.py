@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,8 +58,10 @@ def stratified_split(df: DataFrame, label_col: str = "label", key: str = "row_no
     """
     rows = df.where(F.col(label_col).isin(*labels)).withColumn("_order", split_order_key(seed, key))
     ranked = rank_within(rows, [label_col], "_order", key, bucket_expr=F.conv(F.substring("_order", 1, 3), 16, 10).cast("int"))
-    n_train = F.ceil(F.col("_n") * F.lit(train_fraction))
-    n_val = F.ceil((F.col("_n") - n_train) / F.lit(2))
+    frac = Fraction(train_fraction).limit_denominator(10_000)
+    # Integer ceilings: ceil(n * p / q) = floor((n * p + q - 1) / q), exact for any n.
+    n_train = F.floor((F.col("_n") * frac.numerator + (frac.denominator - 1)) / F.lit(frac.denominator))
+    n_val = F.floor((F.col("_n") - n_train + 1) / F.lit(2))
     split = (F.when(F.col("_rank") <= n_train, F.lit("train"))
               .when(F.col("_rank") <= n_train + n_val, F.lit("validation"))
               .otherwise(F.lit("test")))

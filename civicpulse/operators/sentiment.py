@@ -62,7 +62,7 @@ def score_sentiment(posts: DataFrame, polarity: DataFrame, shifters: DataFrame,
     after = clause.rowsBetween(1, WINDOW_AFTER)
 
     def n_kind(kind: str, frame) -> F.Column:
-        return F.sum(F.when(F.col("_kind") == kind, 1).otherwise(0)).over(frame)
+        return F.coalesce(F.sum(F.when(F.col("_kind") == kind, 1).otherwise(0)).over(frame), F.lit(0))
 
     neg = n_kind(NEGATOR, around) % 2
     amp = n_kind(AMPLIFIER, around)

@@ -73,3 +73,90 @@ class Inputs:
 def stand_in_predictions(topic: DataFrame) -> DataFrame:
     """Rule-based predictions for checking the reports exactly: 1 when id mod 7 is 0 or 1."""
     return topic.withColumn("denial", F.when(F.pmod(F.col("id"), F.lit(7)) < 2, F.lit(1)).otherwise(F.lit(0)))
+
+
+# Reference SQL (DuckDB dialect, the input tables registered as views under
+# their own names) used by the tests to check the jobs. These fragments are
+# shared by the per-job SQL constants.
+
+# One row per post id: greatest collected_at, then every column, NULL lowest.
+CURRENT_POSTS_CTE = """
+current_posts AS (
+  SELECT id, user_id, screen_name, text, retweeted, in_reply_to_screen_name, in_reply_to_status_id,
+         in_reply_to_user_id, created_at, source, collected_at
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY id
+      ORDER BY collected_at DESC NULLS LAST, user_id DESC NULLS LAST, screen_name DESC NULLS LAST,
+               text DESC NULLS LAST, retweeted DESC NULLS LAST, in_reply_to_screen_name DESC NULLS LAST,
+               in_reply_to_status_id DESC NULLS LAST, in_reply_to_user_id DESC NULLS LAST,
+               created_at DESC NULLS LAST, source DESC NULLS LAST) AS rn
+    FROM tweets)
+  WHERE rn = 1)"""
+
+# Current posts joined to their account by exact handle.
+JOINED_POSTS_CTE = CURRENT_POSTS_CTE + """,
+joined_posts AS (
+  SELECT p.id, a.id AS account_id, a.name, p.screen_name, p.text, p.in_reply_to_screen_name
+  FROM current_posts p JOIN accounts a ON p.screen_name = a.screen_name)"""
+
+# Mention test of the topic reports: lowercased text contains a phrase.
+MENTION_SQL = ("(contains(lower(text), 'climate change') OR contains(lower(text), 'global warming') "
+               "OR contains(lower(text), 'changing climate') OR contains(lower(text), 'climate crisis'))")
+# Case-sensitive topic test of the reply reports.
+MENTION_RAW_SQL = ("(contains(text, 'climate change') OR contains(text, 'global warming') "
+                   "OR contains(text, 'changing climate') OR contains(text, 'climate crisis'))")
+# Case-sensitive control-cohort test, the topic of the sentiment and stance jobs.
+TOPIC_SQL = "(contains(text, 'climate change') OR contains(text, 'global warming') OR contains(text, 'changing climate'))"
+# Case-sensitive treatment-cohort test.
+ACTION_SQL = "(contains(text, 'combat climate change') OR contains(text, 'climate action') OR contains(text, 'climate crisis'))"
+
+
+def round_ratio_sql(num: str, den: str, digits: int) -> str:
+    """Half-up rounding of an integer ratio, exact in integer arithmetic."""
+    scale = 10 ** digits
+    return (f"(CAST(sign({num}) * floor(({2 * scale} * abs({num}) + ({den})) / (2 * ({den}))) AS BIGINT)"
+            f" / {scale}.0)")
+
+
+def scores_cte(posts_cte: str) -> str:
+    """CTE ``scores(id, scoring)``: lexicon sentiment of every row of ``posts_cte``."""
+    return rf"""
+_sent AS (
+  SELECT id, unnest(string_split_regex(lower(text), '[.!?]+')) AS sentence,
+         generate_subscripts(string_split_regex(lower(text), '[.!?]+'), 1) AS s
+  FROM {posts_cte} WHERE text IS NOT NULL),
+_clause AS (
+  SELECT id, s, unnest(string_split_regex(sentence, '[,;:]')) AS clause,
+         generate_subscripts(string_split_regex(sentence, '[,;:]'), 1) AS c
+  FROM _sent),
+_word AS (
+  SELECT id, s, c, unnest(regexp_extract_all(clause, '[\p{{L}}'']+')) AS word,
+         generate_subscripts(regexp_extract_all(clause, '[\p{{L}}'']+'), 1) AS w
+  FROM _clause),
+_lex AS (
+  SELECT x.id, x.s, x.c, x.w, p.value AS v, CASE WHEN p.value IS NULL THEN sh.kind END AS kind
+  FROM _word x LEFT JOIN lexicon_polarity p ON x.word = p.word LEFT JOIN lexicon_shifters sh ON x.word = sh.word),
+_ctx AS (
+  SELECT id, s, v,
+    coalesce(sum(CASE WHEN kind = 'negator' THEN 1 ELSE 0 END) OVER around, 0) % 2 AS neg,
+    coalesce(sum(CASE WHEN kind = 'amplifier' THEN 1 ELSE 0 END) OVER around, 0) AS amp,
+    coalesce(sum(CASE WHEN kind = 'de-amplifier' THEN 1 ELSE 0 END) OVER around, 0) AS deamp,
+    coalesce(sum(CASE WHEN kind = 'adversative' THEN 1 ELSE 0 END) OVER (PARTITION BY id, s, c ORDER BY w
+             ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING), 0) AS adv_b,
+    coalesce(sum(CASE WHEN kind = 'adversative' THEN 1 ELSE 0 END) OVER (PARTITION BY id, s, c ORDER BY w
+             ROWS BETWEEN 1 FOLLOWING AND 2 FOLLOWING), 0) AS adv_a
+  FROM _lex
+  WINDOW around AS (PARTITION BY id, s, c ORDER BY w ROWS BETWEEN 5 PRECEDING AND 2 FOLLOWING)),
+_contrib AS (
+  SELECT id, s, CASE WHEN v IS NOT NULL THEN
+      v * (1 + 0.8 * amp * (1 - neg) - least(1.0, 0.8 * (deamp + neg * amp)))
+        * (CASE WHEN neg = 1 THEN -1.0 ELSE 1.0 END) * greatest(0.0, 1 + 0.25 * (adv_b - adv_a)) END AS x
+  FROM _ctx),
+_sentences AS (
+  SELECT id, s, round(coalesce(sum(x), 0.0), 9) / sqrt(count(*)) AS sc FROM _contrib GROUP BY id, s),
+_per_post AS (
+  SELECT id, round(sum(sc) / (count(*) FILTER (WHERE sc <> 0) + sqrt(ln(1 + count(*) FILTER (WHERE sc = 0)))), 6) AS score
+  FROM _sentences GROUP BY id),
+scores AS (
+  SELECT p.id, CAST(coalesce(pp.score, 0.0) AS DOUBLE) AS scoring FROM {posts_cte} p LEFT JOIN _per_post pp ON p.id = pp.id)"""

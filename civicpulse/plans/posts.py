@@ -11,7 +11,7 @@ from civicpulse.functions.phrases import flag_any
 from civicpulse.functions.timeparse import parse_created_at
 from civicpulse.operators import numbering
 from civicpulse.operators import topics as TP
-from civicpulse.plans.common import Inputs
+from civicpulse.plans.common import CURRENT_POSTS_CTE, MENTION_SQL, Inputs
 from civicpulse.session import job_folder
 from civicpulse.sources import csvio, ingest, tables
 from civicpulse.sources.keyed import KeyedTable
@@ -104,3 +104,53 @@ def topic_mentions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
                     .agg(F.count(F.lit(1)).cast("bigint").alias("n_posts"),
                          F.sum("mention").cast("bigint").alias("n_mentions")))
     return monthly.orderBy("month")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+# DuckDB parse of the three creation-time forms, as UTC timestamps.
+CREATED_TS_SQL = """CASE
+  WHEN regexp_matches(created_at, '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+]0000 [0-9]{4}$')
+    THEN try_strptime(substr(created_at, 5), '%b %d %H:%M:%S +0000 %Y')
+  WHEN regexp_matches(created_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$')
+    THEN try_strptime(created_at, '%Y-%m-%dT%H:%M:%SZ')
+  WHEN regexp_matches(created_at, '^[0-9]+$') THEN epoch_ms(TRY_CAST(created_at AS BIGINT))
+END"""
+
+INGEST_POSTS_SQL = f"""SELECT id, user_id, screen_name, text, retweeted, in_reply_to_screen_name, in_reply_to_status_id,
+       in_reply_to_user_id, source, collected_at, {CREATED_TS_SQL} AS created_ts
+FROM tweets"""
+
+INGEST_ACCOUNTS_SQL = f"""SELECT id, name, screen_name, {CREATED_TS_SQL} AS created_ts, description FROM accounts"""
+
+CURRENT_POSTS_SQL = f"""WITH {CURRENT_POSTS_CTE}
+SELECT * FROM current_posts"""
+
+REGISTER_TABLES_SQL = """
+SELECT 'tweets' AS table_name, CAST(count(*) AS BIGINT) AS n_rows, 11 AS n_columns FROM tweets
+UNION ALL SELECT 'accounts', CAST(count(*) AS BIGINT), 5 FROM accounts
+UNION ALL SELECT 'stance_training', CAST(count(*) AS BIGINT), 4 FROM stance_training
+UNION ALL SELECT 'lexicon_polarity', CAST(count(*) AS BIGINT), 2 FROM lexicon_polarity
+UNION ALL SELECT 'lexicon_shifters', CAST(count(*) AS BIGINT), 2 FROM lexicon_shifters
+UNION ALL SELECT 'dictionary_words', CAST(count(*) AS BIGINT), 1 FROM dictionary_words"""
+
+EXPORT_TEXTS_SQL = f"""WITH {CURRENT_POSTS_CTE}
+SELECT id, text FROM current_posts ORDER BY id LIMIT 1000000"""
+
+CSV_ROUND_TRIP_SQL = f"""WITH {CURRENT_POSTS_CTE}
+SELECT id, screen_name, text, in_reply_to_status_id FROM current_posts"""
+
+UNMATCHED_POST_HANDLES_SQL = f"""WITH {CURRENT_POSTS_CTE}
+SELECT p.screen_name, CAST(count(*) AS BIGINT) AS n_posts,
+       coalesce(bool_or(lower(p.screen_name) IN (SELECT lower(screen_name) FROM accounts WHERE screen_name IS NOT NULL)), false) AS lower_match
+FROM current_posts p
+WHERE p.screen_name IS NULL OR p.screen_name NOT IN (SELECT screen_name FROM accounts WHERE screen_name IS NOT NULL)
+GROUP BY p.screen_name"""
+
+ASSIGN_IDS_SQL = """SELECT CAST(row_number() OVER (ORDER BY row_no) AS BIGINT) AS id, row_no, tweet FROM stance_training"""
+
+TOPIC_MENTIONS_BY_MONTH_SQL = f"""WITH {CURRENT_POSTS_CTE},
+dated AS (SELECT {CREATED_TS_SQL} AS ts, text FROM current_posts)
+SELECT strftime(ts, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS n_posts,
+       CAST(sum(CASE WHEN {MENTION_SQL} THEN 1 ELSE 0 END) AS BIGINT) AS n_mentions
+FROM dated WHERE ts IS NOT NULL GROUP BY 1 ORDER BY 1"""

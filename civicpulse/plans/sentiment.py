@@ -12,7 +12,8 @@ from civicpulse.functions.phrases import contains_any
 from civicpulse.operators import posts as P
 from civicpulse.operators import stats as S
 from civicpulse.operators.sentiment import score_sentiment as score
-from civicpulse.plans.common import Inputs
+from civicpulse.plans.common import (ACTION_SQL, CURRENT_POSTS_CTE, JOINED_POSTS_CTE, TOPIC_SQL, Inputs,
+                                     round_ratio_sql, scores_cte)
 from civicpulse.session import job_folder
 
 
@@ -94,3 +95,85 @@ def cohort_sentiment_ttest(spark: SparkSession, data_dir: str, out_dir: str | No
     posts = P.to_polarity(P.join_scores(joined, scores))
     cohorts = S.cohort_stats(posts, S.phrase_cohorts(presets.TOPIC, presets.ACTION))
     return S.wide_cohort_report(cohorts)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+SCORE_SENTIMENT_SQL = f"""WITH {CURRENT_POSTS_CTE}, {scores_cte('current_posts')}
+SELECT id, scoring FROM scores"""
+
+TO_POLARITY_SQL = f"""WITH {CURRENT_POSTS_CTE}, {scores_cte('current_posts')}
+SELECT id, CASE WHEN scoring > 0 THEN 1 ELSE -1 END AS polarity FROM scores"""
+
+JOIN_SCORES_SQL = f"""WITH {JOINED_POSTS_CTE}, {scores_cte('joined_posts')}
+SELECT j.id, j.name, j.screen_name, s.scoring FROM joined_posts j LEFT JOIN scores s ON j.id = s.id"""
+
+# Joined posts with scoring and polarity.
+_POLARITY_CTE = f"""{JOINED_POSTS_CTE}, {scores_cte('joined_posts')},
+with_polarity AS (
+  SELECT j.*, s.scoring, CASE WHEN s.scoring > 0 THEN 1 ELSE -1 END AS polarity
+  FROM joined_posts j LEFT JOIN scores s ON j.id = s.id)"""
+
+TOPIC_POSTS_SQL = f"""WITH {_POLARITY_CTE}
+SELECT id, name, screen_name, text, polarity FROM with_polarity WHERE {TOPIC_SQL}"""
+
+
+def _cohort_rows(control: str, treatment: str) -> str:
+    parts = []
+    for label, test in (("control", control), ("treatment", treatment)):
+        parts.append(f"""SELECT '{label}' AS cohort, CAST(avg(polarity) FILTER (WHERE {test}) AS DOUBLE) AS mean,
+       CAST(stddev_samp(polarity) FILTER (WHERE {test}) AS DOUBLE) AS std,
+       CAST(count(*) FILTER (WHERE {test} AND scoring IS NOT NULL) AS BIGINT) AS sample_size,
+       CAST(count(*) FILTER (WHERE {test}) AS BIGINT) AS n_rows
+FROM with_polarity""")
+    return "\nUNION ALL\n".join(parts)
+
+
+COHORT_SENTIMENT_SQL = f"""WITH {_POLARITY_CTE}
+{_cohort_rows(TOPIC_SQL, ACTION_SQL)}"""
+
+COHORT_SENTIMENT_EXCLUSIVE_SQL = f"""WITH {_POLARITY_CTE}
+{_cohort_rows(f"({TOPIC_SQL} AND NOT coalesce({ACTION_SQL}, false))", ACTION_SQL)}"""
+
+UNION_COHORT_SUMMARIES_SQL = COHORT_SENTIMENT_SQL
+
+_WIDE_COHORTS = f"""WITH {_POLARITY_CTE},
+cohorts AS ({_cohort_rows(TOPIC_SQL, ACTION_SQL)}),
+w AS (
+  SELECT max(mean) FILTER (WHERE cohort = 'control') AS m1, max(std) FILTER (WHERE cohort = 'control') AS s1,
+         max(sample_size) FILTER (WHERE cohort = 'control') AS n1,
+         max(mean) FILTER (WHERE cohort = 'treatment') AS m2, max(std) FILTER (WHERE cohort = 'treatment') AS s2,
+         max(sample_size) FILTER (WHERE cohort = 'treatment') AS n2
+  FROM cohorts),
+v AS (SELECT *, s1 * s1 / n1 AS v1, s2 * s2 / n2 AS v2,
+             n1 >= 2 AND n2 >= 2 AND s1 IS NOT NULL AND s2 IS NOT NULL AND (s1 <> 0 OR s2 <> 0) AS ok FROM w)"""
+
+WELCH_TEST_SQL = _WIDE_COHORTS + """
+SELECT CASE WHEN ok THEN (m2 - m1) / sqrt(v1 + v2) END AS t,
+       CASE WHEN ok THEN (v1 + v2) * (v1 + v2) / (v1 * v1 / (n1 - 1) + v2 * v2 / (n2 - 1)) END AS df
+FROM v"""
+
+COHORT_SENTIMENT_TTEST_SQL = _WIDE_COHORTS + """
+SELECT m1 AS control_mean, s1 AS control_std, n1 AS control_n, m2 AS treatment_mean, s2 AS treatment_std,
+       n2 AS treatment_n,
+       CASE WHEN ok THEN (m2 - m1) / sqrt(v1 + v2) END AS t,
+       CASE WHEN ok THEN (v1 + v2) * (v1 + v2) / (v1 * v1 / (n1 - 1) + v2 * v2 / (n2 - 1)) END AS df
+FROM v"""
+
+SENTIMENT_BY_AUTHOR_SQL = f"""WITH {_POLARITY_CTE}
+SELECT name, screen_name, CAST(count(*) AS BIGINT) AS n_posts, CAST(avg(polarity) AS DOUBLE) AS mean_polarity
+FROM with_polarity WHERE {TOPIC_SQL}
+GROUP BY name, screen_name HAVING count(*) >= 3
+ORDER BY mean_polarity DESC, screen_name"""
+
+STANCE_WITH_SENTIMENT_SQL = f"""WITH {_POLARITY_CTE},
+agg AS (
+  SELECT name, count(*) AS n, sum(CASE WHEN ((id % 7) + 7) % 7 < 2 THEN 1 ELSE 0 END) AS d, sum(polarity) AS p
+  FROM with_polarity WHERE {TOPIC_SQL} GROUP BY name),
+r AS (SELECT name, {round_ratio_sql('d', 'n', 2)} AS denial_rate, {round_ratio_sql('p', 'n', 2)} AS mean_polarity FROM agg)
+SELECT name, denial_rate, mean_polarity, mean_polarity > 0 AS sentiment_level
+FROM r WHERE denial_rate > 0 AND denial_rate < 1
+ORDER BY denial_rate DESC, name ASC NULLS LAST"""
+
+TOP_DENIAL_AUTHORS_SQL = f"""SELECT name, denial_rate, CASE WHEN sentiment_level THEN 1 ELSE -1 END AS level
+FROM ({STANCE_WITH_SENTIMENT_SQL}) ORDER BY denial_rate DESC, name ASC NULLS LAST LIMIT 10"""

@@ -21,7 +21,7 @@ from civicpulse.operators import corpus as C
 from civicpulse.operators import labels as L
 from civicpulse.operators import models as M
 from civicpulse.operators import stats as S
-from civicpulse.plans.common import Inputs, stand_in_predictions
+from civicpulse.plans.common import JOINED_POSTS_CTE, TOPIC_SQL, Inputs, round_ratio_sql, stand_in_predictions
 from civicpulse.session import job_folder
 
 # ---------------------------------------------------------------- labelled text
@@ -408,3 +408,104 @@ def denial_author_report(spark: SparkSession, data_dir: str, out_dir: str | None
     report_path = f"{tr.work_dir}/author_report"
     report.write.parquet(report_path)
     return spark.read.parquet(report_path).orderBy(F.desc("denial_rate"), F.asc_nulls_last("name"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_LABELLED_FILTER = ("existence IS NOT NULL AND existence NOT IN ('na', 'N/A') "
+                    "AND existence_confidence IS NOT NULL AND existence_confidence <> 'na'")
+_LABEL_SQL = ("CAST(CASE WHEN existence IN ('Yes', 'Y') THEN 0 WHEN existence IN ('No', 'N') THEN 1 "
+              "ELSE 420 END AS INTEGER)")
+
+DROP_UNLABELLED_SQL = f"SELECT * FROM stance_training WHERE {_LABELLED_FILTER}"
+
+ENCODE_LABEL_SQL = f"SELECT *, {_LABEL_SQL} AS label FROM stance_training WHERE {_LABELLED_FILTER}"
+
+LABEL_CONFLICTS_SQL = f"""SELECT tweet, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE label = 0) AS BIGINT) AS n_accept,
+       CAST(count(*) FILTER (WHERE label = 1) AS BIGINT) AS n_deny
+FROM ({ENCODE_LABEL_SQL}) WHERE tweet IS NOT NULL GROUP BY tweet
+HAVING count(*) FILTER (WHERE label = 0) > 0 AND count(*) FILTER (WHERE label = 1) > 0 ORDER BY tweet"""
+
+
+def _brackets(x: str) -> str:
+    return rf"regexp_replace({x}, '\[[^\]\[]*\]', '', 'g')"
+
+
+def _urls(x: str) -> str:
+    return rf"regexp_replace({x}, '(?s) ?(?:(?:f|ht)tps?://|www).*\.[a-z]+', '', 'g')"
+
+
+def _mentions(x: str) -> str:
+    return rf"regexp_replace({x}, '(?s) ?[RT?@]\w+.', '', 'g')"
+
+
+def _punct(x: str) -> str:
+    return f"regexp_replace({x}, '[[:punct:][:blank:]]+', ' ', 'g')"
+
+
+def _training(x: str) -> str:
+    return f"lower({_punct(_mentions(_urls(_brackets(x))))})"
+
+
+STRIP_BRACKETS_SQL = f"SELECT row_no, {_brackets('tweet')} AS text FROM stance_training"
+STRIP_URLS_SQL = f"SELECT row_no, {_urls('tweet')} AS text FROM stance_training"
+STRIP_MENTIONS_SQL = f"SELECT row_no, {_mentions('tweet')} AS text FROM stance_training"
+COLLAPSE_PUNCT_SQL = f"SELECT row_no, {_punct('tweet')} AS text FROM stance_training"
+NORMALIZE_CASE_SQL = "SELECT row_no, lower(tweet) AS text FROM stance_training"
+CLEAN_TRAINING_TEXT_SQL = f"SELECT row_no, {_training('tweet')} AS text FROM stance_training"
+
+CLEAN_SCORING_TEXT_SQL = f"""WITH {JOINED_POSTS_CTE}
+SELECT id, {_punct(_mentions(_urls(_brackets('lower(text)'))))} AS text FROM joined_posts WHERE {TOPIC_SQL}"""
+
+KEEP_DICTIONARY_WORDS_SQL = f"""WITH cleaned AS (SELECT row_no, {_training('tweet')} AS text FROM stance_training),
+toks AS (
+  SELECT row_no, unnest(string_split(text, ' ')) AS tok, generate_subscripts(string_split(text, ' '), 1) AS pos
+  FROM cleaned WHERE text IS NOT NULL),
+kept AS (
+  SELECT row_no, string_agg(tok, ' ' ORDER BY pos) AS t FROM toks
+  WHERE tok IN (SELECT word FROM dictionary_words) GROUP BY row_no)
+SELECT c.row_no, CASE WHEN c.text IS NULL THEN NULL ELSE coalesce(k.t, '') END AS text
+FROM cleaned c LEFT JOIN kept k ON c.row_no = k.row_no"""
+
+STRATIFIED_SPLIT_SQL = f"""WITH lab AS (SELECT row_no, {_LABEL_SQL} AS label FROM stance_training WHERE {_LABELLED_FILTER}),
+r AS (
+  SELECT row_no, label,
+         row_number() OVER (PARTITION BY label ORDER BY md5('345:' || CAST(row_no AS VARCHAR)), row_no) AS rk,
+         count(*) OVER (PARTITION BY label) AS n
+  FROM lab WHERE label IN (0, 1)),
+b AS (SELECT *, (6 * n + 9) // 10 AS n_train FROM r)
+SELECT row_no, label,
+       CASE WHEN rk <= n_train THEN 'train' WHEN rk <= n_train + (n - n_train + 1) // 2 THEN 'validation'
+            ELSE 'test' END AS split
+FROM b"""
+
+CONFUSION_METRICS_SQL = f"""WITH v AS (
+  SELECT label, CASE WHEN ((row_no % 7) + 7) % 7 < 2 THEN 1 ELSE 0 END AS prediction
+  FROM ({STRATIFIED_SPLIT_SQL}) WHERE split = 'validation'),
+c AS (
+  SELECT CAST(count(*) FILTER (WHERE label = 0 AND prediction = 0) AS BIGINT) AS tp,
+         CAST(count(*) FILTER (WHERE label = 0 AND prediction = 1) AS BIGINT) AS fn,
+         CAST(count(*) FILTER (WHERE label = 1 AND prediction = 0) AS BIGINT) AS fp,
+         CAST(count(*) FILTER (WHERE label = 1 AND prediction = 1) AS BIGINT) AS tn
+  FROM v)
+SELECT tp, fn, fp, tn,
+       CASE WHEN tp + fn > 0 THEN {round_ratio_sql('tp', 'tp + fn', 4)} END AS sensitivity,
+       CASE WHEN tn + fp > 0 THEN {round_ratio_sql('tn', 'tn + fp', 4)} END AS specificity,
+       CASE WHEN tp + fn + fp + tn > 0 THEN {round_ratio_sql('tp + tn', 'tp + fn + fp + tn', 4)} END AS accuracy
+FROM c"""
+
+_TOPIC_DENIAL = f"""WITH {JOINED_POSTS_CTE},
+topic AS (
+  SELECT id, name, screen_name, CASE WHEN ((id % 7) + 7) % 7 < 2 THEN 1 ELSE 0 END AS denial
+  FROM joined_posts WHERE {TOPIC_SQL})"""
+
+STANCE_RATE_BY_AUTHOR_SQL = f"""{_TOPIC_DENIAL},
+r AS (SELECT name, count(*) AS n, {round_ratio_sql('sum(denial)', 'count(*)', 2)} AS denial_rate FROM topic GROUP BY name)
+SELECT name, denial_rate FROM r WHERE n >= 6 AND denial_rate > 0 ORDER BY denial_rate DESC, name ASC NULLS LAST"""
+
+STANCE_RATE_BY_ACCOUNT_SQL = f"""{_TOPIC_DENIAL},
+r AS (SELECT screen_name, name, count(*) AS n, {round_ratio_sql('sum(denial)', 'count(*)', 2)} AS denial_rate
+      FROM topic GROUP BY screen_name, name)
+SELECT screen_name, name, denial_rate FROM r WHERE n >= 6 AND denial_rate > 0
+ORDER BY denial_rate DESC, screen_name"""

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from civicpulse import presets
 from civicpulse.operators import posts as P
 from civicpulse.operators import topics as TP
-from civicpulse.plans.common import Inputs
+from civicpulse.plans.common import (CURRENT_POSTS_CTE, JOINED_POSTS_CTE, MENTION_RAW_SQL, MENTION_SQL,
+                                     TOPIC_SQL, Inputs)
 
 
 def filter_phrases(spark: SparkSession, data_dir: str, phrases: Sequence[str] = presets.TOPIC,
@@ -75,3 +76,52 @@ def replies_by_author(spark: SparkSession, data_dir: str, phrases: Sequence[str]
     """Topic replies per display name, most first."""
     inp = Inputs(spark, data_dir)
     return TP.replies_by_name(TP.topic_posts_by_accounts(inp.current_posts(), inp.accounts, phrases))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+FILTER_PHRASES_SQL = f"""WITH {CURRENT_POSTS_CTE}
+SELECT id, screen_name, text, in_reply_to_screen_name FROM current_posts WHERE {TOPIC_SQL}"""
+
+FLAG_PHRASES_SQL = f"""WITH {CURRENT_POSTS_CTE}
+SELECT id, CASE WHEN {MENTION_SQL} THEN 1 ELSE 0 END AS mention FROM current_posts"""
+
+FLAG_REPLY_SQL = f"""WITH {CURRENT_POSTS_CTE}
+SELECT id, CASE WHEN in_reply_to_screen_name IS NOT NULL THEN 1 ELSE 0 END AS replied FROM current_posts"""
+
+JOIN_AUTHORS_SQL = f"""WITH {JOINED_POSTS_CTE}
+SELECT * FROM joined_posts"""
+
+MENTIONS_BY_NAME_SQL = f"""WITH {JOINED_POSTS_CTE},
+by_name AS (
+  SELECT name, CAST(sum(CASE WHEN {MENTION_SQL} THEN 1 ELSE 0 END) AS BIGINT) AS mentions
+  FROM joined_posts GROUP BY name)"""
+
+MENTIONS_BY_AUTHOR_SQL = MENTIONS_BY_NAME_SQL + """
+SELECT name, mentions FROM by_name ORDER BY mentions DESC, name ASC NULLS LAST"""
+
+SILENT_AUTHORS_SQL = MENTIONS_BY_NAME_SQL + """
+SELECT name, mentions FROM by_name WHERE mentions = 0 ORDER BY name"""
+
+TOPIC_COVERAGE_SQL = MENTIONS_BY_NAME_SQL + """
+SELECT CAST(count(*) FILTER (WHERE mentions > 0) AS BIGINT) AS n_mentioning, CAST(count(*) AS BIGINT) AS n_authors
+FROM by_name"""
+
+APPROX_TOPIC_COVERAGE_SQL = MENTIONS_BY_NAME_SQL + """
+SELECT CAST(count(*) FILTER (WHERE mentions > 0) AS DOUBLE) AS n_mentioning_est,
+       CAST(count(*) AS DOUBLE) AS n_authors_est
+FROM by_name"""
+
+MENTIONS_BY_ACCOUNT_SQL = f"""WITH {JOINED_POSTS_CTE}
+SELECT account_id, screen_name, name, CAST(sum(CASE WHEN {MENTION_SQL} THEN 1 ELSE 0 END) AS BIGINT) AS mentions
+FROM joined_posts GROUP BY account_id, screen_name, name ORDER BY mentions DESC, account_id"""
+
+REPLY_SPLIT_SQL = f"""WITH {JOINED_POSTS_CTE}
+SELECT CASE WHEN in_reply_to_screen_name IS NOT NULL THEN 1 ELSE 0 END AS replied,
+       CAST(count(*) AS BIGINT) AS responses
+FROM joined_posts WHERE {MENTION_RAW_SQL} GROUP BY 1 ORDER BY 1"""
+
+REPLIES_BY_AUTHOR_SQL = f"""WITH {JOINED_POSTS_CTE}
+SELECT CAST(count(in_reply_to_screen_name) AS BIGINT) AS responses, name
+FROM joined_posts WHERE {MENTION_RAW_SQL} GROUP BY name HAVING count(in_reply_to_screen_name) > 0
+ORDER BY responses DESC, name ASC NULLS LAST"""

@@ -3,7 +3,8 @@
 Text may hold commas, double quotes, tabs and line breaks, and NULL must stay
 distinct from the empty string, so both sides use the same options: quote
 every field that needs it, escape quotes by doubling, read multi-line records,
-write NULL as an unquoted empty field and the empty string as ``""``.
+and keep no NULL marker (``nullValue`` unset): NULL is written as an unquoted
+empty field and the empty string as ``""``, and each reads back as itself.
 """
 
 from __future__ import annotations
@@ -16,8 +17,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -28,12 +27,12 @@ WRITE_OPTIONS = {**{k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"}, "
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV folder with a header."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).option("nullValue", None).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` (types inferred only without a schema)."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS).option("nullValue", None)
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
