@@ -54,13 +54,30 @@ def presence_vectors(posts: DataFrame, present: DataFrame, terms: Sequence[str],
     return vectorizer(terms, binary=True).transform(joined).select(key, *carry, "features")
 
 
+def size_partitions(df: DataFrame, rows_per_partition: int = 250_000) -> DataFrame:
+    """Fit ``df`` into about one partition per ``rows_per_partition`` rows, then cache it.
+
+    Iterative learners run one Spark job per iteration over the cached rows;
+    matching the partition count to the data keeps per-task work meaningful
+    on small inputs and spreads large ones over the cluster.
+    """
+    n = df.count()
+    target = max(1, -(-n // rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    sized = df.coalesce(target) if target < current else df.repartition(target)
+    return sized.cache()
+
+
 def estimator(name: str, n_features: int, n_train: int | None = None, **params):
     """A configured MLlib estimator for one of :data:`MODEL_NAMES`."""
     common = {"featuresCol": "features", "labelCol": "_y"}
     if name == "random_forest":
         subset = max(1, int(math.floor(math.sqrt(max(n_features, 1)))))
+        # Deep trees: a larger node batch per pass over the data and cached node ids
+        # keep the number of Spark jobs per tree level small.
         conf = dict(numTrees=500, maxDepth=MAX_TREE_DEPTH, featureSubsetStrategy=str(subset),
-                    impurity="gini", minInstancesPerNode=1, bootstrap=True, seed=SEED)
+                    impurity="gini", minInstancesPerNode=1, bootstrap=True, seed=SEED,
+                    maxMemoryInMB=1024, cacheNodeIds=True)
         conf.update(params)
         return RandomForestClassifier(**common, **conf)
     if name == "naive_bayes":

@@ -109,12 +109,12 @@ JOIN_SCORES_SQL = f"""WITH {JOINED_POSTS_CTE}, {scores_cte('joined_posts')}
 SELECT j.id, j.name, j.screen_name, s.scoring FROM joined_posts j LEFT JOIN scores s ON j.id = s.id"""
 
 # Joined posts with scoring and polarity.
-_POLARITY_CTE = f"""{JOINED_POSTS_CTE}, {scores_cte('joined_posts')},
+POLARITY_CTE = f"""{JOINED_POSTS_CTE}, {scores_cte('joined_posts')},
 with_polarity AS (
   SELECT j.*, s.scoring, CASE WHEN s.scoring > 0 THEN 1 ELSE -1 END AS polarity
   FROM joined_posts j LEFT JOIN scores s ON j.id = s.id)"""
 
-TOPIC_POSTS_SQL = f"""WITH {_POLARITY_CTE}
+TOPIC_POSTS_SQL = f"""WITH {POLARITY_CTE}
 SELECT id, name, screen_name, text, polarity FROM with_polarity WHERE {TOPIC_SQL}"""
 
 
@@ -129,15 +129,15 @@ FROM with_polarity""")
     return "\nUNION ALL\n".join(parts)
 
 
-COHORT_SENTIMENT_SQL = f"""WITH {_POLARITY_CTE}
+COHORT_SENTIMENT_SQL = f"""WITH {POLARITY_CTE}
 {_cohort_rows(TOPIC_SQL, ACTION_SQL)}"""
 
-COHORT_SENTIMENT_EXCLUSIVE_SQL = f"""WITH {_POLARITY_CTE}
+COHORT_SENTIMENT_EXCLUSIVE_SQL = f"""WITH {POLARITY_CTE}
 {_cohort_rows(f"({TOPIC_SQL} AND NOT coalesce({ACTION_SQL}, false))", ACTION_SQL)}"""
 
 UNION_COHORT_SUMMARIES_SQL = COHORT_SENTIMENT_SQL
 
-_WIDE_COHORTS = f"""WITH {_POLARITY_CTE},
+_WIDE_COHORTS = f"""WITH {POLARITY_CTE},
 cohorts AS ({_cohort_rows(TOPIC_SQL, ACTION_SQL)}),
 w AS (
   SELECT max(mean) FILTER (WHERE cohort = 'control') AS m1, max(std) FILTER (WHERE cohort = 'control') AS s1,
@@ -160,20 +160,8 @@ SELECT m1 AS control_mean, s1 AS control_std, n1 AS control_n, m2 AS treatment_m
        CASE WHEN ok THEN (v1 + v2) * (v1 + v2) / (v1 * v1 / (n1 - 1) + v2 * v2 / (n2 - 1)) END AS df
 FROM v"""
 
-SENTIMENT_BY_AUTHOR_SQL = f"""WITH {_POLARITY_CTE}
+SENTIMENT_BY_AUTHOR_SQL = f"""WITH {POLARITY_CTE}
 SELECT name, screen_name, CAST(count(*) AS BIGINT) AS n_posts, CAST(avg(polarity) AS DOUBLE) AS mean_polarity
 FROM with_polarity WHERE {TOPIC_SQL}
 GROUP BY name, screen_name HAVING count(*) >= 3
 ORDER BY mean_polarity DESC, screen_name"""
-
-STANCE_WITH_SENTIMENT_SQL = f"""WITH {_POLARITY_CTE},
-agg AS (
-  SELECT name, count(*) AS n, sum(CASE WHEN ((id % 7) + 7) % 7 < 2 THEN 1 ELSE 0 END) AS d, sum(polarity) AS p
-  FROM with_polarity WHERE {TOPIC_SQL} GROUP BY name),
-r AS (SELECT name, {round_ratio_sql('d', 'n', 2)} AS denial_rate, {round_ratio_sql('p', 'n', 2)} AS mean_polarity FROM agg)
-SELECT name, denial_rate, mean_polarity, mean_polarity > 0 AS sentiment_level
-FROM r WHERE denial_rate > 0 AND denial_rate < 1
-ORDER BY denial_rate DESC, name ASC NULLS LAST"""
-
-TOP_DENIAL_AUTHORS_SQL = f"""SELECT name, denial_rate, CASE WHEN sentiment_level THEN 1 ELSE -1 END AS level
-FROM ({STANCE_WITH_SENTIMENT_SQL}) ORDER BY denial_rate DESC, name ASC NULLS LAST LIMIT 10"""

@@ -21,6 +21,7 @@ from civicpulse.operators import corpus as C
 from civicpulse.operators import labels as L
 from civicpulse.operators import models as M
 from civicpulse.operators import stats as S
+from civicpulse.plans.sentiment import POLARITY_CTE
 from civicpulse.plans.common import JOINED_POSTS_CTE, TOPIC_SQL, Inputs, round_ratio_sql, stand_in_predictions
 from civicpulse.session import job_folder
 
@@ -115,6 +116,7 @@ class Training:
         self.work_dir = work_dir or job_folder(spark, "stance")
         self._corpus: DataFrame | None = None
         self._terms: list[str] | None = None
+        self._features: DataFrame | None = None
 
     def build_corpus(self) -> DataFrame:
         """Labels encoded, text cleaned, reduced to dictionary words and stemmed."""
@@ -152,8 +154,10 @@ class Training:
 
     def features(self) -> DataFrame:
         """``(row_no, label, split, features)`` for labels 0 and 1, cached for repeated fits."""
-        vectors = M.count_vectors(self.corpus.where(F.col("label").isin(0, 1)), self.terms)
-        return vectors.join(self.split().select("row_no", "split"), "row_no").cache()
+        if self._features is None:
+            vectors = M.count_vectors(self.corpus.where(F.col("label").isin(0, 1)), self.terms)
+            self._features = M.size_partitions(vectors.join(self.split().select("row_no", "split"), "row_no"))
+        return self._features
 
     def fit(self, name: str, features: DataFrame | None = None, **params):
         feats = features if features is not None else self.features()
@@ -509,3 +513,15 @@ r AS (SELECT screen_name, name, count(*) AS n, {round_ratio_sql('sum(denial)', '
       FROM topic GROUP BY screen_name, name)
 SELECT screen_name, name, denial_rate FROM r WHERE n >= 6 AND denial_rate > 0
 ORDER BY denial_rate DESC, screen_name"""
+
+STANCE_WITH_SENTIMENT_SQL = f"""WITH {POLARITY_CTE},
+agg AS (
+  SELECT name, count(*) AS n, sum(CASE WHEN ((id % 7) + 7) % 7 < 2 THEN 1 ELSE 0 END) AS d, sum(polarity) AS p
+  FROM with_polarity WHERE {TOPIC_SQL} GROUP BY name),
+r AS (SELECT name, {round_ratio_sql('d', 'n', 2)} AS denial_rate, {round_ratio_sql('p', 'n', 2)} AS mean_polarity FROM agg)
+SELECT name, denial_rate, mean_polarity, mean_polarity > 0 AS sentiment_level
+FROM r WHERE denial_rate > 0 AND denial_rate < 1
+ORDER BY denial_rate DESC, name ASC NULLS LAST"""
+
+TOP_DENIAL_AUTHORS_SQL = f"""SELECT name, denial_rate, CASE WHEN sentiment_level THEN 1 ELSE -1 END AS level
+FROM ({STANCE_WITH_SENTIMENT_SQL}) ORDER BY denial_rate DESC, name ASC NULLS LAST LIMIT 10"""
