@@ -17,9 +17,9 @@ square root of its word count; a post scores the sum of its sentences divided
 by (non-zero sentences + sqrt(ln(1 + zero sentences))), rounded to 6 places.
 NULL or wordless text scores 0.
 
-Posts are hash-partitioned by id once; the explode, the lexicon joins
-(broadcast by the planner while the lexicons are small), the clause window and both aggregations
-then run inside that partitioning without another shuffle of the words.
+The explode, the lexicon joins (broadcast by the planner while the lexicons
+are small), the window and both aggregations all run inside one hash
+partitioning by post id.
 """
 
 from __future__ import annotations
@@ -36,30 +36,45 @@ WINDOW_BEFORE = 5
 WINDOW_AFTER = 2
 
 
+# Positions are packed into one ordering key per post so that one window
+# partitioned by post id serves every clause: words of other clauses lie at
+# least a million positions away, outside any frame.
+_SENTENCE_STRIDE = 1_000_000_000_000
+_CLAUSE_STRIDE = 1_000_000
+
+
 def _words(posts: DataFrame, key: str, text_col: str) -> DataFrame:
+    """One row per word, and one row with NULL word for a wordless sentence or post."""
     sentences = posts.select(
-        key, F.posexplode(F.split(F.lower(F.col(text_col)), SENTENCE_SPLIT)).alias("s", "sentence"))
-    clauses = sentences.select(key, "s", F.posexplode(F.split("sentence", CLAUSE_SPLIT)).alias("c", "clause"))
-    return clauses.select(key, "s", "c",
-                          F.posexplode(F.regexp_extract_all("clause", F.lit(WORD_PATTERN), 0)).alias("w", "word"))
+        key, F.posexplode_outer(F.split(F.lower(F.col(text_col)), SENTENCE_SPLIT)).alias("s", "sentence"))
+    clauses = sentences.select(key, "s", F.posexplode_outer(F.split("sentence", CLAUSE_SPLIT)).alias("c", "clause"))
+    words = clauses.select(key, "s", "c",
+                           F.posexplode_outer(F.regexp_extract_all("clause", F.lit(WORD_PATTERN), 0)).alias("w", "word"))
+    pos = (F.coalesce(F.col("s"), F.lit(0)).cast("long") * _SENTENCE_STRIDE
+           + F.coalesce(F.col("c"), F.lit(0)).cast("long") * _CLAUSE_STRIDE + F.coalesce(F.col("w"), F.lit(0)))
+    return words.select(key, F.coalesce(F.col("s"), F.lit(0)).alias("s"), pos.alias("_pos"), "word")
 
 
 def score_sentiment(posts: DataFrame, polarity: DataFrame, shifters: DataFrame,
-                    key: str = "id", text_col: str = "text", num_partitions: int | None = None) -> DataFrame:
-    """``(key, scoring)`` for every row of ``posts`` (keys are expected to be unique)."""
-    parted = (posts.select(key, text_col).repartition(num_partitions, key) if num_partitions
-              else posts.select(key, text_col).repartition(key))
+                    key: str = "id", text_col: str = "text") -> DataFrame:
+    """``(key, scoring)`` for every row of ``posts``, whose keys must be unique.
+
+    The clause window is partitioned by the post key alone and both
+    aggregations group by it first, so the plan needs at most one shuffle of
+    the words, and none when ``posts`` is already hash-partitioned by the key
+    (as current posts are, straight from their deduplication).
+    """
     pol = polarity.select("word", F.col("value").alias("_value"))
     shf = shifters.select("word", F.col("kind").alias("_kind"))
-    words = (_words(parted, key, text_col)
+    words = (_words(posts.select(key, text_col), key, text_col)
              .join(pol, "word", "left")
              .join(shf, "word", "left")
              .withColumn("_kind", F.when(F.col("_value").isNull(), F.col("_kind"))))
 
-    clause = Window.partitionBy(key, "s", "c").orderBy("w")
-    around = clause.rowsBetween(-WINDOW_BEFORE, WINDOW_AFTER)
-    before = clause.rowsBetween(-WINDOW_BEFORE, -1)
-    after = clause.rowsBetween(1, WINDOW_AFTER)
+    in_post = Window.partitionBy(key).orderBy("_pos")
+    around = in_post.rangeBetween(-WINDOW_BEFORE, WINDOW_AFTER)
+    before = in_post.rangeBetween(-WINDOW_BEFORE, -1)
+    after = in_post.rangeBetween(1, WINDOW_AFTER)
 
     def n_kind(kind: str, frame) -> F.Column:
         return F.coalesce(F.sum(F.when(F.col("_kind") == kind, 1).otherwise(0)).over(frame), F.lit(0))
@@ -71,7 +86,7 @@ def score_sentiment(posts: DataFrame, polarity: DataFrame, shifters: DataFrame,
     adv_a = n_kind(ADVERSATIVE, after)
 
     scored = words.select(
-        key, "s",
+        key, "s", "word",
         F.when(F.col("_value").isNotNull(), F.struct(
             neg.alias("neg"), amp.alias("amp"), deamp.alias("deamp"), adv_b.alias("adv_b"), adv_a.alias("adv_a")
         )).alias("_ctx"),
@@ -84,13 +99,13 @@ def score_sentiment(posts: DataFrame, polarity: DataFrame, shifters: DataFrame,
 
     sentences = (scored.groupBy(key, "s")
                        .agg(F.round(F.coalesce(F.sum(contribution), F.lit(0.0)), 9).alias("_sum"),
-                            F.count(F.lit(1)).alias("_n_words"))
-                       .select(key, (F.col("_sum") / F.sqrt(F.col("_n_words"))).alias("_sentence")))
+                            F.count("word").alias("_n_words"))
+                       .select(key, "_n_words",
+                               F.when(F.col("_n_words") > 0, F.col("_sum") / F.sqrt(F.col("_n_words")))
+                                .alias("_sentence")))
     per_post = (sentences.groupBy(key)
                          .agg(F.sum("_sentence").alias("_total"),
                               F.count_if(F.col("_sentence") != 0).alias("_nonzero"),
-                              F.count_if(F.col("_sentence") == 0).alias("_zero"))
-                         .select(key, F.round(F.col("_total") / (F.col("_nonzero") + F.sqrt(F.log(1 + F.col("_zero")))), 6)
-                                   .alias("_score")))
-    return (parted.select(key).join(per_post, key, "left")
-                  .select(key, F.coalesce(F.col("_score"), F.lit(0.0)).cast("double").alias("scoring")))
+                              F.count_if(F.col("_sentence") == 0).alias("_zero")))
+    score = F.round(F.col("_total") / (F.col("_nonzero") + F.sqrt(F.log(1 + F.col("_zero")))), 6)
+    return per_post.select(key, F.coalesce(score, F.lit(0.0)).cast("double").alias("scoring"))

@@ -31,8 +31,10 @@ def latest_rows(df: DataFrame, key: str, order: Sequence[Column | str]) -> DataF
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
                       *[F.col(c) for c in cols])
+    # The key is taken from the grouping column itself, so the result keeps the
+    # hash partitioning by key for later joins, windows and aggregations.
     return (df.groupBy(key).agg(F.max(packed).alias("_r"))
-              .select(*[F.col(f"_r.{c}").alias(c) for c in cols]))
+              .select(*[F.col(c) if c == key else F.col(f"_r.{c}").alias(c) for c in cols]))
 
 
 class KeyedTable:
