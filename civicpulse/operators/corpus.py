@@ -77,13 +77,14 @@ def stem_corpus(df: DataFrame, key: str = "row_no", text_col: str = "text", out:
 
 
 def dictionary_stems(df: DataFrame, dictionary: DataFrame, key: str = "row_no", text_col: str = "text",
-                     out: str = "text", carry: Sequence[str] = ()) -> DataFrame:
+                     out: str = "text", carry: Sequence[str] = (), stems: DataFrame | None = None) -> DataFrame:
     """:func:`keep_dictionary_words` then :func:`stem_corpus` in one pass.
 
     Kept tokens are dictionary words, so the stem table is built from the
-    dictionary itself and the documents are rebuilt once.
+    dictionary itself (or given as ``stems``) and the documents are rebuilt once.
     """
-    table = stem_table(dictionary).select(F.col("word").alias("_token"), F.col("stem").alias("_stem"))
+    table = (stems if stems is not None else stem_table(dictionary)).select(
+        F.col("word").alias("_token"), F.col("stem").alias("_stem"))
     tokens = _tokens(df, key, text_col, carry).join(table, "_token", "left")
     return _rebuild(tokens.withColumn("_keep", F.col("_stem").isNotNull()), key, "_stem", out, carry)
 
@@ -123,9 +124,10 @@ def count_features(counts: DataFrame, vocabulary: DataFrame, labels: DataFrame,
 
 
 def reduce_to_vocabulary(df: DataFrame, dictionary: DataFrame, vocabulary: DataFrame,
-                         key: str = "id", text_col: str = "text") -> DataFrame:
+                         key: str = "id", text_col: str = "text", stems: DataFrame | None = None) -> DataFrame:
     """Distinct ``(key, token)`` of a text's stemmed dictionary words that are vocabulary terms."""
-    table = (stem_table(dictionary).select(F.col("word").alias("_token"), F.col("stem").alias("_stem"))
+    table = ((stems if stems is not None else stem_table(dictionary))
+             .select(F.col("word").alias("_token"), F.col("stem").alias("_stem"))
                                     .join(vocabulary.select(F.col("term").alias("_stem")), "_stem", "left_semi"))
     tokens = df.select(key, F.explode(F.split(F.col(text_col), " ", -1)).alias("_token"))
     return tokens.join(table, "_token", "inner").select(key, F.col("_stem").alias("token")).distinct()
@@ -149,13 +151,13 @@ def containment_table(vocabulary: DataFrame, min_len: int = 1) -> DataFrame:
 
 
 def presence_features(scoring_text: DataFrame, dictionary: DataFrame, vocabulary: DataFrame,
-                      key: str = "id", text_col: str = "text") -> DataFrame:
+                      key: str = "id", text_col: str = "text", stems: DataFrame | None = None) -> DataFrame:
     """``(key, term)`` for each vocabulary term that is a substring of the reduced text.
 
     The reduced text is the text's stemmed dictionary words that are
     vocabulary terms, joined by spaces. Terms hold no white space, so a term
     occurs in it exactly when it occurs in one of its tokens.
     """
-    tokens = reduce_to_vocabulary(scoring_text, dictionary, vocabulary, key, text_col)
+    tokens = reduce_to_vocabulary(scoring_text, dictionary, vocabulary, key, text_col, stems)
     return (tokens.join(containment_table(vocabulary), "token", "inner")
                   .select(key, "term").distinct())

@@ -117,27 +117,44 @@ class Training:
         self._corpus: DataFrame | None = None
         self._terms: list[str] | None = None
         self._features: DataFrame | None = None
+        self._vocabulary: DataFrame | None = None
+        self._stems: DataFrame | None = None
+
+    def _written(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` once under the work folder and read it back, cutting the lineage."""
+        path = f"{self.work_dir}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    @property
+    def stems(self) -> DataFrame:
+        """``(word, stem)`` for every dictionary word, stemmed once per job."""
+        if self._stems is None:
+            self._stems = self._written("stems", C.stem_table(self.inp.dictionary))
+        return self._stems
 
     def build_corpus(self) -> DataFrame:
         """Labels encoded, text cleaned, reduced to dictionary words and stemmed."""
         labelled = L.encode_label(L.drop_unlabelled(self.inp.stance_training))
         cleaned = labelled.select("row_no", "label", TX.clean_training(F.col("tweet")).alias("text"))
-        return C.dictionary_stems(cleaned, self.inp.dictionary, carry=["label"]).select("row_no", "text", "label")
+        return C.dictionary_stems(cleaned, self.inp.dictionary, carry=["label"], stems=self.stems).select(
+            "row_no", "text", "label")
 
     @property
     def corpus(self) -> DataFrame:
         """The prepared corpus, written once under the work folder (cuts the lineage)."""
         if self._corpus is None:
-            path = f"{self.work_dir}/corpus"
-            self.build_corpus().write.parquet(path)
-            self._corpus = self.spark.read.parquet(path)
+            self._corpus = self._written("corpus", self.build_corpus())
         return self._corpus
 
     def counts(self) -> DataFrame:
         return C.term_counts(self.corpus)
 
     def vocabulary(self) -> DataFrame:
-        return C.prune_vocabulary(self.counts(), self.corpus.count())
+        """The pruned vocabulary ``(term, doc_freq)``, written once per job."""
+        if self._vocabulary is None:
+            self._vocabulary = self._written("vocabulary", C.prune_vocabulary(self.counts(), self.corpus.count()))
+        return self._vocabulary
 
     def split(self) -> DataFrame:
         return L.stratified_split(self.corpus)
@@ -243,7 +260,10 @@ def tune_model(spark: SparkSession, data_dir: str, model: str = "decision_tree",
     refit = tr.fit(model, feats, **best)
     predicted = M.predict(refit, feats.where(F.col("split") == "validation"), ["row_no", "label"])
     metrics = S.confusion_metrics(predicted).select("sensitivity", "specificity", "accuracy")
-    return grid_table.join(metrics.withColumn("chosen", F.lit(True)), "chosen", "left").orderBy("grid_point")
+    return (grid_table.join(metrics.withColumn("chosen", F.lit(True)), "chosen", "left")
+                      .select("grid_point", "params", "oob_accuracy", "n_resamples", "chosen",
+                              "sensitivity", "specificity", "accuracy")
+                      .orderBy("grid_point"))
 
 
 def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -291,7 +311,7 @@ def presence_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(id, term)`` for vocabulary terms found in each topic post's reduced scoring text."""
     tr = Training(spark, data_dir)
     cleaned = _topic_rows(tr.inp).select("id", TX.clean_scoring(F.col("text")).alias("text"))
-    return C.presence_features(cleaned, tr.inp.dictionary, tr.vocabulary())
+    return C.presence_features(cleaned, tr.inp.dictionary, tr.vocabulary(), stems=tr.stems)
 
 
 def classify_topic_posts(tr: Training, model, consistent: bool = False) -> DataFrame:
@@ -299,11 +319,12 @@ def classify_topic_posts(tr: Training, model, consistent: bool = False) -> DataF
     topic = _topic_rows(tr.inp)
     if consistent:
         cleaned = topic.select("id", "name", "screen_name", TX.clean_training(F.col("text")).alias("text"))
-        prepared = C.dictionary_stems(cleaned, tr.inp.dictionary, key="id", carry=["name", "screen_name"])
+        prepared = C.dictionary_stems(cleaned, tr.inp.dictionary, key="id", carry=["name", "screen_name"],
+                                      stems=tr.stems)
         vectors = M.count_vectors(prepared, tr.terms, key="id", extra=("name", "screen_name"))
     else:
         cleaned = topic.select("id", TX.clean_scoring(F.col("text")).alias("text"))
-        present = C.presence_features(cleaned, tr.inp.dictionary, tr.vocabulary())
+        present = C.presence_features(cleaned, tr.inp.dictionary, tr.vocabulary(), stems=tr.stems)
         vectors = M.presence_vectors(topic, present, tr.terms, carry=("name", "screen_name"))
     return M.predict(model, vectors, ["id", "name", "screen_name"], out="denial")
 

@@ -64,3 +64,15 @@ def test_sentiment_plan_runs_no_python():
 
     from civicpulse.operators import sentiment
     assert "udf" not in inspect.getsource(sentiment).lower()
+
+
+def test_stream_detection_equals_batch_detection(spark, scratch):
+    from civicpulse.streaming import jobs as streams
+
+    tr = stance.Training(spark, data_dir("sf0.01"), f"{scratch}/training")
+    stance.save_model(tr, tr.fit("decision_tree"), f"{scratch}/saved")
+    model, _ = stance.load_model(spark, f"{scratch}/saved")
+    batch = sorted(tuple(r) for r in stance.classify_topic_posts(tr, model).collect())
+    streamed = streams.stream_detect_stance(spark, data_dir("sf0.01"), work_dir=f"{scratch}/stream",
+                                            model_dir=f"{scratch}/saved")
+    assert sorted(tuple(r) for r in streamed.collect()) == batch
