@@ -115,3 +115,25 @@ def unmatched_handles(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     unmatched = per_handle.join(exact, per_handle["screen_name"] == exact["_h"], "left_anti")
     return (unmatched.join(lowered, F.lower(unmatched["screen_name"]) == lowered["_l"], "left")
                      .select("screen_name", "n_posts", F.col("_l").isNotNull().alias("lower_match")))
+
+
+def reply_network(posts: DataFrame, accounts: DataFrame, phrases: Sequence[str] = presets.MENTION) -> DataFrame:
+    """Topic replies as name-to-handle edges: who replies to whom about the topic.
+
+    Replies are counted per (author handle, replied-to handle) before either
+    account join, so a hot account's rows are combined map-side. The replying
+    side must be a known account (exact handle); the replied-to handle keeps
+    its text as sent and gets a name only when an account has exactly that handle.
+    """
+    edges = (posts.where(flag_any(F.col("text"), phrases, ignore_case=True) == 1)
+                  .where(F.col("screen_name").isNotNull() & F.col("in_reply_to_screen_name").isNotNull())
+                  .groupBy("screen_name", "in_reply_to_screen_name")
+                  .agg(F.count(F.lit(1)).alias("_n")))
+    acc = accounts.where(F.col("screen_name").isNotNull())
+    authors = acc.select(F.col("screen_name").alias("_from"), F.col("name").alias("from_name"))
+    targets = acc.select(F.col("screen_name").alias("_to"), F.col("name").alias("to_name"))
+    named = (edges.join(authors, edges["screen_name"] == authors["_from"], "inner")
+                  .join(targets, edges["in_reply_to_screen_name"] == targets["_to"], "left"))
+    return (named.groupBy("from_name", F.col("in_reply_to_screen_name").alias("to_screen_name"), "to_name")
+                 .agg(F.sum("_n").cast("bigint").alias("replies"))
+                 .orderBy(F.desc("replies"), F.asc_nulls_last("from_name"), F.asc("to_screen_name")))

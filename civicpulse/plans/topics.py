@@ -125,3 +125,20 @@ REPLIES_BY_AUTHOR_SQL = f"""WITH {JOINED_POSTS_CTE}
 SELECT CAST(count(in_reply_to_screen_name) AS BIGINT) AS responses, name
 FROM joined_posts WHERE {MENTION_RAW_SQL} GROUP BY name HAVING count(in_reply_to_screen_name) > 0
 ORDER BY responses DESC, name ASC NULLS LAST"""
+
+
+def topic_reply_network(spark: SparkSession, data_dir: str, phrases: Sequence[str] = presets.MENTION) -> DataFrame:
+    """Who replies to whom about the topic: reply counts from display names to replied-to handles."""
+    inp = Inputs(spark, data_dir)
+    return TP.reply_network(inp.current_posts(), inp.accounts, phrases)
+
+
+TOPIC_REPLY_NETWORK_SQL = f"""WITH {CURRENT_POSTS_CTE}
+SELECT a.name AS from_name, p.in_reply_to_screen_name AS to_screen_name, t.name AS to_name,
+       CAST(count(*) AS BIGINT) AS replies
+FROM current_posts p
+JOIN accounts a ON p.screen_name = a.screen_name
+LEFT JOIN accounts t ON p.in_reply_to_screen_name = t.screen_name
+WHERE {MENTION_SQL} AND p.in_reply_to_screen_name IS NOT NULL
+GROUP BY 1, 2, 3
+ORDER BY replies DESC, from_name ASC NULLS LAST, to_screen_name"""

@@ -45,6 +45,7 @@ CASES = [
     (topics.mentions_by_account, topics.MENTIONS_BY_ACCOUNT_SQL),
     (topics.reply_split, topics.REPLY_SPLIT_SQL),
     (topics.replies_by_author, topics.REPLIES_BY_AUTHOR_SQL),
+    (topics.topic_reply_network, topics.TOPIC_REPLY_NETWORK_SQL),
     (sentiment.score_sentiment, sentiment.SCORE_SENTIMENT_SQL),
     (streams.stream_sentiment_scores, sentiment.SCORE_SENTIMENT_SQL),
     (sentiment.to_polarity, sentiment.TO_POLARITY_SQL),
