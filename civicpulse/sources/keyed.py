@@ -15,26 +15,25 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
 def latest_rows(df: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
     """Keep one row per ``key``: the greatest by ``order`` and then by every column in table order.
 
-    ``max`` over a struct compares field by field with NULL lowest, false before
-    true and strings by code point, which makes the choice total and
-    deterministic. The aggregation is partial per partition before the shuffle,
-    so repeated keys are combined map-side.
+    Rows are ranked inside each key by a window sorted descending with NULL
+    lowest (false before true, strings by code point), so the choice is total
+    and deterministic. The plan is one shuffle by key and one sort; the result
+    stays hash-partitioned by the key for later joins, windows and aggregations.
     """
     cols = df.columns
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
-                      *[F.col(c) for c in cols])
-    # The key is taken from the grouping column itself, so the result keeps the
-    # hash partitioning by key for later joins, windows and aggregations.
-    return (df.groupBy(key).agg(F.max(packed).alias("_r"))
-              .select(*[F.col(c) if c == key else F.col(f"_r.{c}").alias(c) for c in cols]))
+    ranking = Window.partitionBy(key).orderBy(*[o.desc_nulls_last() for o in order_cols],
+                                              *[F.col(c).desc_nulls_last() for c in cols])
+    return (df.withColumn("_rank", F.row_number().over(ranking))
+              .where(F.col("_rank") == 1)
+              .select(*cols))
 
 
 class KeyedTable:
