@@ -41,9 +41,26 @@ def join_scores(joined: DataFrame, scores: DataFrame) -> DataFrame:
     return joined.join(scores.select("id", "scoring"), "id", "left")
 
 
-def to_polarity(df: DataFrame, score_col: str = "scoring", out: str = "polarity") -> DataFrame:
-    """+1 when the score is above 0; -1 for zero, negative and missing scores."""
-    return df.withColumn(out, F.when(F.col(score_col) > 0, F.lit(1)).otherwise(F.lit(-1)))
+def to_polarity(df: DataFrame, score_col: str = "scoring", out: str = "polarity",
+                unscored: str = "negative") -> DataFrame:
+    """+1 when the score is above 0, else -1.
+
+    Zero and negative scores give -1. A missing score gives -1 too
+    (``unscored="negative"``, the study's rule) or NULL (``unscored="null"``),
+    which keeps unscored posts out of means and deviations.
+    """
+    if unscored not in ("negative", "null"):
+        raise ValueError("unscored must be 'negative' or 'null'")
+    polarity = F.when(F.col(score_col) > 0, F.lit(1)).otherwise(F.lit(-1))
+    if unscored == "null":
+        polarity = F.when(F.col(score_col).isNotNull(), polarity)
+    return df.withColumn(out, polarity)
+
+
+def sign_level(df: DataFrame, level_col: str = "sentiment_level", out: str = "level") -> DataFrame:
+    """Recode a boolean level as +1 (true) or -1 (false); NULL stays NULL."""
+    c = F.col(level_col)
+    return df.withColumn(out, F.when(c, F.lit(1)).when(~c, F.lit(-1)))
 
 
 def filter_phrases(posts: DataFrame, phrases: Sequence[str] = presets.TOPIC,

@@ -20,6 +20,7 @@ from civicpulse.functions.phrases import contains_any
 from civicpulse.operators import corpus as C
 from civicpulse.operators import labels as L
 from civicpulse.operators import models as M
+from civicpulse.operators import posts as P
 from civicpulse.operators import stats as S
 from civicpulse.plans.sentiment import POLARITY_CTE
 from civicpulse.plans.common import JOINED_POSTS_CTE, TOPIC_SQL, Inputs, round_ratio_sql, stand_in_predictions
@@ -392,17 +393,37 @@ def stance_rate_by_account(spark: SparkSession, data_dir: str, min_posts: int =
             .orderBy(F.desc("denial_rate"), F.asc("screen_name")))
 
 
-def stance_and_sentiment(topic: DataFrame, predictions: DataFrame) -> DataFrame:
+def join_by_name(topic: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Per-name counts and sums of both tables, each aggregated before the join on name.
+
+    Joining the row tables on name would pair every prediction with every
+    topic post of that name (m x k rows); aggregating first gives the same
+    averages from one row per name on each side.
+    """
+    t = topic.groupBy("name").agg(F.count(F.lit(1)).alias("_nt"), F.sum("polarity").alias("_p"))
+    p = predictions.groupBy("name").agg(F.count(F.lit(1)).alias("_np"), F.sum("denial").alias("_d"))
+    return t.join(p, "name", "inner")
+
+
+def stance_and_sentiment(topic: DataFrame, predictions: DataFrame, by: str = "id") -> DataFrame:
     """Denial rate beside mean polarity per name, for rounded rates strictly between 0 and 1.
 
-    Predictions are attached to topic posts by post id, so each post counts
-    once; both measures are aggregated in one pass per name.
+    With ``by="id"`` predictions are attached to topic posts by post id, so
+    each post counts once and both measures come from one pass per name. With
+    ``by="name"`` the two tables are matched by display name only, each side
+    aggregated first (:func:`join_by_name`).
     """
-    rows = topic.select("id", "name", "polarity").join(predictions.select("id", "denial"), "id", "inner")
-    agg = (rows.groupBy("name")
-               .agg(F.count(F.lit(1)).alias("_n"), F.sum("denial").alias("_d"), F.sum("polarity").alias("_p")))
-    out = agg.select("name", ratio_half_up(F.col("_d"), F.col("_n"), 2).alias("denial_rate"),
-                     ratio_half_up(F.col("_p"), F.col("_n"), 2).alias("mean_polarity"))
+    if by == "id":
+        rows = topic.select("id", "name", "polarity").join(predictions.select("id", "denial"), "id", "inner")
+        agg = (rows.groupBy("name")
+                   .agg(F.count(F.lit(1)).alias("_np"), F.sum("denial").alias("_d"), F.sum("polarity").alias("_p"))
+                   .withColumn("_nt", F.col("_np")))
+    elif by == "name":
+        agg = join_by_name(topic, predictions)
+    else:
+        raise ValueError("by must be 'id' or 'name'")
+    out = agg.select("name", ratio_half_up(F.col("_d"), F.col("_np"), 2).alias("denial_rate"),
+                     ratio_half_up(F.col("_p"), F.col("_nt"), 2).alias("mean_polarity"))
     return (out.where((F.col("denial_rate") > 0) & (F.col("denial_rate") < 1))
                .withColumn("sentiment_level", F.col("mean_polarity") > 0)
                .orderBy(F.desc("denial_rate"), F.asc_nulls_last("name")))
@@ -418,8 +439,7 @@ def top_denial_authors(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     """The ``k`` names with the highest denial rate, sentiment level as +1 or -1."""
     report = stance_with_sentiment(spark, data_dir)
     return (report.orderBy(F.desc("denial_rate"), F.asc_nulls_last("name")).limit(k)
-                  .select("name", "denial_rate",
-                          F.when(F.col("sentiment_level"), 1).otherwise(-1).alias("level")))
+                  .transform(P.sign_level).select("name", "denial_rate", "level"))
 
 
 def denial_author_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -82,6 +82,15 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.json(path)
 
 
+def conform(df: DataFrame, mapping: dict[str, str], schema: T.StructType) -> DataFrame:
+    """Select, rename and cast columns: ``mapping`` maps output names to input names.
+
+    Values that do not fit the target type become NULL (``try_cast``) instead
+    of failing the job.
+    """
+    return df.select(*[F.col(mapping.get(f.name, f.name)).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def register_tables(spark: SparkSession, data_dir: str, database: str = "civicpulse",
                     cache: bool = False, names: Iterable[str] = TABLE_NAMES) -> DataFrame:
     """Publish each input table under its own name in ``database``.

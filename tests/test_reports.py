@@ -139,3 +139,31 @@ def test_stand_in_predictions_rule(spark):
     got = [r["denial"] for r in stand_in_predictions(df).orderBy("id").collect()]
     assert got == [1 if i % 7 < 2 else 0 for i in range(14)]
     assert not math.isnan(sum(got))
+
+
+def test_name_join_matches_id_join(tables):
+    posts, accounts, scores, denial = tables
+    topic = _topic(posts, accounts, scores)
+    predictions = topic.select("id", "name").join(denial, "id")
+    by_id = [tuple(r) for r in stance_and_sentiment(topic, predictions).collect()]
+    by_name = [tuple(r) for r in stance_and_sentiment(topic.join(denial, "id", "left_semi"), predictions, by="name").collect()]
+    assert by_id == by_name
+
+
+def test_unscored_as_null_and_sign_level(spark):
+    df = spark.createDataFrame([(1, 0.5), (2, 0.0), (3, None)], "id long, scoring double")
+    assert [r["polarity"] for r in P.to_polarity(df).orderBy("id").collect()] == [1, -1, -1]
+    assert [r["polarity"] for r in P.to_polarity(df, unscored="null").orderBy("id").collect()] == [1, -1, None]
+    lv = spark.createDataFrame([(True,), (False,), (None,)], "sentiment_level boolean")
+    assert [r["level"] for r in P.sign_level(lv).collect()] == [1, -1, None]
+
+
+def test_conform_casts_and_renames(spark):
+    from pyspark.sql import types as T
+
+    from civicpulse.sources.tables import conform
+    raw = spark.createDataFrame([("7", "x", "0.25"), ("bad", "y", "NA")], "a string, b string, c string")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType()),
+                           T.StructField("scoring", T.DoubleType())])
+    got = [tuple(r) for r in conform(raw, {"id": "a", "text": "b", "scoring": "c"}, schema).collect()]
+    assert got == [(7, "x", 0.25), (None, "y", None)]
