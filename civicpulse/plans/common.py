@@ -11,8 +11,12 @@ from civicpulse import presets
 from civicpulse.functions.phrases import contains_any
 from civicpulse.operators import posts as P
 from civicpulse.operators.sentiment import score_sentiment
+from civicpulse.sources.keyed import KeyedTable
 from civicpulse.sources.tables import load_table
 
+# Session setting naming a maintained current-posts table to read instead of the raw crawl.
+CURRENT_POSTS_PATH_CONF = "civicpulse.current_posts.path"
+
 
 class Inputs:
     """Lazily loaded input tables of one data folder."""
@@ -52,8 +56,18 @@ class Inputs:
         return self.table("dictionary_words")
 
     def current_posts(self) -> DataFrame:
+        """One row per post id, the latest crawl winning.
+
+        When the session sets ``civicpulse.current_posts.path`` to a posts table
+        kept by :func:`civicpulse.plans.posts.current_posts` or the posts
+        stream, that table is read instead of deduplicating the raw crawl again.
+        """
         if "_current" not in self._cache:
-            self._cache["_current"] = P.current_posts(self.tweets)
+            kept = self.spark.conf.get(CURRENT_POSTS_PATH_CONF, None)
+            if kept:
+                self._cache["_current"] = KeyedTable(self.spark, kept, "id", ["collected_at"]).current()
+            else:
+                self._cache["_current"] = P.current_posts(self.tweets)
         return self._cache["_current"]
 
     def joined_posts(self) -> DataFrame:

@@ -15,7 +15,7 @@ from conftest import data_dir
 
 
 def _sorted(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
 def test_upsert_is_idempotent_and_order_free(spark, scratch):
@@ -93,3 +93,17 @@ def test_split_laws(spark):
         assert counts["validation"] == -(-(n - n_train) // 2)
     again = L.stratified_split(labelled.repartition(7))
     assert _sorted(again) == _sorted(split)
+
+
+def test_reports_can_read_a_maintained_posts_table(spark, scratch):
+    from civicpulse.plans import topics
+    from civicpulse.plans.common import CURRENT_POSTS_PATH_CONF
+
+    d = data_dir("odd")
+    expected = _sorted(topics.mentions_by_author(spark, d))
+    PP.current_posts(spark, d, table_path=os.path.join(scratch, "posts"))
+    spark.conf.set(CURRENT_POSTS_PATH_CONF, os.path.join(scratch, "posts"))
+    try:
+        assert _sorted(topics.mentions_by_author(spark, d)) == expected
+    finally:
+        spark.conf.unset(CURRENT_POSTS_PATH_CONF)
