@@ -76,3 +76,21 @@ def test_stream_detection_equals_batch_detection(spark, scratch):
     streamed = streams.stream_detect_stance(spark, data_dir("sf0.01"), work_dir=f"{scratch}/stream",
                                             model_dir=f"{scratch}/saved")
     assert sorted(tuple(r) for r in streamed.collect()) == batch
+
+
+def test_sketch_coverage_within_error(spark):
+    d = data_dir("sf0.1")
+    exact = topics.topic_coverage(spark, d).collect()[0]
+    est = topics.approx_topic_coverage(spark, d).collect()[0]
+    for e, x in ((est["n_mentioning_est"], exact["n_mentioning"]), (est["n_authors_est"], exact["n_authors"])):
+        assert e >= 0
+        assert (e == x) if x < 100 else abs(e - x) <= 0.05 * x
+    assert est["n_mentioning_est"] <= est["n_authors_est"] * 1.05
+
+
+def test_tune_model_picks_one_point(spark):
+    out = stance.tune_model(spark, data_dir("sf0.01"), model="decision_tree", resamples=3).collect()
+    assert len(out) == 3 and sum(1 for r in out if r["chosen"]) == 1
+    chosen = next(r for r in out if r["chosen"])
+    assert chosen["oob_accuracy"] == max(r["oob_accuracy"] for r in out)
+    assert 0 <= chosen["accuracy"] <= 1
