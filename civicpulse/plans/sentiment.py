@@ -13,7 +13,7 @@ from civicpulse.operators import posts as P
 from civicpulse.operators import stats as S
 from civicpulse.operators.sentiment import score_sentiment as score
 from civicpulse.plans.common import (ACTION_SQL, CURRENT_POSTS_CTE, JOINED_POSTS_CTE, TOPIC_SQL, Inputs,
-                                     round_ratio_sql, scores_cte)
+                                     scores_cte)
 from civicpulse.session import job_folder
 
 

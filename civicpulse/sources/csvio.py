@@ -26,8 +26,8 @@ WRITE_OPTIONS = {**{k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"}, "
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a CSV folder with a header."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).option("nullValue", None).csv(path)
+    """Write ``df`` as a new CSV folder with a header (an existing folder is an error, never replaced)."""
+    df.write.options(**WRITE_OPTIONS).option("nullValue", None).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

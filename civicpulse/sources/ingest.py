@@ -38,7 +38,7 @@ def typed_accounts(raw: DataFrame) -> DataFrame:
 
 
 def ingest(spark: SparkSession, raw: DataFrame, typed: DataFrame, out_dir: str) -> DataFrame:
-    """Write the typed table and its quarantine under ``out_dir``; return the typed table."""
-    typed.write.mode("overwrite").parquet(f"{out_dir}/table")
-    quarantine(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    """Write the typed table and its quarantine under a new ``out_dir``; return the typed table."""
+    typed.write.parquet(f"{out_dir}/table")
+    quarantine(raw).write.parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/table")

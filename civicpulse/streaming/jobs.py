@@ -11,6 +11,8 @@ doubles rows. Nothing is dropped as late: the latest crawl wins by
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,11 +111,25 @@ def stream_mentions_by_author(spark: SparkSession, data_dir: str, source: str |
                handle, f"{work}/checkpoint")
     current = table.current()
     counts = TP.order_mentions(TP.mentions_by_name(current, accounts, phrases))
-    path = f"{work}/mentions"
+    # Each run writes its own snapshot of the counts; earlier runs' snapshots stay as they are.
+    path = f"{work}/mentions/run-{uuid.uuid4().hex[:12]}"
     counts.write.parquet(path)
     return TP.order_mentions(spark.read.parquet(path))
 
 
+def _saved_model(spark: SparkSession, work: str) -> str | None:
+    """The first completely saved model folder under ``work``, if any."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(work)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = sorted(st.getPath().toString() for st in fs.listStatus(root)
+                  if st.getPath().getName().startswith("saved-")
+                  and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "vocabulary/_SUCCESS")))
+    return done[0] if done else None
+
+
 def stream_detect_stance(spark: SparkSession, data_dir: str, source: str | None = None,
                          work_dir: str | None = None, model_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
@@ -127,8 +143,11 @@ def stream_detect_stance(spark: SparkSession, data_dir: str, source: str | None
 
     work = _work(spark, work_dir, "stream_stance")
     if model_dir is None:
-        tr = stance.Training(spark, data_dir, f"{work}/training")
-        model_dir = f"{work}/saved"
+        model_dir = _saved_model(spark, work)
+    if model_dir is None:
+        # First run: train once and save; restarts find the saved model and reuse it.
+        tr = stance.Training(spark, data_dir, f"{work}/training-{uuid.uuid4().hex[:12]}")
+        model_dir = f"{work}/saved-{uuid.uuid4().hex[:12]}"
         stance.save_model(tr, tr.fit("random_forest"), model_dir)
     model, vocabulary = stance.load_model(spark, model_dir)
     terms = M.vocabulary_terms(vocabulary)

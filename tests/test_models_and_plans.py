@@ -94,3 +94,11 @@ def test_tune_model_picks_one_point(spark):
     chosen = next(r for r in out if r["chosen"])
     assert chosen["oob_accuracy"] == max(r["oob_accuracy"] for r in out)
     assert 0 <= chosen["accuracy"] <= 1
+
+
+def test_stream_detection_restart_reuses_its_model(spark, scratch):
+    from civicpulse.streaming import jobs as streams
+
+    first = streams.stream_detect_stance(spark, data_dir("sf0.001"), work_dir=f"{scratch}/w")
+    again = streams.stream_detect_stance(spark, data_dir("sf0.001"), work_dir=f"{scratch}/w")
+    assert sorted(tuple(r) for r in first.collect()) == sorted(tuple(r) for r in again.collect())

@@ -107,3 +107,30 @@ def test_reports_can_read_a_maintained_posts_table(spark, scratch):
         assert _sorted(topics.mentions_by_author(spark, d)) == expected
     finally:
         spark.conf.unset(CURRENT_POSTS_PATH_CONF)
+
+
+def _two_part_source(spark, tweets, scratch, first: bool):
+    cut = tweets.agg(F.percentile_approx("collected_at", 0.4)).collect()[0][0]
+    src = os.path.join(scratch, "src")
+    if first:
+        tweets.where(F.col("collected_at") <= cut).repartition(3).write.parquet(os.path.join(src, "part1"))
+    else:
+        tweets.where(F.col("collected_at") > cut).repartition(3).write.parquet(os.path.join(src, "part2"))
+    return os.path.join(src, "*", "*.parquet")
+
+
+def test_streamed_scores_and_mentions_equal_batch_results(spark, scratch):
+    from civicpulse.plans import sentiment, topics
+
+    d = data_dir("odd")
+    tweets = tables.load_table(spark, d, "tweets")
+    want_scores = _sorted(sentiment.score_sentiment(spark, d))
+    want_mentions = _sorted(topics.mentions_by_author(spark, d))
+    for part in (True, False):
+        glob = _two_part_source(spark, tweets, scratch, part)
+        scores = streams.stream_sentiment_scores(spark, d, source=glob, work_dir=os.path.join(scratch, "s"),
+                                                 max_files_per_trigger=2)
+        mentions = streams.stream_mentions_by_author(spark, d, source=glob, work_dir=os.path.join(scratch, "m"),
+                                                     max_files_per_trigger=2)
+    assert _sorted(scores) == want_scores
+    assert _sorted(mentions) == want_mentions
