@@ -102,3 +102,17 @@ def confusion_metrics(predicted: DataFrame, label: str = "label", prediction: st
         ratio_half_up(tn, tn + fp, digits).alias("specificity"),
         ratio_half_up(tp + tn, tp + fn + fp + tn, digits).alias("accuracy"),
     )
+
+
+def stack_labelled(frames: Mapping[str, DataFrame], label_col: str = "model") -> DataFrame:
+    """Stack result frames with the same columns, each row labelled with its frame's key.
+
+    Duplicates are kept: two frames with equal values still give two rows.
+    """
+    out = None
+    for label, frame in frames.items():
+        labelled = frame.select(F.lit(label).alias(label_col), *frame.columns)
+        out = labelled if out is None else out.unionByName(labelled)
+    if out is None:
+        raise ValueError("no frames to stack")
+    return out

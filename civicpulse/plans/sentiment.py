@@ -65,9 +65,8 @@ def cohort_sentiment_exclusive(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_cohort_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control and treatment rows stacked with their labels (never merged)."""
     rows = cohort_sentiment(spark, data_dir)
-    control = rows.where(F.col("cohort") == "control")
-    treatment = rows.where(F.col("cohort") == "treatment")
-    return control.unionByName(treatment)
+    parts = {c: rows.where(F.col("cohort") == c).drop("cohort") for c in ("control", "treatment")}
+    return S.stack_labelled(parts, "cohort")
 
 
 def welch_test(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -275,14 +275,12 @@ def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     tr = Training(spark, data_dir, out_dir)
     feats = tr.features()
-    rows = None
+    per_model = {}
     for name in M.MODEL_NAMES:
         path = f"{tr.work_dir}/predictions/{name}"
         _validation_predictions(tr, name, feats).write.parquet(path)
-        metrics = S.confusion_metrics(spark.read.parquet(path)).select(
-            F.lit(name).alias("model"), "sensitivity", "specificity", "accuracy")
-        rows = metrics if rows is None else rows.unionByName(metrics)
-    return rows
+        per_model[name] = S.confusion_metrics(spark.read.parquet(path)).select("sensitivity", "specificity", "accuracy")
+    return S.stack_labelled(per_model, "model")
 
 
 def holdout_report(spark: SparkSession, data_dir: str, model: str = "linear_svm",

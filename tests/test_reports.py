@@ -167,3 +167,11 @@ def test_conform_casts_and_renames(spark):
                            T.StructField("scoring", T.DoubleType())])
     got = [tuple(r) for r in conform(raw, {"id": "a", "text": "b", "scoring": "c"}, schema).collect()]
     assert got == [(7, "x", 0.25), (None, "y", None)]
+
+
+def test_stacking_keeps_equal_rows(spark):
+    from civicpulse.operators.stats import stack_labelled
+
+    a = spark.createDataFrame([(1.0, 2)], "mean double, n long")
+    got = [tuple(r) for r in stack_labelled({"control": a, "treatment": a}, "cohort").collect()]
+    assert got == [("control", 1.0, 2), ("treatment", 1.0, 2)]
