@@ -111,7 +111,7 @@ def predict(model, rows: DataFrame, keep: Sequence[str], out: str = "prediction"
 
 def tune(name: str, train: DataFrame, n_features: int, grid: Sequence[dict], resamples: int = 25,
          key: str = "row_no", parallelism: int = 4, seed: int = SEED) -> tuple[DataFrame, dict]:
-    """Pick parameters by mean out-of-bag accuracy over bootstrap resamples, as caret's ``train``.
+    """Pick parameters by mean out-of-bag accuracy over bootstrap resamples.
 
     Each resample draws the training rows with replacement (``sample`` with
     replacement, seeded), fits every grid point on the bag and scores the rows
@@ -148,7 +148,7 @@ def tune(name: str, train: DataFrame, n_features: int, grid: Sequence[dict], res
 
 
 def default_grid(name: str) -> list[dict]:
-    """A small parameter grid per learner, in the spirit of caret's defaults."""
+    """A small parameter grid per learner around its default settings."""
     if name == "decision_tree":
         return [{"minInfoGain": v} for v in (0.0, 0.01, 0.05)]
     if name == "naive_bayes":
