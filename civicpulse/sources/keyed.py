@@ -1,13 +1,10 @@
 """Tables kept at one row per key by idempotent upserts.
 
-A keyed table is a folder of committed Parquet snapshots, ``v=<n>``, each
-written completely before its ``_SUCCESS`` marker appears. An upsert reads the
-newest committed snapshot below the version it writes, adds the new rows,
-keeps the winning row per key and writes the next snapshot. Because the
-winner is a total order over the row's columns, merging the same rows again,
-or in another order or split, gives the same table; a re-run of a streaming
-micro-batch writes its version again from the same base, into a folder of its
-own, so no committed snapshot is ever overwritten or removed.
+A keyed table is a folder of committed Parquet deltas and snapshots (see
+:class:`KeyedTable`). Because the winning row per key is a total order over
+the row's columns, merging the same rows again, or in another order or split,
+gives the same table, and a re-run of a streaming micro-batch rewrites equal
+rows under its own version.
 """
 
 from __future__ import annotations
@@ -37,59 +34,78 @@ def latest_rows(df: DataFrame, key: str, order: Sequence[Column | str]) -> DataF
 
 
 class KeyedTable:
-    """A Parquet table with one row per key, updated by upserts."""
+    """A Parquet table with one row per key, kept by idempotent upserts.
+
+    Each upsert writes only its own rows, reduced to one per key, as a delta
+    folder ``v=<version>.<attempt>``, so its cost follows the batch, not the
+    table. Readers merge the newest snapshot with the deltas after it, keeping
+    the winning row per key. Every ``compact_every`` versions the merged table
+    is written as a snapshot ``s=<version>.<attempt>``, so reads stay bounded.
+    A folder counts once its ``_SUCCESS`` marker exists; attempts of one
+    version hold equal rows, and no folder is ever overwritten or removed.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, order: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, key: str, order: Sequence[str], compact_every: int = 32):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.order = list(order)
+        self.compact_every = compact_every
 
-    def _fs(self):
+    def _listing(self) -> tuple[dict[int, str], dict[int, str]]:
+        """Committed deltas and snapshots: version -> folder name (first attempt by name)."""
         jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-    def committed_versions(self) -> list[int]:
-        return sorted(self._committed())
-
-    def _committed(self) -> dict[int, str]:
-        fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.path)
-        out: dict[int, str] = {}
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        deltas: dict[int, str] = {}
+        snapshots: dict[int, str] = {}
         if not fs.exists(root):
-            return out
+            return deltas, snapshots
         for st in fs.listStatus(root):
             name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("v="):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                    v = int(name[2:].split(".")[0])
-                    out[v] = min(out.get(v, name), name)
-        return out
-
-    def _new_version_path(self, v: int) -> str:
-        # Each attempt writes its own folder; attempts of one version hold equal rows.
-        return f"{self.path}/v={v:010d}.{uuid.uuid4().hex[:12]}"
-
-    def read(self, below: int | None = None) -> DataFrame | None:
-        committed = self._committed()
-        versions = [v for v in sorted(committed) if below is None or v < below]
-        if not versions:
+            if not st.isDirectory() or name[:2] not in ("v=", "s="):
+                continue
+            if not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                continue
+            target = deltas if name.startswith("v=") else snapshots
+            v = int(name[2:].split(".")[0])
+            target[v] = min(target.get(v, name), name)
+        return deltas, snapshots
+
+    def committed_versions(self) -> list[int]:
+        return sorted(self._listing()[0])
+
+    def _attempt(self, prefix: str, v: int) -> str:
+        return f"{self.path}/{prefix}={v:010d}.{uuid.uuid4().hex[:12]}"
+
+    def _merged(self, up_to: int | None = None) -> DataFrame | None:
+        deltas, snapshots = self._listing()
+        bases = [v for v in snapshots if up_to is None or v <= up_to]
+        base = max(bases) if bases else -1
+        parts = [snapshots[base]] if base >= 0 else []
+        parts += [deltas[v] for v in sorted(deltas) if v > base and (up_to is None or v <= up_to)]
+        if not parts:
             return None
-        return self.spark.read.parquet(f"{self.path}/{committed[versions[-1]]}")
+        rows = self.spark.read.parquet(*[f"{self.path}/{name}" for name in parts])
+        return latest_rows(rows, self.key, self.order)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> int:
-        """Merge ``rows`` into the table and commit a new snapshot; returns its version."""
+        """Add ``rows`` as version ``version`` (default: the next one); returns the version."""
+        deltas, snapshots = self._listing()
         if version is None:
-            versions = self.committed_versions()
-            version = (versions[-1] + 1) if versions else 0
-        base = self.read(below=version)
-        merged = rows if base is None else base.unionByName(rows.select(*base.columns))
-        latest_rows(merged, self.key, self.order).write.parquet(self._new_version_path(version))
+            version = max([*deltas, *snapshots], default=-1) + 1
+        latest_rows(rows, self.key, self.order).write.parquet(self._attempt("v", version))
+        last_snapshot = max(snapshots, default=-1)
+        pending = [v for v in deltas if last_snapshot < v < version] + [version]
+        if len(pending) >= self.compact_every:
+            self._merged(up_to=version).write.parquet(self._attempt("s", version))
         return version
 
+    def read(self) -> DataFrame | None:
+        return self._merged()
+
     def current(self) -> DataFrame:
-        df = self.read()
+        df = self._merged()
         if df is None:
-            raise FileNotFoundError(f"no committed snapshot in {self.path}")
+            raise FileNotFoundError(f"no committed rows in {self.path}")
         return df

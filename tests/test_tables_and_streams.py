@@ -134,3 +134,17 @@ def test_streamed_scores_and_mentions_equal_batch_results(spark, scratch):
                                                      max_files_per_trigger=2)
     assert _sorted(scores) == want_scores
     assert _sorted(mentions) == want_mentions
+
+
+def test_snapshots_fold_deltas_without_changing_rows(spark, scratch):
+    from civicpulse.sources.keyed import latest_rows
+
+    tweets = tables.load_table(spark, data_dir("odd"), "tweets")
+    parts = tweets.randomSplit([0.2] * 5, seed=11)
+    table = KeyedTable(spark, os.path.join(scratch, "snap"), "id", ["collected_at"], compact_every=2)
+    for i, part in enumerate(parts):
+        table.upsert(part, version=i)
+    table.upsert(parts[4], version=4)
+    names = os.listdir(os.path.join(scratch, "snap"))
+    assert any(n.startswith("s=") for n in names)
+    assert _sorted(table.current()) == _sorted(latest_rows(tweets, "id", ["collected_at"]))
