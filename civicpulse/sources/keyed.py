@@ -87,7 +87,8 @@ class KeyedTable:
         if not parts:
             return None
         rows = self.spark.read.parquet(*[f"{self.path}/{name}" for name in parts])
-        return latest_rows(rows, self.key, self.order)
+        # A single delta or snapshot already holds one row per key.
+        return rows if len(parts) == 1 else latest_rows(rows, self.key, self.order)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> int:
         """Add ``rows`` as version ``version`` (default: the next one); returns the version."""
