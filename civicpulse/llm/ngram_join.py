@@ -27,11 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse.llm.components import connected_components
+from civicpulse.llm.counting import summed_counts
 from civicpulse.llm.staging import staged, table
 from civicpulse.llm.wordhash import mix, run_hashes, word_blocks
 
 SKETCH_SLOTS = 1 << 20
-SKETCH_PART = 1 << 12
 BITMAP_WORDS = 8
 RECORD = ("doc_id long, n int, digest_a long, digest_b long, grams array<long>, slack array<int>, "
           + ", ".join(f"bits{i} long" for i in range(BITMAP_WORDS)))
@@ -61,24 +61,9 @@ def gram_frequencies(docs: DataFrame, size: int) -> np.ndarray:
         for batch in batches:
             for grams in gram_sets(batch.column(1), size):
                 np.add.at(slots, grams >> np.uint64(44), 1)
-        parts = slots.reshape(-1, SKETCH_PART)
-        used = np.flatnonzero(parts.any(axis=1))
-        yield pa.record_batch([pa.array(used, pa.int32()), pa.array([parts[i].tobytes() for i in used], pa.binary())],
-                              names=["part", "counts"])
+        return slots
 
-    def add(batches):
-        total = {}
-        for batch in batches:
-            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                total[part] = total.get(part, 0) + np.frombuffer(counts, np.int64)
-        yield pa.record_batch([pa.array(list(total), pa.int32()), pa.array([c.tobytes() for c in total.values()], pa.binary())],
-                              names=["part", "counts"])
-
-    kind = "part int, counts binary"
-    slots = np.zeros((SKETCH_SLOTS // SKETCH_PART, SKETCH_PART), np.int64)
-    for part, counts in docs.mapInArrow(count, kind).repartition("part").mapInArrow(add, kind).collect():
-        slots[part] = np.frombuffer(counts, np.int64)
-    return slots.ravel()
+    return summed_counts(docs, count, SKETCH_SLOTS)
 
 
 def _least_overlap(n: int, percent: int) -> int:

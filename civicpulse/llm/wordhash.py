@@ -18,8 +18,12 @@ BLOCK_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256).astype(np.uint64)
 BYTE_VALUES[65:91] = BYTE_VALUES[97:123]
-IS_SPACE = np.zeros(256, bool)
-IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+# Kinds of bytes: a word is a run of one kind, and kind 0 separates words.
+SPACE_SEPARATED = np.ones(256, np.uint8)
+SPACE_SEPARATED[[9, 10, 11, 12, 13, 32]] = 0
+# The same with ASCII punctuation and symbols as words of their own.
+PUNCTUATION_APART = SPACE_SEPARATED.copy()
+PUNCTUATION_APART[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 2
 
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
@@ -82,19 +86,15 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[np.
         row = last
 
 
-def word_blocks(texts: pa.Array) -> Iterator[Block]:
+def word_blocks(texts: pa.Array, kinds: np.ndarray = SPACE_SEPARATED) -> Iterator[Block]:
     """The words of all texts, in blocks of consecutive rows."""
     for data, offsets in text_blocks(texts):
-        inside = ~IS_SPACE[data]
-        edge = np.zeros(len(data) + 1, bool)
-        edge[offsets] = True
-        before = np.empty(len(data), bool)
-        after = np.empty(len(data), bool)
-        if len(data):
-            before[0], after[-1] = False, False
-            before[1:], after[:-1] = inside[:-1], inside[1:]
-        begin = np.flatnonzero(inside & (~before | edge[:-1]))
-        end = np.flatnonzero(inside & (~after | edge[1:])) + 1
+        kind = kinds[data]
+        change = np.ones(len(data) + 1, bool)
+        change[1:-1] = kind[1:] != kind[:-1]
+        change[offsets] = True
+        begin = np.flatnonzero((kind > 0) & change[:-1])
+        end = np.flatnonzero((kind > 0) & change[1:]) + 1
         hashes = _ranges(BYTE_VALUES[data], begin, end)
         bounds = np.searchsorted(begin, offsets)
         home = np.repeat(offsets[:-1], np.diff(bounds))
