@@ -24,7 +24,7 @@ from civicpulse.llm.staging import staged, table
 from civicpulse.llm.wordhash import mix, powers, run_hashes, word_blocks
 
 SUFFIX = "head long, doc_id long, word int, after int, left binary, right binary"
-HELD_SUFFIXES = 50_000
+HELD_SUFFIXES = 8_000
 
 
 def _fixed_binary(rows: np.ndarray) -> pa.Array:
@@ -83,7 +83,7 @@ def _compare_neighbours(sorted_suffixes: DataFrame, min_words: int, head_words:
 
     Around a head, each window of ``min_words`` words that an earlier neighbour holds is repeated, and all
     such windows together are the match. A head at either end of a partition may go on in the next one, so
-    its windows are returned as well, listed by the number of words before the head (0: not in the text).
+    the windows not seen before are returned as well, with their hash and no end.
     """
     reach = min_words - head_words
 
@@ -103,14 +103,12 @@ def _compare_neighbours(sorted_suffixes: DataFrame, min_words: int, head_words:
         np.minimum.at(start, row[repeated], begin[repeated])
         np.maximum.at(end, row[repeated], begin[repeated] + min_words)
         found = end > 0
-        none = pa.nulls(int(at_edge.sum()), pa.int64())
-        open_windows = pa.array(np.where(inside, windows.view(np.int64), 0)[at_edge].tolist(), pa.list_(pa.int64()))
-        return pa.record_batch(
-            [pa.concat_arrays([pa.array(doc_id[found]), pa.array(doc_id[at_edge])]),
-             pa.concat_arrays([pa.array(start[found]), pa.array(word[at_edge].astype(np.int64))]),
-             pa.concat_arrays([pa.array(end[found]), none]), pa.concat_arrays([pa.array(kept[found]), none]),
-             pa.concat_arrays([pa.nulls(int(found.sum()), pa.list_(pa.int64())), open_windows])],
-            names=["doc_id", "begin", "end", "kept_id", "windows"])
+        new = ~repeated & at_edge[row]
+        none, empty = pa.nulls(int(new.sum()), pa.int64()), pa.nulls(int(found.sum()), pa.int64())
+        columns = [(doc_id[found], doc_id[row[new]]), (start[found], begin[new]), (end[found], none), (kept[found], none),
+                   (empty, windows[row[new], column[new]].view(np.int64))]
+        return pa.record_batch([pa.concat_arrays([pa.array(c, pa.int64()) for c in pair]) for pair in columns],
+                               names=["doc_id", "begin", "end", "kept_id", "window"])
 
     def compare(batches):
         held, first_head, cut_head = None, None, None
@@ -133,7 +131,7 @@ def _compare_neighbours(sorted_suffixes: DataFrame, min_words: int, head_words:
         if held:
             yield match(held, np.ones(held.num_rows, bool))
 
-    return sorted_suffixes.mapInArrow(compare, "doc_id long, begin long, end long, kept_id long, windows array<long>")
+    return sorted_suffixes.mapInArrow(compare, "doc_id long, begin long, end long, kept_id long, window long")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, head_words: int = 20, id_col: str = "doc_id",
@@ -152,13 +150,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, head_words: int = 20
     found = staged(_compare_neighbours(suffixes, min_words, head_words), "matches")
 
     # Heads that were split between tasks: the first holder of each window, over all tasks.
-    split = (found.where("windows is not null").select("doc_id", "begin", F.posexplode("windows").alias("before", "window"))
-             .where("window <> 0").select("doc_id", (F.col("begin") - F.col("before")).alias("begin"), "window"))
+    split = found.where("window is not null").select("doc_id", "begin", "window")
     first = split.groupBy("window").agg(F.min(F.struct("doc_id", "begin")).alias("first"), F.count("*").alias("n")).where("n > 1")
     across = (split.join(first, "window")
               .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("begin") - F.col("first.begin") >= min_words))
               .select("doc_id", "begin", (F.col("begin") + min_words).alias("end"), F.col("first.doc_id").alias("kept_id")))
-    matches = found.where("windows is null").drop("windows").union(across)
+    matches = found.where("window is null").drop("window").union(across)
 
     by_place = Window.partitionBy("doc_id").orderBy("begin", "end")
     before = by_place.rowsBetween(Window.unboundedPreceding, -1)

@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
+BLOCK_ROWS = 1 << 9
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256).astype(np.uint64)
 BYTE_VALUES[65:91] = BYTE_VALUES[97:123]
@@ -73,6 +74,10 @@ class Block(NamedTuple):
 
 def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """UTF-8 bytes and text offsets of consecutive rows, about ``limit`` bytes at a time; null is empty."""
+    if len(texts) > BLOCK_ROWS:
+        for start in range(0, len(texts), BLOCK_ROWS):
+            yield from text_blocks(texts.slice(start, BLOCK_ROWS), limit)
+        return
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     if not len(texts):
         return
