@@ -33,8 +33,11 @@ from civicpulse.llm.wordhash import mix, run_hashes, word_blocks
 
 SKETCH_SLOTS = 1 << 20
 BITMAP_WORDS = 8
+# Sets above this size also have a wide bitmap, as they would fill the narrow one.
+WIDE_FROM, WIDE_WORDS = 1000, 256
+LONGEST_RARE_LIST = 4.0
 RECORD = ("doc_id long, n int, digest_a long, digest_b long, grams array<long>, slack array<int>, "
-          + ", ".join(f"bits{i} long" for i in range(BITMAP_WORDS)))
+          + ", ".join(f"bits{i} long" for i in range(BITMAP_WORDS)) + ", wide array<long>")
 
 
 def gram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -74,10 +77,11 @@ def _least_overlap(n: int, percent: int) -> int:
 def pair_boundary(frequencies: np.ndarray, percent: int) -> int:
     """The largest set size at which posting pairs of the prefix costs no more than single elements.
 
-    A single element costs the mean length of the inverted list that it meets, a pair costs one posting.
+    A single element costs the mean length of the inverted list that it meets, a pair costs one posting. As
+    prefixes hold the rarest elements, their lists are taken to have ``LONGEST_RARE_LIST`` members at most.
     """
     total = float(frequencies.sum())
-    met = min(16.0, float((frequencies.astype(float) ** 2).sum()) / total) if total else 1.0
+    met = min(LONGEST_RARE_LIST, float((frequencies.astype(float) ** 2).sum()) / total) if total else 1.0
     n = 2
     while True:
         prefix = n + 1 - _least_overlap(n + 1, percent) + 2
@@ -86,6 +90,12 @@ def pair_boundary(frequencies: np.ndarray, percent: int) -> int:
         n += 1
 
 
+def _parity(grams: np.ndarray, words: int) -> np.ndarray:
+    """Bitmap of the slots that an odd number of elements fall into."""
+    odd = np.bincount((grams & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def set_records(docs: DataFrame, size: int, percent: int, frequencies: np.ndarray) -> DataFrame:
     """Size, digest, prefix postings and parity bitmap of each document's n-gram set.
 
@@ -96,12 +106,12 @@ def set_records(docs: DataFrame, size: int, percent: int, frequencies: np.ndarra
 
     def describe(batches):
         for batch in batches:
-            n, digests, bitmaps, posts, slacks, ends = [], [], [], [], [], [0]
+            n, digests, bitmaps, wide, posts, slacks, ends = [], [], [], [], [], [], [0]
             for grams in gram_sets(batch.column(1), size):
                 n.append(len(grams))
                 digests.append((grams.sum(dtype=np.uint64), mix(grams).sum(dtype=np.uint64)))
-                odd = np.bincount((grams & np.uint64(64 * BITMAP_WORDS - 1)).astype(np.int64), minlength=64 * BITMAP_WORDS) & 1
-                bitmaps.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                bitmaps.append(_parity(grams, BITMAP_WORDS))
+                wide.append(_parity(grams, WIDE_WORDS) if len(grams) > WIDE_FROM else None)
                 free = len(grams) - _least_overlap(len(grams), percent)
                 order = (rarity[grams >> np.uint64(44)].astype(np.uint64) << np.uint64(58)) | (grams & np.uint64(2**58 - 1))
                 order.sort()
@@ -124,7 +134,8 @@ def set_records(docs: DataFrame, size: int, percent: int, frequencies: np.ndarra
             yield pa.record_batch(
                 [batch.column(0), pa.array(n, pa.int32()), pa.array(digests[:, 0]), pa.array(digests[:, 1]),
                  pa.ListArray.from_arrays(ends, pa.array(posts)), pa.ListArray.from_arrays(ends, pa.array(slacks)),
-                 *(pa.array(np.ascontiguousarray(bitmaps[:, i])) for i in range(BITMAP_WORDS))],
+                 *(pa.array(np.ascontiguousarray(bitmaps[:, i])) for i in range(BITMAP_WORDS)),
+                 pa.array(wide, pa.list_(pa.int64()))],
                 names=[f.split()[0] for f in RECORD.split(", ")])
 
     return docs.mapInArrow(describe, RECORD)
@@ -170,6 +181,8 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     classes = records.where("n > 0").groupBy(*digest).agg(F.min("doc_id").alias("doc_id"))
     sketches = records.drop("grams", "slack").join(classes, ["doc_id", *digest], "left_semi").dropDuplicates(["doc_id"])
     sketches = staged(sketches.drop("digest_a", "digest_b"), "sketches")
+    wide = sketches.where("wide is not null").select("doc_id", "n", "wide")
+    sketches = sketches.drop("wide")
 
     postings = (records.select("doc_id", *digest, "grams", "slack").join(classes, ["doc_id", *digest], "left_semi")
                 .select("doc_id", F.explode(F.arrays_zip("grams", "slack")).alias("p"))
@@ -183,8 +196,16 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 .join(sketches.alias("b"), F.col("two") == F.col("b.doc_id")).where(_similar_sizes(percent))
                 .select(F.col("one").alias("a"), F.col("two").alias("b")))
 
+    def compared(pairs: DataFrame) -> DataFrame:
+        """The pairs that are links, by the wide bitmaps of large sets and then by the sets themselves."""
+        apart = F.aggregate(F.zip_with("wide_a", "wide_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+        sides = [wide.select(*(F.col(c).alias(new) for c, new in (("doc_id", x), ("n", f"n_{x}"), ("wide", f"wide_{x}")))) for x in "ab"]
+        near = F.coalesce(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent), F.lit(True))
+        pairs = staged(pairs, "candidates").join(sides[0], "a", "left").join(sides[1], "b", "left").where(near).select("a", "b")
+        return exact_links(docs, staged(pairs, "pairs"), size, percent)
+
     stars = lists.where("doc_id <> centre").select(F.least("doc_id", "centre").alias("one"), F.greatest("doc_id", "centre").alias("two")).distinct()
-    links = staged(exact_links(docs, staged(plausible(stars), "pairs"), size, percent), "links")
+    links = staged(compared(plausible(stars)), "links")
     found = connected_components(links)
 
     # Lists whose members are not all in one component yet: those apart from the centre meet the others.
@@ -204,8 +225,7 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                    & (F.col("a.slack") <= F.col("a.n") - room) & (F.col("b.slack") <= F.col("b.n") - room)
                    & _similar_sizes(percent))
             .select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct())
-    more = exact_links(docs, staged(rest, "pairs"), size, percent)
-    found = connected_components(links.union(more))
+    found = connected_components(links.union(compared(rest)))
 
     found = classes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         *digest, F.coalesce("component", "doc_id").alias("component_id"))
