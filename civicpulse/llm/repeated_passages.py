@@ -83,7 +83,7 @@ def _compare_neighbours(sorted_suffixes: DataFrame, min_words: int, head_words:
 
     Around a head, each window of ``min_words`` words that an earlier neighbour holds is repeated, and all
     such windows together are the match. A head at either end of a partition may go on in the next one, so
-    the windows not seen before are returned as well, with their hash and no end.
+    the windows first seen there are returned as well, with their hash.
     """
     reach = min_words - head_words
 
@@ -103,9 +103,12 @@ def _compare_neighbours(sorted_suffixes: DataFrame, min_words: int, head_words:
         np.minimum.at(start, row[repeated], begin[repeated])
         np.maximum.at(end, row[repeated], begin[repeated] + min_words)
         found = end > 0
-        new = ~repeated & at_edge[row]
+        # What a task saw first, up to the last window that overlaps it in the same text.
+        last = begin.copy()
+        np.maximum.at(last, first[~repeated], begin[~repeated])
+        new = (first == np.arange(len(row))) & at_edge[row]
         none, empty = pa.nulls(int(new.sum()), pa.int64()), pa.nulls(int(found.sum()), pa.int64())
-        columns = [(doc_id[found], doc_id[row[new]]), (start[found], begin[new]), (end[found], none), (kept[found], none),
+        columns = [(doc_id[found], doc_id[row[new]]), (start[found], begin[new]), (end[found], last[new] + min_words), (kept[found], none),
                    (empty, windows[row[new], column[new]].view(np.int64))]
         return pa.record_batch([pa.concat_arrays([pa.array(c, pa.int64()) for c in pair]) for pair in columns],
                                names=["doc_id", "begin", "end", "kept_id", "window"])
@@ -150,11 +153,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, head_words: int = 20
     found = staged(_compare_neighbours(suffixes, min_words, head_words), "matches")
 
     # Heads that were split between tasks: the first holder of each window, over all tasks.
-    split = found.where("window is not null").select("doc_id", "begin", "window")
+    split = found.where("window is not null").select("doc_id", "begin", "end", "window")
     first = split.groupBy("window").agg(F.min(F.struct("doc_id", "begin")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    across = (split.join(first, "window")
-              .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("begin") - F.col("first.begin") >= min_words))
-              .select("doc_id", "begin", (F.col("begin") + min_words).alias("end"), F.col("first.doc_id").alias("kept_id")))
+    same = F.col("doc_id") == F.col("first.doc_id")
+    free = F.when(same, F.col("first.begin") + min_words).otherwise(F.col("begin"))
+    across = (split.join(first, "window").where(~same | ((F.col("begin") > F.col("first.begin")) & (F.col("end") >= free + min_words)))
+              .select("doc_id", F.greatest("begin", free).alias("begin"), "end", F.col("first.doc_id").alias("kept_id")))
     matches = found.where("window is null").drop("window").union(across)
 
     by_place = Window.partitionBy("doc_id").orderBy("begin", "end")
