@@ -11,7 +11,7 @@ from civicpulse.llm.staging import staged
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of ``edges`` (columns ``a``, ``b``) with their component's smallest node.
 
-    Returns ``node``, ``component`` for every node with an edge to another node. Alternates two star
+    Returns ``node``, ``component`` for every node but the smallest of each component. Alternates two star
     operations: each node first links its larger neighbours, then its smaller ones, to the smallest
     node it knows. The edges shrink to one star per component in a logarithmic number of steps, and
     a hub's edges are aggregated before they are shuffled.

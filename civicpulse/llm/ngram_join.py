@@ -33,6 +33,7 @@ from civicpulse.llm.wordhash import mix, run_hashes, word_blocks
 
 SKETCH_SLOTS = 1 << 20
 BITMAP_WORDS = 8
+RECORD_ROWS = 2000
 # Sets above this size also have a wide bitmap, as they would fill the narrow one.
 WIDE_FROM, WIDE_WORDS = 1000, 256
 LONGEST_RARE_LIST = 4.0
@@ -105,7 +106,7 @@ def set_records(docs: DataFrame, size: int, percent: int, frequencies: np.ndarra
     rarity = np.log2(frequencies + 1).astype(np.uint8)
 
     def describe(batches):
-        for batch in batches:
+        for batch in (b.slice(i, RECORD_ROWS) for b in batches for i in range(0, b.num_rows, RECORD_ROWS)):
             n, digests, bitmaps, wide, posts, slacks, ends = [], [], [], [], [], [], [0]
             for grams in gram_sets(batch.column(1), size):
                 n.append(len(grams))

@@ -102,13 +102,21 @@ def _compare_neighbours(sorted_suffixes: DataFrame, min_words: int, head_words:
         np.minimum.at(kept, row[repeated], doc_id[row[first]][repeated])
         np.minimum.at(start, row[repeated], begin[repeated])
         np.maximum.at(end, row[repeated], begin[repeated] + min_words)
-        found = end > 0
+        found = np.flatnonzero(end > 0)
+        if len(found):  # ranges of one text that meet become one
+            one, two = found[:-1], found[1:]
+            apart = (doc_id[two] != doc_id[one]) | (start[two] < start[one]) | (start[two] > end[one])
+            groups = np.flatnonzero(np.r_[True, apart])
+            found, start, end, kept = (found[groups], np.minimum.reduceat(start[found], groups), np.maximum.reduceat(end[found], groups),
+                                       np.minimum.reduceat(kept[found], groups))
+        else:
+            start, end, kept = start[found], end[found], kept[found]
         # What a task saw first, up to the last window that overlaps it in the same text.
         last = begin.copy()
         np.maximum.at(last, first[~repeated], begin[~repeated])
         new = (first == np.arange(len(row))) & at_edge[row]
-        none, empty = pa.nulls(int(new.sum()), pa.int64()), pa.nulls(int(found.sum()), pa.int64())
-        columns = [(doc_id[found], doc_id[row[new]]), (start[found], begin[new]), (end[found], last[new] + min_words), (kept[found], none),
+        none, empty = pa.nulls(int(new.sum()), pa.int64()), pa.nulls(len(found), pa.int64())
+        columns = [(doc_id[found], doc_id[row[new]]), (start, begin[new]), (end, last[new] + min_words), (kept, none),
                    (empty, windows[row[new], column[new]].view(np.int64))]
         return pa.record_batch([pa.concat_arrays([pa.array(c, pa.int64()) for c in pair]) for pair in columns],
                                names=["doc_id", "begin", "end", "kept_id", "window"])
