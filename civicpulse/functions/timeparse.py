@@ -22,10 +22,12 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 DAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
 _WIRE = (
-    r"^(?:" + "|".join(DAYS) + r") (" + "|".join(MONTHS) + r") (\d{2}) (\d{2}):(\d{2}):(\d{2}) \+0000 (\d{4})$"
+    r"^(?:" + "|".join(DAYS) + r") (" + "|".join(MONTHS) + r") (\d{2}) (\d{2}):(\d{2}):(\d{2}) \+0000 (\d{4})\z"
 )
-_ISO = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$"
-_DIGITS = r"^\d+$"
+_ISO = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z\z"
+_DIGITS = r"^\d+\z"
+# The last millisecond of the year 9999, the end of the timestamp range.
+_LAST_MILLI = 253_402_300_799_999
 
 
 def _month_number(name: Column) -> Column:
@@ -62,7 +64,8 @@ def parse_created_at(c: Column | str) -> Column:
         _int(F.regexp_extract(s, _ISO, 6)).cast("decimal(16,6)"),
         utc,
     )
-    millis = F.timestamp_millis(s.try_cast("bigint"))
+    number = s.try_cast("bigint")
+    millis = F.timestamp_millis(F.when(number <= _LAST_MILLI, number))
     return (
         F.when(s.rlike(_WIRE), wire)
         .when(s.rlike(_ISO), iso)

@@ -78,9 +78,9 @@ def approx_coverage(posts: DataFrame, accounts: DataFrame,
     null_name = F.col("name").isNull()
     return joined.agg(
         (F.hll_sketch_estimate(F.hll_sketch_agg(F.when(mentioning, F.col("name")), lg_config_k))
-         + F.max(F.when(mentioning & null_name, 1).otherwise(0))).cast("double").alias("n_mentioning_est"),
+         + F.coalesce(F.max(F.when(mentioning & null_name, 1).otherwise(0)), F.lit(0))).cast("double").alias("n_mentioning_est"),
         (F.hll_sketch_estimate(F.hll_sketch_agg(F.col("name"), lg_config_k))
-         + F.max(F.when(null_name, 1).otherwise(0))).cast("double").alias("n_authors_est"),
+         + F.coalesce(F.max(F.when(null_name, 1).otherwise(0)), F.lit(0))).cast("double").alias("n_authors_est"),
     )
 
 

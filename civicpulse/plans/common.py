@@ -14,8 +14,17 @@ from civicpulse.operators.sentiment import score_sentiment
 from civicpulse.sources.keyed import KeyedTable
 from civicpulse.sources.tables import load_table
 
-# Session setting naming a maintained current-posts table to read instead of the raw crawl.
-CURRENT_POSTS_PATH_CONF = "civicpulse.current_posts.path"
+
+class DataFolder(str):
+    """A data folder whose current posts are kept in a table at ``posts_path``.
+
+    Any job takes it as its ``data_dir`` and then reads that table instead of deduplicating the raw crawl.
+    """
+
+    def __new__(cls, folder: str, posts_path: str):
+        self = super().__new__(cls, folder)
+        self.posts_path = posts_path
+        return self
 
 
 class Inputs:
@@ -58,16 +67,15 @@ class Inputs:
     def current_posts(self) -> DataFrame:
         """One row per post id, the latest crawl winning.
 
-        When the session sets ``civicpulse.current_posts.path`` to a posts table
-        kept by :func:`civicpulse.plans.posts.current_posts` or the posts
-        stream, that table is read instead of deduplicating the raw crawl again.
+        A :class:`DataFolder` names a posts table kept by :func:`civicpulse.plans.posts.current_posts` or
+        the posts stream, which is read instead of deduplicating the raw crawl again.
         """
         if "_current" not in self._cache:
-            kept = self.spark.conf.get(CURRENT_POSTS_PATH_CONF, None)
+            kept = getattr(self.data_dir, "posts_path", None)
             if kept:
                 self._cache["_current"] = KeyedTable(self.spark, kept, "id", ["collected_at"]).current()
             else:
-                self._cache["_current"] = P.current_posts(self.tweets)
+                self._cache["_current"] = P.current_posts(self.tweets.where(F.col("id").isNotNull()))
         return self._cache["_current"]
 
     def joined_posts(self) -> DataFrame:

@@ -36,13 +36,16 @@ def latest_rows(df: DataFrame, key: str, order: Sequence[Column | str]) -> DataF
 class KeyedTable:
     """A Parquet table with one row per key, kept by idempotent upserts.
 
-    Each upsert writes only its own rows, reduced to one per key, as a delta
-    folder ``v=<version>.<attempt>``, so its cost follows the batch, not the
-    table. Readers merge the newest snapshot with the deltas after it, keeping
-    the winning row per key. Every ``compact_every`` versions the merged table
-    is written as a snapshot ``s=<version>.<attempt>``, so reads stay bounded.
-    A folder counts once its ``_SUCCESS`` marker exists; attempts of one
-    version hold equal rows, and no folder is ever overwritten or removed.
+    Each upsert writes only its own rows, reduced to one per key, as a delta folder, so its cost follows
+    the batch, not the table. An upsert with a version, such as a stream's batch number, writes
+    ``v=<version>.<attempt>``; attempts of one version hold equal rows and count once. An upsert without
+    one writes ``u=<unique name>`` and always counts, so backfills and concurrent writers never hide each
+    other's rows or a stream's.
+
+    Every ``compact_every`` deltas the merged table is written as a snapshot ``s=<deltas>.<attempt>``,
+    with the names of the deltas that it covers beside its rows. Readers merge the largest snapshot with
+    the deltas that it does not cover. A folder counts once its ``_SUCCESS`` marker exists, and no folder
+    is ever overwritten or removed.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, order: Sequence[str], compact_every: int = 32):
@@ -52,61 +55,60 @@ class KeyedTable:
         self.order = list(order)
         self.compact_every = compact_every
 
-    def _listing(self) -> tuple[dict[int, str], dict[int, str]]:
-        """Committed deltas and snapshots: version -> folder name (first attempt by name)."""
+    def _listing(self) -> tuple[dict[str, str], str | None]:
+        """Committed deltas (name that counts once -> folder) and the largest snapshot's folder."""
         jvm = self.spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        deltas: dict[int, str] = {}
-        snapshots: dict[int, str] = {}
-        if not fs.exists(root):
-            return deltas, snapshots
-        for st in fs.listStatus(root):
+        deltas: dict[str, str] = {}
+        snapshots: list[str] = []
+        for st in fs.listStatus(root) if fs.exists(root) else []:
             name = st.getPath().getName()
-            if not st.isDirectory() or name[:2] not in ("v=", "s="):
+            rows = "rows/_SUCCESS" if name.startswith("s=") else "_SUCCESS"
+            if name[:2] not in ("v=", "u=", "s=") or not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), rows)):
                 continue
-            if not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                continue
-            target = deltas if name.startswith("v=") else snapshots
-            v = int(name[2:].split(".")[0])
-            target[v] = min(target.get(v, name), name)
-        return deltas, snapshots
+            if name.startswith("s="):
+                snapshots.append(name)
+            else:
+                once = name.split(".")[0]
+                deltas[once] = min(deltas.get(once, name), name)
+        return deltas, max(snapshots, default=None)
 
     def committed_versions(self) -> list[int]:
-        return sorted(self._listing()[0])
-
-    def _attempt(self, prefix: str, v: int) -> str:
-        return f"{self.path}/{prefix}={v:010d}.{uuid.uuid4().hex[:12]}"
-
-    def _merged(self, up_to: int | None = None) -> DataFrame | None:
-        deltas, snapshots = self._listing()
-        bases = [v for v in snapshots if up_to is None or v <= up_to]
-        base = max(bases) if bases else -1
-        parts = [snapshots[base]] if base >= 0 else []
-        parts += [deltas[v] for v in sorted(deltas) if v > base and (up_to is None or v <= up_to)]
+        """Versions given by writers that number their upserts."""
+        return sorted(int(name[2:]) for name in self._listing()[0] if name.startswith("v="))
+
+    def _merged(self) -> tuple[DataFrame | None, set[str], int]:
+        """The table, the deltas in it, and how many of them no snapshot covers yet."""
+        deltas, snapshot = self._listing()
+        covered: set[str] = set()
+        if snapshot:
+            covered = {r[0] for r in self.spark.read.parquet(f"{self.path}/{snapshot}/covers").collect()}
+        pending = [deltas[name] for name in sorted(deltas) if name not in covered]
+        parts = [f"{snapshot}/rows"] * bool(snapshot) + pending
         if not parts:
-            return None
+            return None, covered, 0
         rows = self.spark.read.parquet(*[f"{self.path}/{name}" for name in parts])
         # A single delta or snapshot already holds one row per key.
-        return rows if len(parts) == 1 else latest_rows(rows, self.key, self.order)
-
-    def upsert(self, rows: DataFrame, version: int | None = None) -> int:
-        """Add ``rows`` as version ``version`` (default: the next one); returns the version."""
-        deltas, snapshots = self._listing()
-        if version is None:
-            version = max([*deltas, *snapshots], default=-1) + 1
-        latest_rows(rows, self.key, self.order).write.parquet(self._attempt("v", version))
-        last_snapshot = max(snapshots, default=-1)
-        pending = [v for v in deltas if last_snapshot < v < version] + [version]
-        if len(pending) >= self.compact_every:
-            self._merged(up_to=version).write.parquet(self._attempt("s", version))
-        return version
+        merged = rows if len(parts) == 1 else latest_rows(rows, self.key, self.order)
+        return merged, covered | set(deltas), len(pending)
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add ``rows``; a second attempt at the same ``version`` replaces nothing and adds nothing."""
+        attempt = uuid.uuid4().hex[:12]
+        name = f"u={attempt}" if version is None else f"v={version:010d}.{attempt}"
+        latest_rows(rows, self.key, self.order).write.parquet(f"{self.path}/{name}")
+        merged, covers, pending = self._merged()
+        if pending >= self.compact_every:
+            snapshot = f"{self.path}/s={len(covers):010d}.{attempt}"
+            self.spark.createDataFrame([(c,) for c in sorted(covers)], "delta string").write.parquet(f"{snapshot}/covers")
+            merged.write.parquet(f"{snapshot}/rows")
 
     def read(self) -> DataFrame | None:
-        return self._merged()
+        return self._merged()[0]
 
     def current(self) -> DataFrame:
-        df = self._merged()
+        df = self.read()
         if df is None:
             raise FileNotFoundError(f"no committed rows in {self.path}")
         return df

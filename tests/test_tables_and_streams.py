@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from civicpulse.operators import labels as L
@@ -97,16 +99,14 @@ def test_split_laws(spark):
 
 def test_reports_can_read_a_maintained_posts_table(spark, scratch):
     from civicpulse.plans import topics
-    from civicpulse.plans.common import CURRENT_POSTS_PATH_CONF
+    from civicpulse.plans.common import DataFolder
 
     d = data_dir("odd")
     expected = _sorted(topics.mentions_by_author(spark, d))
     PP.current_posts(spark, d, table_path=os.path.join(scratch, "posts"))
-    spark.conf.set(CURRENT_POSTS_PATH_CONF, os.path.join(scratch, "posts"))
-    try:
-        assert _sorted(topics.mentions_by_author(spark, d)) == expected
-    finally:
-        spark.conf.unset(CURRENT_POSTS_PATH_CONF)
+    assert _sorted(topics.mentions_by_author(spark, DataFolder(d, os.path.join(scratch, "posts")))) == expected
+    other = data_dir("sf0.001")
+    assert _sorted(topics.mentions_by_author(spark, other)) != expected
 
 
 def _two_part_source(spark, tweets, scratch, first: bool):
@@ -148,3 +148,29 @@ def test_snapshots_fold_deltas_without_changing_rows(spark, scratch):
     names = os.listdir(os.path.join(scratch, "snap"))
     assert any(n.startswith("s=") for n in names)
     assert _sorted(table.current()) == _sorted(latest_rows(tweets, "id", ["collected_at"]))
+
+
+@pytest.mark.parametrize("compact_every", [2, 32])
+def test_writers_never_hide_each_others_rows(spark, scratch, compact_every):
+    from concurrent.futures import ThreadPoolExecutor
+
+    def rows(*ids):
+        return spark.createDataFrame([(i, f"v{i}", 1) for i in ids], "id long, v string, t int")
+
+    table = KeyedTable(spark, os.path.join(scratch, "mixed"), "id", ["t"], compact_every=compact_every)
+    table.upsert(rows(1), version=0)  # a stream's first batch
+    table.upsert(rows(2))  # a backfill
+    table.upsert(rows(3), version=1)
+    table.upsert(rows(3), version=1)  # the same batch, tried again
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(table.upsert, [rows(4), rows(5)]))
+    table.upsert(rows(6), version=2)
+    assert [r[0] for r in _sorted(table.current())] == [1, 2, 3, 4, 5, 6]
+
+
+def test_coverage_estimate_of_no_posts_is_zero(spark):
+    from civicpulse.operators.topics import approx_coverage
+
+    posts = tables.load_table(spark, data_dir("sf0.001"), "tweets").limit(0)
+    accounts = tables.load_table(spark, data_dir("sf0.001"), "accounts")
+    assert [tuple(r) for r in approx_coverage(posts, accounts).collect()] == [(0.0, 0.0)]

@@ -135,8 +135,9 @@ def test_dictionary_and_stems(spark):
 
 def test_created_at_forms(spark):
     values = ["Tue Jan 01 06:22:28 +0000 2008", "2010-05-06T07:08:09Z", "1199168548000", "", " ", None,
-              "Tue Feb 30 06:22:28 +0000 2008", "2010-05-06 07:08:09", "Tue Jan 01 06:22:28 +0100 2008"]
+              "Tue Feb 30 06:22:28 +0000 2008", "2010-05-06 07:08:09", "Tue Jan 01 06:22:28 +0100 2008",
+              "123456789012345678", "1199168548000\n", "2010-05-06T07:08:09Z\n"]
     df = spark.createDataFrame([(v,) for v in values], "c string")
     got = [r["ts"] for r in df.select(F.date_format(parse_created_at("c"), "yyyy-MM-dd HH:mm:ss").alias("ts")).collect()]
     assert got == ["2008-01-01 06:22:28", "2010-05-06 07:08:09", "2008-01-01 06:22:28", None, None, None, None, None,
-                   None]
+                   None, None, None, None]
