@@ -25,6 +25,9 @@ from civicpulse.operators.corpus import term_array
 MODEL_NAMES = ("random_forest", "naive_bayes", "decision_tree", "linear_svm")
 SEED = presets.SPLIT_SEED
 # Deepest tree MLlib grows; stands for "no depth limit".
+# Most labelled rows that a model is fitted on, and the partitions that they are laid out in.
+MAX_TRAIN_ROWS = 1_000_000
+TRAIN_PARTITIONS = 4
 MAX_TREE_DEPTH = 30
 
 
@@ -54,18 +57,24 @@ def presence_vectors(posts: DataFrame, present: DataFrame, terms: Sequence[str],
     return vectorizer(terms, binary=True).transform(joined).select(key, *carry, "features")
 
 
-def size_partitions(df: DataFrame, rows_per_partition: int = 250_000) -> DataFrame:
-    """Fit ``df`` into about one partition per ``rows_per_partition`` rows, then cache it.
+def bounded_split(split: DataFrame, max_train_rows: int = MAX_TRAIN_ROWS, key: str = "row_no") -> DataFrame:
+    """``split`` with at most half of ``max_train_rows`` training rows of each class, by hash order.
 
-    Iterative learners run one Spark job per iteration over the cached rows;
-    matching the partition count to the data keeps per-task work meaningful
-    on small inputs and spreads large ones over the cluster.
+    A forest's size grows with its training rows, and the whole model goes to every executor, so the rows
+    that fit it are bounded. Validation and test rows all stay.
     """
-    n = df.count()
-    target = max(1, -(-n // rows_per_partition))
-    current = df.rdd.getNumPartitions()
-    sized = df.coalesce(target) if target < current else df.repartition(target)
-    return sized.cache()
+    train = F.col("split") == "train"
+    per_class = [split.where(train & (F.col("label") == label)).orderBy(F.md5(F.col(key).cast("string")), key)
+                 .limit(max_train_rows // 2) for label in (0, 1)]
+    return per_class[0].union(per_class[1]).union(split.where(~train))
+
+
+def training_layout(df: DataFrame, key: str = "row_no") -> DataFrame:
+    """``df`` cached in a fixed layout: the same rows in the same partitions and order, whatever the session.
+
+    Learners draw their samples per partition, so the layout is part of the model.
+    """
+    return df.repartition(TRAIN_PARTITIONS, key).sortWithinPartitions(key).cache()
 
 
 def estimator(name: str, n_features: int, n_train: int | None = None, **params):

@@ -36,13 +36,6 @@ WINDOW_BEFORE = 5
 WINDOW_AFTER = 2
 
 
-# Positions are packed into one ordering key per post so that one window
-# partitioned by post id serves every clause: words of other clauses lie at
-# least a million positions away, outside any frame.
-_SENTENCE_STRIDE = 1_000_000_000_000
-_CLAUSE_STRIDE = 1_000_000
-
-
 def _words(posts: DataFrame, key: str, text_col: str) -> DataFrame:
     """One row per word, and one row with NULL word for a wordless sentence or post."""
     sentences = posts.select(
@@ -50,18 +43,15 @@ def _words(posts: DataFrame, key: str, text_col: str) -> DataFrame:
     clauses = sentences.select(key, "s", F.posexplode_outer(F.split("sentence", CLAUSE_SPLIT)).alias("c", "clause"))
     words = clauses.select(key, "s", "c",
                            F.posexplode_outer(F.regexp_extract_all("clause", F.lit(WORD_PATTERN), 0)).alias("w", "word"))
-    pos = (F.coalesce(F.col("s"), F.lit(0)).cast("long") * _SENTENCE_STRIDE
-           + F.coalesce(F.col("c"), F.lit(0)).cast("long") * _CLAUSE_STRIDE + F.coalesce(F.col("w"), F.lit(0)))
-    return words.select(key, F.coalesce(F.col("s"), F.lit(0)).alias("s"), pos.alias("_pos"), "word")
+    return words.select(key, *(F.coalesce(F.col(c), F.lit(0)).alias(c) for c in "scw"), "word")
 
 
 def score_sentiment(posts: DataFrame, polarity: DataFrame, shifters: DataFrame,
                     key: str = "id", text_col: str = "text") -> DataFrame:
     """``(key, scoring)`` for every row of ``posts``, whose keys must be unique.
 
-    The clause window is partitioned by the post key alone and both
-    aggregations group by it first, so the plan needs at most one shuffle of
-    the words, and none when ``posts`` is already hash-partitioned by the key
+    The clause window and both aggregations group by the post key first, so the
+    words are not shuffled when ``posts`` is already hash-partitioned by the key
     (as current posts are, straight from their deduplication).
     """
     pol = polarity.select("word", F.col("value").alias("_value"))
@@ -71,10 +61,10 @@ def score_sentiment(posts: DataFrame, polarity: DataFrame, shifters: DataFrame,
              .join(shf, "word", "left")
              .withColumn("_kind", F.when(F.col("_value").isNull(), F.col("_kind"))))
 
-    in_post = Window.partitionBy(key).orderBy("_pos")
-    around = in_post.rangeBetween(-WINDOW_BEFORE, WINDOW_AFTER)
-    before = in_post.rangeBetween(-WINDOW_BEFORE, -1)
-    after = in_post.rangeBetween(1, WINDOW_AFTER)
+    in_clause = Window.partitionBy(key, "s", "c").orderBy("w")
+    around = in_clause.rangeBetween(-WINDOW_BEFORE, WINDOW_AFTER)
+    before = in_clause.rangeBetween(-WINDOW_BEFORE, -1)
+    after = in_clause.rangeBetween(1, WINDOW_AFTER)
 
     def n_kind(kind: str, frame) -> F.Column:
         return F.coalesce(F.sum(F.when(F.col("_kind") == kind, 1).otherwise(0)).over(frame), F.lit(0))

@@ -157,8 +157,10 @@ class Training:
             self._vocabulary = self._written("vocabulary", C.prune_vocabulary(self.counts(), self.corpus.count()))
         return self._vocabulary
 
-    def split(self) -> DataFrame:
-        return L.stratified_split(self.corpus)
+    def split(self, seed: int = presets.SPLIT_SEED) -> DataFrame:
+        """Train, validation and test rows, from the labels alone."""
+        labelled = L.encode_label(L.drop_unlabelled(self.inp.stance_training))
+        return L.stratified_split(labelled.select("row_no", "label"), seed=seed)
 
     def vocabulary_from_train(self) -> DataFrame:
         train = self.corpus.join(self.split().where(F.col("split") == "train").select("row_no"), "row_no", "left_semi")
@@ -174,7 +176,8 @@ class Training:
         """``(row_no, label, split, features)`` for labels 0 and 1, cached for repeated fits."""
         if self._features is None:
             vectors = M.count_vectors(self.corpus.where(F.col("label").isin(0, 1)), self.terms)
-            self._features = M.size_partitions(vectors.join(self.split().select("row_no", "split"), "row_no"))
+            rows = M.bounded_split(self.split().where(F.col("label").isin(0, 1)).select("row_no", "label", "split"))
+            self._features = M.training_layout(vectors.join(rows.select("row_no", "split"), "row_no"))
         return self._features
 
     def fit(self, name: str, features: DataFrame | None = None, **params):
@@ -210,7 +213,7 @@ def count_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = presets.SPLIT_SEED) -> DataFrame:
     """Train, validation and test per class, by the MD5 order of ``seed:row_no``."""
-    return L.stratified_split(Training(spark, data_dir).corpus, seed=seed)
+    return Training(spark, data_dir).split(seed)
 
 
 def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,3 +102,49 @@ def test_stream_detection_restart_reuses_its_model(spark, scratch):
     first = streams.stream_detect_stance(spark, data_dir("sf0.001"), work_dir=f"{scratch}/w")
     again = streams.stream_detect_stance(spark, data_dir("sf0.001"), work_dir=f"{scratch}/w")
     assert sorted(tuple(r) for r in first.collect()) == sorted(tuple(r) for r in again.collect())
+
+
+def test_reports_read_the_crawl_once(spark):
+    import re
+
+    from civicpulse.plans import sentiment, stance
+
+    for report in (sentiment.to_polarity, sentiment.join_scores, sentiment.topic_posts, sentiment.sentiment_by_author,
+                   sentiment.cohort_sentiment, sentiment.union_cohort_summaries, stance.stance_with_sentiment):
+        df = report(spark, data_dir("sf0.001"))
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert len(re.findall(r"FileScan parquet[^\n]*tweets", plan)) == 1, report.__name__
+
+
+def test_model_does_not_depend_on_shuffle_partitions(spark):
+    from civicpulse.operators import models
+    from civicpulse.plans.stance import Training
+
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            training = Training(spark, data_dir("sf0.01"))
+            model = training.fit("random_forest", numTrees=20)
+            rows = models.predict(model, training.features(), ["row_no"]).orderBy("row_no").collect()
+            found.append([tuple(r) for r in rows])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] and {p for _, p in found[0]} == {0, 1}
+
+
+def test_training_rows_are_bounded_per_class(spark):
+    from civicpulse.operators.models import bounded_split
+
+    split = spark.createDataFrame([(i, i % 2, "test" if i % 5 == 0 else "train") for i in range(100)], "row_no long, label int, split string")
+    counts = {tuple(r)[:2]: r["count"] for r in bounded_split(split, 20).groupBy("split", "label").count().collect()}
+    assert counts == {("train", 0): 10, ("train", 1): 10, ("test", 0): 10, ("test", 1): 10}
+
+
+def test_forest_finds_both_classes(spark):
+    from civicpulse.plans import stance
+
+    recall = {r["label"]: r["hit"] for r in stance.fit_random_forest(spark, data_dir("sf0.1"))
+              .groupBy("label").agg(F.avg((F.col("label") == F.col("prediction")).cast("int")).alias("hit")).collect()}
+    assert recall[0] > 0.85 and recall[1] > 0.55
