@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from civicpulse.llm.staging import staged, table
 from civicpulse.llm.wordhash import mix, powers, run_hashes, word_blocks
 
-SUFFIX = "head long, doc_id long, word int, after int, left binary, right binary"
+SUFFIX = "head long, doc_id long, word int, fewest int, most int, left binary, right binary"
 HELD_SUFFIXES = 8_000
 
 
@@ -34,7 +34,10 @@ def _fixed_binary(rows: np.ndarray) -> pa.Array:
 
 
 def selected_suffixes(docs: DataFrame, min_words: int, head_words: int) -> DataFrame:
-    """The suffixes to sort: head hash, place, and 16-bit hashes of the nearest words on either side."""
+    """The suffixes to sort: head hash, place, and 16-bit hashes of the nearest words on either side.
+
+    The windows that selected a suffix begin ``fewest`` to ``most`` words before it.
+    """
     window = min_words - head_words + 1
     reach = window - 1
 
@@ -43,7 +46,7 @@ def selected_suffixes(docs: DataFrame, min_words: int, head_words: int) -> DataF
             first = 0
             for block in word_blocks(batch.column(1)):
                 heads = run_hashes(block.hashes, head_words)
-                places = np.zeros(0, np.int64)
+                places = fewest = most = np.zeros(0, np.int64)
                 if len(heads) >= window:
                     windows = np.lib.stride_tricks.sliding_window_view(heads, window)
                     smallest = np.arange(len(windows)) + windows.argmin(axis=1)
@@ -52,7 +55,9 @@ def selected_suffixes(docs: DataFrame, min_words: int, head_words: int) -> DataF
                     long = np.diff(block.bounds) >= min_words
                     np.add.at(whole, block.bounds[:-1][long], 1)
                     np.add.at(whole, block.bounds[1:][long] - min_words + 1, -1)
-                    places = np.unique(smallest[np.cumsum(whole[:-1]) > 0])
+                    starts = np.flatnonzero(np.cumsum(whole[:-1]))
+                    places, first_start, n = np.unique(smallest[starts], return_index=True, return_counts=True)
+                    fewest, most = places - starts[first_start + n - 1], places - starts[first_start]
                 row = np.searchsorted(block.bounds, places, "right") - 1
                 near = np.pad((block.hashes >> np.uint64(48)).astype(np.uint16), (reach, reach + head_words))
                 step = np.arange(reach)
@@ -61,7 +66,7 @@ def selected_suffixes(docs: DataFrame, min_words: int, head_words: int) -> DataF
                 yield pa.record_batch(
                     [pa.array(heads[places].view(np.int64)), batch.column(0).take(pa.array(first + row)),
                      pa.array((places - block.bounds[row]).astype(np.int32)),
-                     pa.array((block.bounds[row + 1] - places - head_words).astype(np.int32)), _fixed_binary(left), _fixed_binary(right)],
+                     pa.array(fewest.astype(np.int32)), pa.array(most.astype(np.int32)), _fixed_binary(left), _fixed_binary(right)],
                     names=[c.split()[0] for c in SUFFIX.split(", ")])
                 first += len(block.bounds) - 1
 
@@ -81,18 +86,18 @@ def _window_hashes(head: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
 def _compare_neighbours(sorted_suffixes: DataFrame, min_words: int, head_words: int) -> DataFrame:
     """Extend the matches of neighbours with equal heads.
 
-    Around a head, each window of ``min_words`` words that an earlier neighbour holds is repeated, and all
-    such windows together are the match. A head at either end of a partition may go on in the next one, so
+    Each window of ``min_words`` words that selected a head is repeated if an earlier neighbour holds it, and
+    all such windows together are the match. A head at either end of a partition may go on in the next one, so
     the windows first seen there are returned as well, with their hash.
     """
     reach = min_words - head_words
 
     def match(rows: pa.RecordBatch, at_edge: np.ndarray) -> pa.RecordBatch:
-        head, doc_id, word, after = (rows.column(i).to_numpy() for i in range(4))
-        left, right = (np.frombuffer(b"".join(rows.column(i).to_pylist()), np.uint16).reshape(-1, reach) for i in (4, 5))
+        head, doc_id, word, fewest, most = (rows.column(i).to_numpy() for i in range(5))
+        left, right = (np.frombuffer(b"".join(rows.column(i).to_pylist()), np.uint16).reshape(-1, reach) for i in (5, 6))
         windows = _window_hashes(head, left, right)
         before = np.arange(reach + 1)
-        inside = (before <= word[:, None]) & (reach - before <= after[:, None])
+        inside = (before >= fewest[:, None]) & (before <= most[:, None])
         row, column = np.nonzero(inside)
         _, first, which = np.unique(windows[row, column], return_index=True, return_inverse=True)
         first = first[which]
