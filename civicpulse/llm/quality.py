@@ -1,7 +1,7 @@
 """Quality selection by importance resampling.
 
-Two generative models describe texts as bags of hashed word n-grams: one of target text, which people
-labelled as good, and one of all raw text. The ratio of a text's likelihoods under the two is its
+Two generative models describe texts by the hashed words and word pairs that they hold: one of target text,
+which people labelled as good, and one of raw text. The ratio of a text's likelihoods under the two is its
 importance weight. Adding Gumbel noise to the log weights and taking the ``k`` largest draws ``k`` texts
 without replacement in proportion to their weights.
 """
@@ -17,41 +17,70 @@ from civicpulse.llm.counting import summed_counts
 from civicpulse.llm.staging import staged, table
 from civicpulse.llm.wordhash import PUNCTUATION_APART, run_hashes, word_blocks
 
-SLOTS = 1 << 14
-PRIOR = 10.0
-TARGET_ROWS = 20_000
+# Each hash has a slot in two tables, and the milder of their weights: a feature must share both to be mistaken.
+SLOT_BITS = 18
+SLOTS = 1 << SLOT_BITS
+# A slot counts where target text holds it less than half as often as raw text, by this many standard deviations.
+LEAST_DEVIATION = 5.0
+LABELLED_ROWS = 40_000
+# All runs of ten words in which every word equals the last but one are the same feature, whatever the words.
+STUTTER_WORDS, STUTTER = 10, np.uint64(0x5DEECE66D1234567)
 
 
 def _features(texts: pa.Array):
-    """Slots of each block's words and word pairs, and the row in the batch that each belongs to."""
+    """Hashes of each block's words, word pairs and stutters, and the row in the batch that each belongs to."""
     first = 0
     for block in word_blocks(texts, PUNCTUATION_APART):
         row = np.repeat(np.arange(len(block.bounds) - 1), np.diff(block.bounds))
-        pairs = run_hashes(block.hashes, 2)[row[1:] == row[:-1]] if len(row) else block.hashes
-        slots = (np.concatenate([block.hashes, pairs]) >> np.uint64(50)).astype(np.int64)
-        yield slots, first + np.concatenate([row, row[1:][row[1:] == row[:-1]]])
+        same = row[1:] == row[:-1]
+        pairs = run_hashes(block.hashes, 2)[same] if len(row) else block.hashes
+        again = np.cumsum(np.concatenate([[0], (block.hashes[2:] == block.hashes[:-2]) & (row[2:] == row[:-2])]))
+        stutters = row[np.flatnonzero(again[STUTTER_WORDS - 2:] - again[:2 - STUTTER_WORDS] == STUTTER_WORDS - 2)]
+        hashes = np.concatenate([block.hashes, pairs, np.full(len(stutters), STUTTER)])
+        yield hashes, first + np.concatenate([row, row[1:][same], stutters])
         first += len(block.bounds) - 1
 
 
-def fit_weights(docs: DataFrame, target: DataFrame) -> np.ndarray:
-    """Log ratio of each slot's frequency in target text to that in all text, drawn to 0 where both are rare.
+def _slots(hashes: np.ndarray) -> list[np.ndarray]:
+    return [(hashes >> np.uint64(shift)).astype(np.int64) & (SLOTS - 1) for shift in (64 - SLOT_BITS, 64 - 2 * SLOT_BITS)]
 
-    ``target`` has the ids (``doc_id``) of a bounded sample of target documents.
+
+def _without_copies(docs: DataFrame) -> DataFrame:
+    """One row for each label and least feature hash, which nearly all copies of a text share."""
+    def least(batches):
+        for batch in batches:
+            key = np.full(batch.num_rows, 2**64 - 1, np.uint64)
+            for hashes, row in _features(batch.column(1)):
+                np.minimum.at(key, row, np.where(hashes == STUTTER, key.dtype.type(2**64 - 1), hashes))
+            yield pa.record_batch([batch.column(0), pa.array(key.view(np.int64)), batch.column(2)], names=["doc_id", "key", "target"])
+
+    keys = docs.mapInArrow(least, "doc_id long, key long, target boolean")
+    return docs.join(F.broadcast(keys.groupBy("key", "target").agg(F.min("doc_id").alias("doc_id")).select("doc_id")), "doc_id", "left_semi")
+
+
+def fit_weights(labelled: DataFrame) -> np.ndarray:
+    """Log ratio of each slot's frequency in target text to that in raw text, for slots that target text avoids.
+
+    ``labelled`` (``doc_id``, ``text``, ``target``) is a bounded sample of raw text. Most raw text is good, so
+    what both models hold says little about a text, and over a long one these small ratios would outweigh the
+    few words that matter. All slots but those that target text clearly avoids therefore get 0.
     """
     def count(batches):
-        counts = np.zeros((2, SLOTS), np.int64)
+        counts = np.zeros((2, 2, SLOTS), np.int64)
         for batch in batches:
-            is_target = batch.column(2).to_numpy(zero_copy_only=False)
-            for slots, row in _features(batch.column(1)):
-                counts[0] += np.bincount(slots, minlength=SLOTS)
-                counts[1] += np.bincount(slots[is_target[row]], minlength=SLOTS)
+            target = batch.column(2).to_numpy(zero_copy_only=False)
+            for hashes, row in _features(batch.column(1)):
+                for i, slots in enumerate(_slots(hashes)):
+                    held = np.unique(row * SLOTS + slots)
+                    counts[0, i] += np.bincount(held % SLOTS, minlength=SLOTS)
+                    counts[1, i] += np.bincount(held[target[held // SLOTS]] % SLOTS, minlength=SLOTS)
         return counts.ravel()
 
-    marked = docs.join(F.broadcast(target.select("doc_id", F.lit(True).alias("target"))), "doc_id", "left")
-    marked = marked.select("doc_id", "text", F.coalesce("target", F.lit(False)))
-    raw, good = summed_counts(marked, count, 2 * SLOTS).reshape(2, SLOTS)
-    expected = raw * (good.sum() / max(1, raw.sum()))
-    return np.log((good + PRIOR) / (expected + PRIOR))
+    raw, good = summed_counts(_without_copies(labelled), count, 4 * SLOTS).reshape(2, 2, SLOTS)
+    share = good.sum() / max(1, raw.sum())
+    expected = raw * share
+    avoided = (2 * good < expected) & (expected - good > LEAST_DEVIATION * np.sqrt(expected * (1 - share)))
+    return np.where(avoided, np.log((good + 0.5) / (expected + 0.5)), 0.0)
 
 
 def log_weights(docs: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -59,35 +88,42 @@ def log_weights(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     def weigh(batches):
         for batch in batches:
             total, words = np.zeros(batch.num_rows), np.zeros(batch.num_rows, bool)
-            for slots, row in _features(batch.column(1)):
-                total += np.bincount(row, weights[slots], batch.num_rows)
+            for hashes, row in _features(batch.column(1)):
                 words[row] = True
+                first, second = _slots(hashes)
+                weight = np.maximum(weights[0, first], weights[1, second])
+                counted = np.flatnonzero(weight)
+                held, at = np.unique(row[counted] * SLOTS + first[counted], return_index=True)
+                total += np.bincount(held // SLOTS, weight[counted[at]], batch.num_rows)
             yield pa.record_batch([batch.column(0), pa.array(total), pa.array(words)], names=["doc_id", "log_weight", "has_words"])
 
     return docs.mapInArrow(weigh, "doc_id long, log_weight double, has_words boolean")
 
 
-def importance_sample(docs: DataFrame, target: DataFrame, target_share: float = 0.995, seed: int = 0,
+def importance_sample(docs: DataFrame, labels: DataFrame, target_share: float = 0.995, seed: int = 0,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Draw the documents that resemble target text.
 
-    ``target`` lists ids of target documents in its column ``doc_id``; the models are fitted on at most
-    ``TARGET_ROWS`` of them, chosen by a hash, and on all of ``docs``. A quarter of these is kept out of the
-    target model. The number drawn, ``k``, is the smallest for which the top ``k`` hold ``target_share`` of
-    that quarter.
+    ``labels`` has the ids of labelled documents, ``doc_id``, and whether they are ``target`` text (null: no).
+    The models are fitted on at most ``LABELLED_ROWS`` of them, chosen by a hash, with copies counted once: all
+    of these are raw text. A quarter is kept out of the models. The number drawn, ``k``, is the smallest for
+    which the top ``k`` hold ``target_share`` of that quarter's target documents.
 
     Returns one row per row of ``docs``: ``doc_id``, ``log_weight`` and ``selected``. A text without words,
     or null, has weight 0 and is not selected. If no target document is given, all texts with words are.
     Equal rows get equal decisions. Other columns of ``docs`` are not used, whatever their names.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    order = F.xxhash64("doc_id")
-    sample = staged(target.select(F.col("doc_id").cast("long")).distinct().orderBy(order, "doc_id").limit(TARGET_ROWS), "target")
-    uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**52)) + 0.5) / 2.0**52
+    labels = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.coalesce(F.bool_and("target"), F.lit(False)).alias("target"))
+    sample = staged(labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+                    .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS), "labels")
     kept_out = F.pmod(F.xxhash64("doc_id", F.lit("kept out")), F.lit(4)) == 0
-    scores = staged(log_weights(docs, fit_weights(docs, sample.where(~kept_out))), "weights")
-    scores = scores.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform)))
-    least = (scores.join(F.broadcast(sample.where(kept_out)), "doc_id", "left_semi")
+    texts = staged(docs.join(F.broadcast(sample.where(~kept_out)), "doc_id"), "labelled")
+    any_target = not sample.where("target").isEmpty()
+    weights = fit_weights(texts) if any_target else np.zeros((2, SLOTS))
+    uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**52)) + 0.5) / 2.0**52
+    scores = staged(log_weights(docs, weights), "weights").withColumn("key", F.col("log_weight") - F.log(-F.log(uniform)))
+    least = (scores.join(F.broadcast(sample.where("target").where(kept_out)), "doc_id", "left_semi")
              .agg(F.percentile("key", F.lit(1 - target_share)).alias("least")).first()["least"])
     drawn = F.col("key") >= (float("-inf") if least is None else least)
     return scores.select("doc_id", "log_weight", (drawn & F.col("has_words")).alias("selected"))
@@ -95,5 +131,5 @@ def importance_sample(docs: DataFrame, target: DataFrame, target_share: float =
 
 def good_documents(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
     """Importance sample of ``documents`` towards those labelled as of good quality and not toxic."""
-    target = table(spark, data_dir, "labels").where("quality = 1 and coalesce(toxic, 0) = 0")
-    return importance_sample(table(spark, data_dir, "documents") if docs is None else docs, target)
+    labels = table(spark, data_dir, "labels").select("doc_id", F.expr("quality = 1 and coalesce(toxic, 0) = 0").alias("target"))
+    return importance_sample(table(spark, data_dir, "documents") if docs is None else docs, labels)

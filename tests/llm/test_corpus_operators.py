@@ -175,15 +175,24 @@ def test_language_by_held_out_accuracy(spark):
     assert {r.lang for r in language.identify_language(table, {}).collect()} == {"und"}
 
 
-def test_quality_rejects_junk(spark):
+def test_quality_rejects_junk_and_insults(spark):
+    """Labels teach the word that bad texts have in common, even where it is one word in a long text."""
     draw = random.Random(4)
     good = [" ".join(draw.choices(WORDS, k=60)) for _ in range(1000)]
     junk = [" ".join(w + "$$$" for w in draw.choices(WORDS, k=60)) for _ in range(60)]
-    rows = spark.createDataFrame([*enumerate(good + junk), (2000, None), (2001, " ")], "doc_id long, text string")
-    target = rows.where("doc_id < 500").select("doc_id")
-    chosen = {r.doc_id: r.selected for r in quality.importance_sample(rows, target, target_share=0.99).collect()}
-    assert np.mean([chosen[i] for i in range(500, 1000)]) > 0.9
-    assert not any(chosen[i] for i in [*range(1000, 1060), 2000, 2001])
+    rude = [" ".join([*draw.choices(WORDS, k=n), "Oaf!", *draw.choices(WORDS, k=n)]) for n in (5, 500) for _ in range(60)]
+    stutter = [" ".join(w for w in draw.choices(WORDS, k=5) for _ in range(15)) for _ in range(60)]
+    copies = [good[0] + f" end {i}" for i in range(200)]
+    bad = range(1000, 1240)
+    texts = [*good, *junk, *rude, *stutter, *copies, None, " ", ""]
+    rows = spark.createDataFrame([(i, t, "clash", True) for i, t in enumerate(texts)], "doc_id long, text string, key string, target boolean")
+    labels = spark.createDataFrame([(i, i not in bad) for i in range(1240) if i % 2], "doc_id long, target boolean")
+    chosen = {r.doc_id: r.selected for r in quality.importance_sample(rows, labels, target_share=0.99).collect()}
+    assert np.mean([chosen[i] for i in range(0, 1000, 2)]) > 0.97 and np.mean([chosen[i] for i in range(1240, 1440)]) > 0.95
+    assert np.mean([chosen[i] for i in bad if i % 2 == 0]) < 0.05
+    assert not any(chosen[i] for i in range(1440, 1443))
+    unlabelled = quality.importance_sample(rows, labels.limit(0)).where("selected").count()
+    assert unlabelled == 1440
 
 
 def test_mixing_meets_its_limits(docs, texts):
@@ -204,7 +213,7 @@ def test_empty_tables(none, spark):
     assert token_counts.token_counts(none, path).count() == packing.pack_documents(none, path).count() == 0
     assert ngram_join.ngram_components(none).count() == repeated_passages.repeated_passages(none).count() == 0
     assert fingerprints.edited_fingerprints(none).count() == mixing.mix_sources(none).count() == 0
-    assert quality.importance_sample(none, none).count() == 0
+    assert quality.importance_sample(none, none.selectExpr("doc_id", "true as target")).count() == 0
     assert url_filters.filter_urls(spark.createDataFrame([], "page_id long, url string, html string"), url_filters.RULES).count() == 0
 
 
