@@ -46,13 +46,20 @@ def _slots(hashes: np.ndarray) -> list[np.ndarray]:
 
 
 def _without_copies(docs: DataFrame) -> DataFrame:
-    """One row for each label and least feature hash, which nearly all copies of a text share."""
+    """One row for each label and least hash of five-word runs, which nearly all copies of a text share."""
     def least(batches):
         for batch in batches:
-            key = np.full(batch.num_rows, 2**64 - 1, np.uint64)
-            for hashes, row in _features(batch.column(1)):
-                np.minimum.at(key, row, np.where(hashes == STUTTER, key.dtype.type(2**64 - 1), hashes))
-            yield pa.record_batch([batch.column(0), pa.array(key.view(np.int64)), batch.column(2)], names=["doc_id", "key", "target"])
+            keys = []
+            for block in word_blocks(batch.column(1), PUNCTUATION_APART):
+                row = np.repeat(np.arange(len(block.bounds) - 1), np.diff(block.bounds))
+                key = np.zeros(len(block.bounds) - 1, np.uint64)
+                np.add.at(key, row, block.hashes)  # stands for texts of fewer words
+                whole = np.flatnonzero(row[4:] == row[:-4])
+                key[row[whole]] = 2**64 - 1
+                np.minimum.at(key, row[whole], run_hashes(block.hashes, 5)[whole])
+                keys.append(key)
+            key = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
+            yield pa.record_batch([batch.column(0), pa.array(key), batch.column(2)], names=["doc_id", "key", "target"])
 
     keys = docs.mapInArrow(least, "doc_id long, key long, target boolean")
     return docs.join(F.broadcast(keys.groupBy("key", "target").agg(F.min("doc_id").alias("doc_id")).select("doc_id")), "doc_id", "left_semi")

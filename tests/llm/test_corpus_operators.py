@@ -178,7 +178,7 @@ def test_language_by_held_out_accuracy(spark):
 def test_quality_rejects_junk_and_insults(spark):
     """Labels teach the word that bad texts have in common, even where it is one word in a long text."""
     draw = random.Random(4)
-    good = [" ".join(draw.choices(WORDS, k=60)) for _ in range(1000)]
+    good = [" ".join(draw.choices(WORDS, k=n)) for n in (10, 1000) for _ in range(500)]
     junk = [" ".join(w + "$$$" for w in draw.choices(WORDS, k=60)) for _ in range(60)]
     rude = [" ".join([*draw.choices(WORDS, k=n), "Oaf!", *draw.choices(WORDS, k=n)]) for n in (5, 500) for _ in range(60)]
     stutter = [" ".join(w for w in draw.choices(WORDS, k=5) for _ in range(15)) for _ in range(60)]
