@@ -24,10 +24,10 @@ from civicpulse.operators.corpus import term_array
 
 MODEL_NAMES = ("random_forest", "naive_bayes", "decision_tree", "linear_svm")
 SEED = presets.SPLIT_SEED
-# Deepest tree MLlib grows; stands for "no depth limit".
 # Most labelled rows that a model is fitted on, and the partitions that they are laid out in.
 MAX_TRAIN_ROWS = 1_000_000
 TRAIN_PARTITIONS = 4
+# Deepest tree MLlib grows; stands for "no depth limit".
 MAX_TREE_DEPTH = 30
 
 
@@ -123,29 +123,28 @@ def tune(name: str, train: DataFrame, n_features: int, grid: Sequence[dict], res
     """Pick parameters by mean out-of-bag accuracy over bootstrap resamples.
 
     Each resample draws the training rows with replacement (``sample`` with
-    replacement, seeded), fits every grid point on the bag and scores the rows
-    left out. Fits run concurrently as separate Spark jobs. Returns the grid
+    replacement, seeded) once, fits every grid point on the bag and scores the
+    rows left out. Resamples run concurrently as separate Spark jobs. Returns the grid
     with mean accuracy per point and the chosen parameters.
     """
     spark = train.sparkSession
     train = train.withColumn("_y", F.col("label").cast("double"))
 
-    def one(task):
-        r, g = task
-        bag = train.sample(withReplacement=True, fraction=1.0, seed=seed + r)
-        oob = train.join(bag.select(key).distinct(), key, "left_anti")
+    def one(r: int) -> list[tuple[int, float | None]]:
+        bag = train.sample(withReplacement=True, fraction=1.0, seed=seed + r).cache()
+        oob = train.join(bag.select(key).distinct(), key, "left_anti").cache()
         n_train = bag.count() if name == "linear_svm" else None
-        model = estimator(name, n_features, n_train, **dict(grid[g])).fit(bag)
-        acc = (model.transform(oob)
-                    .agg(F.avg((F.col("prediction") == F.col("_y")).cast("double")).alias("a"))
-                    .collect()[0]["a"])
-        return g, r, acc
+        right = F.avg((F.col("prediction") == F.col("_y")).cast("double"))
+        models = [estimator(name, n_features, n_train, **dict(point)).fit(bag) for point in grid]
+        accuracies = [(g, model.transform(oob).agg(right).first()[0]) for g, model in enumerate(models)]
+        bag.unpersist()
+        oob.unpersist()
+        return accuracies
 
-    tasks = [(r, g) for r in range(resamples) for g in range(len(grid))]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(one, tasks))
+        results = [result for resample in pool.map(one, range(resamples)) for result in resample]
     scores = {}
-    for g, _, acc in results:
+    for g, acc in results:
         if acc is not None:
             scores.setdefault(g, []).append(acc)
     means = {g: sum(v) / len(v) for g, v in scores.items()}
@@ -161,7 +160,7 @@ def default_grid(name: str) -> list[dict]:
     if name == "decision_tree":
         return [{"minInfoGain": v} for v in (0.0, 0.01, 0.05)]
     if name == "naive_bayes":
-        return [{"smoothing": v} for v in (0.0, 1.0)]
+        return [{"modelType": v} for v in ("gaussian", "multinomial", "complement")]
     if name == "linear_svm":
         return [{"C": v} for v in (0.25, 1.0, 4.0)]
     if name == "random_forest":

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from civicpulse import presets
 from civicpulse.functions.phrases import contains_any, flag_any
+from civicpulse.functions.timeparse import parse_created_at
 
 
 def _per_handle(posts: DataFrame, flag) -> DataFrame:
@@ -84,6 +85,35 @@ def approx_coverage(posts: DataFrame, accounts: DataFrame,
     )
 
 
+def monthly_sketches(posts: DataFrame, accounts: DataFrame, phrases: Sequence[str] = presets.MENTION,
+                     lg_config_k: int = 14) -> DataFrame:
+    """Two distinct-name sketches per UTC month of creation: of ``posting`` and of ``mentioning`` names.
+
+    Posts are reduced to one row per handle and month before the account join. NULL counts as one name.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(parse_created_at("created_at")) / 86400).cast("int"))
+    flagged = posts.select("screen_name", F.date_format(day, "yyyy-MM").alias("month"),
+                           flag_any(F.col("text"), phrases, ignore_case=True).alias("mention"))
+    active = flagged.where("month is not null and screen_name is not null").groupBy("screen_name", "month").agg(F.max("mention").alias("mention"))
+    name = F.coalesce(F.concat(F.lit("="), "name"), F.lit("null"))
+    kinds = F.when(F.col("mention") == 1, F.array(F.lit("posting"), F.lit("mentioning"))).otherwise(F.array(F.lit("posting"), F.lit(None)))
+    names = _with_accounts(active, accounts).select("month", F.explode(kinds).alias("kind"), name.alias("name"))
+    # A month without mentions still has its (empty) sketch.
+    names = names.select("month", F.coalesce("kind", F.lit("mentioning")).alias("kind"), F.when(F.col("kind").isNotNull(), F.col("name")).alias("name"))
+    return names.groupBy("month", "kind").agg(F.hll_sketch_agg("name", lg_config_k).alias("sketch"))
+
+
+def sketched_periods(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct names for each month, each year and ``all``, by merging monthly sketches."""
+    def estimate(kind: str, out: str):
+        merged = F.hll_union_agg(F.when(F.col("kind") == kind, F.col("sketch")))
+        return F.coalesce(F.round(F.hll_sketch_estimate(merged)), F.lit(0)).cast("double").alias(out)
+
+    estimates = [estimate("mentioning", "n_mentioning_est"), estimate("posting", "n_authors_est")]
+    periods = sketches.withColumn("period", F.explode(F.array("month", F.substring("month", 1, 4))))
+    return periods.groupBy("period").agg(*estimates).unionByName(sketches.agg(*estimates).withColumn("period", F.lit("all")))
+
+
 def topic_posts_by_accounts(posts: DataFrame, accounts: DataFrame,
                             phrases: Sequence[str] = presets.MENTION) -> DataFrame:
     """Joined posts whose raw text contains a phrase (case-sensitive), with the reply flag."""

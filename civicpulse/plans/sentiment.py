@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from civicpulse import presets
 from civicpulse.functions.phrases import contains_any
+from civicpulse.functions.timeparse import parse_created_at
 from civicpulse.operators import posts as P
 from civicpulse.operators import stats as S
 from civicpulse.operators.sentiment import score_sentiment as score
 from civicpulse.plans.common import (ACTION_SQL, CURRENT_POSTS_CTE, JOINED_POSTS_CTE, TOPIC_SQL, Inputs,
                                      scores_cte)
+from civicpulse.plans.posts import CREATED_TS_SQL
 from civicpulse.session import job_folder
 
 
@@ -96,6 +98,36 @@ def cohort_sentiment_ttest(spark: SparkSession, data_dir: str, out_dir: str | No
     return S.wide_cohort_report(cohorts)
 
 
+def cohort_effect_within_accounts(spark: SparkSession, data_dir: str, control: Sequence[str] = presets.TOPIC,
+                                  treatment: Sequence[str] = presets.ACTION) -> DataFrame:
+    """Polarity of treatment against control wording, compared only within one account's posts of one year.
+
+    Accounts that prefer one wording and are more positive anyway then cannot cause the difference. Posts with
+    treatment wording are never control posts. Returns one row: the weighted mean difference, its t statistic
+    (null without degrees of freedom or variance) and the sizes.
+    """
+    inp = Inputs(spark, data_dir)
+    year = F.year(F.date_from_unix_date(F.floor(F.unix_seconds(parse_created_at("created_at")) / 86400).cast("int")))
+    posts = P.join_authors(inp.current_posts(), inp.accounts).where(contains_any(F.col("text"), [*control, *treatment]))
+    posts = inp.scored(posts.select("id", "account_id", "text", year.alias("year")).where(F.col("year").isNotNull()))
+    treated = contains_any(F.col("text"), treatment)
+    strata = (posts.withColumn("treated", treated).groupBy("account_id", "year")
+              .agg(F.count_if("treated").alias("a"), F.count_if(~F.col("treated")).alias("b"),
+                   F.sum(F.when(F.col("treated"), F.col("polarity"))).alias("sa"),
+                   F.sum(F.when(~F.col("treated"), F.col("polarity"))).alias("sb"),
+                   F.sum(F.col("polarity") * F.col("polarity")).alias("squares"))
+              .where("a > 0 and b > 0")
+              .selectExpr("a", "b", "a * b / (a + b) as w", "sa / a - sb / b as e", "squares - sa * sa / a - sb * sb / b as r"))
+    total = strata.agg(F.sum("w").alias("w"), F.sum(F.expr("w * e")).alias("we"), F.sum(F.expr("w * e * e")).alias("wee"),
+                       F.sum("r").alias("r"), F.count(F.lit(1)).alias("n_strata"),
+                       F.coalesce(F.sum("a"), F.lit(0)).alias("n_treatment"), F.coalesce(F.sum("b"), F.lit(0)).alias("n_control"))
+    total = total.selectExpr("*", "we / w as effect", "if(n_strata > 0, n_treatment + n_control - n_strata - 1, null) as df")
+    # Sums of squares that cancel leave about 1e-16 of their size.
+    spread = total.selectExpr("*", "if(df > 0, (r + wee - we * effect) / df, null) as v").withColumn(
+        "v", F.when(F.col("v") > 1e-12, F.col("v")))
+    return spread.selectExpr("effect", "effect / sqrt(v / w) as t", "df", "n_strata", "n_treatment", "n_control")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 SCORE_SENTIMENT_SQL = f"""WITH {CURRENT_POSTS_CTE}, {scores_cte('current_posts')}
@@ -164,3 +196,20 @@ SELECT name, screen_name, CAST(count(*) AS BIGINT) AS n_posts, CAST(avg(polarity
 FROM with_polarity WHERE {TOPIC_SQL}
 GROUP BY name, screen_name HAVING count(*) >= 3
 ORDER BY mean_polarity DESC, screen_name"""
+
+COHORT_EFFECT_WITHIN_ACCOUNTS_SQL = f"""WITH {POLARITY_CTE},
+p AS (
+  SELECT w.account_id, year({CREATED_TS_SQL.replace('created_at', 'c.created_at')}) AS y, coalesce({ACTION_SQL.replace('text', 'w.text')}, false) AS treated, polarity
+  FROM with_polarity w JOIN current_posts c ON w.id = c.id
+  WHERE {TOPIC_SQL.replace('text', 'w.text')} OR {ACTION_SQL.replace('text', 'w.text')}),
+m AS (SELECT *, avg(polarity) OVER (PARTITION BY account_id, y, treated) AS mean FROM p WHERE y IS NOT NULL),
+s AS (
+  SELECT count(*) FILTER (WHERE treated) AS a, count(*) FILTER (WHERE NOT treated) AS b, sum((polarity - mean) ^ 2) AS r,
+         avg(polarity) FILTER (WHERE treated) - avg(polarity) FILTER (WHERE NOT treated) AS e
+  FROM m GROUP BY account_id, y HAVING bool_or(treated) AND NOT bool_and(treated)),
+f AS (SELECT sum(a * b / (a + b) * e) / sum(a * b / (a + b)) AS effect, sum(a * b / (a + b)) AS w, count(*) AS n_strata,
+             sum(a) AS a, sum(b) AS b, sum(r) AS r, CAST(sum(a) + sum(b) - count(*) - 1 AS BIGINT) AS df FROM s),
+v AS (SELECT (f.r + (SELECT sum(a * b / (a + b) * (e - f.effect) ^ 2) FROM s)) / nullif(df, 0) AS v FROM f)
+SELECT effect, effect / sqrt(CASE WHEN v > 1e-12 THEN v END / w) AS t, df, n_strata,
+       CAST(coalesce(a, 0) AS BIGINT) AS n_treatment, CAST(coalesce(b, 0) AS BIGINT) AS n_control
+FROM f, v"""

@@ -436,6 +436,12 @@ def stance_with_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return stance_and_sentiment(topic, stand_in_predictions(topic))
 
 
+def denial_report_from_names(spark: SparkSession, data_dir: str, predictions: DataFrame) -> DataFrame:
+    """Denial rate beside mean topic polarity per name, from predictions ``(name, denial)`` that carry no post id."""
+    report = stance_and_sentiment(Inputs(spark, data_dir).topic_posts(), predictions, by="name")
+    return report.select("name", "denial_rate", "mean_polarity")
+
+
 def top_denial_authors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` names with the highest denial rate, sentiment level as +1 or -1."""
     report = stance_with_sentiment(spark, data_dir)

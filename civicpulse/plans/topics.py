@@ -11,6 +11,8 @@ from civicpulse.operators import posts as P
 from civicpulse.operators import topics as TP
 from civicpulse.plans.common import (CURRENT_POSTS_CTE, JOINED_POSTS_CTE, MENTION_RAW_SQL, MENTION_SQL,
                                      TOPIC_SQL, Inputs)
+from civicpulse.plans.posts import CREATED_TS_SQL
+from civicpulse.session import job_folder
 
 
 def filter_phrases(spark: SparkSession, data_dir: str, phrases: Sequence[str] = presets.TOPIC,
@@ -78,6 +80,18 @@ def replies_by_author(spark: SparkSession, data_dir: str, phrases: Sequence[str]
     return TP.replies_by_name(TP.topic_posts_by_accounts(inp.current_posts(), inp.accounts, phrases))
 
 
+def monthly_topic_sketches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Names posting and names mentioning the topic per month, year and overall, from saved monthly sketches.
+
+    The sketches (``month``, ``kind``, ``sketch``) are written first; longer periods merge them, so any other
+    period can be answered later without reading posts again.
+    """
+    inp = Inputs(spark, data_dir)
+    path = f"{out_dir or job_folder(spark, 'topic_sketches')}/monthly"
+    TP.monthly_sketches(inp.current_posts(), inp.accounts).write.parquet(path)
+    return TP.sketched_periods(spark.read.parquet(path))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 FILTER_PHRASES_SQL = f"""WITH {CURRENT_POSTS_CTE}
@@ -142,3 +156,11 @@ LEFT JOIN accounts t ON p.in_reply_to_screen_name = t.screen_name
 WHERE {MENTION_SQL} AND p.in_reply_to_screen_name IS NOT NULL
 GROUP BY 1, 2, 3
 ORDER BY replies DESC, from_name ASC NULLS LAST, to_screen_name"""
+
+MONTHLY_TOPIC_SKETCHES_SQL = f"""WITH {CURRENT_POSTS_CTE},
+d AS (SELECT coalesce('=' || a.name, '') AS name, {MENTION_SQL} AS m, {CREATED_TS_SQL.replace('created_at', 'p.created_at')} AS ts
+      FROM current_posts p JOIN accounts a ON p.screen_name = a.screen_name),
+e AS (SELECT name, m, unnest([strftime(ts, '%Y-%m'), strftime(ts, '%Y'), 'all']) AS period FROM d WHERE ts IS NOT NULL)
+SELECT period, CAST(count(DISTINCT name) FILTER (WHERE m) AS DOUBLE) AS n_mentioning_est,
+       CAST(count(DISTINCT name) AS DOUBLE) AS n_authors_est
+FROM e GROUP BY period"""

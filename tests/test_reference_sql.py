@@ -2,7 +2,7 @@
 
 import pytest
 
-from civicpulse.plans import posts, sentiment, stance, topics
+from civicpulse.plans import crawl, posts, sentiment, stance, topics
 from civicpulse.streaming import jobs as streams
 from conftest import data_dir
 from oracle import compare, duck
@@ -46,6 +46,9 @@ CASES = [
     (topics.reply_split, topics.REPLY_SPLIT_SQL),
     (topics.replies_by_author, topics.REPLIES_BY_AUTHOR_SQL),
     (topics.topic_reply_network, topics.TOPIC_REPLY_NETWORK_SQL),
+    (topics.monthly_topic_sketches, topics.MONTHLY_TOPIC_SKETCHES_SQL),
+    (crawl.crawl_completeness, crawl.CRAWL_COMPLETENESS_SQL),
+    (sentiment.cohort_effect_within_accounts, sentiment.COHORT_EFFECT_WITHIN_ACCOUNTS_SQL),
     (sentiment.score_sentiment, sentiment.SCORE_SENTIMENT_SQL),
     (streams.stream_sentiment_scores, sentiment.SCORE_SENTIMENT_SQL),
     (sentiment.to_polarity, sentiment.TO_POLARITY_SQL),
