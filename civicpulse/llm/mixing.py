@@ -70,12 +70,16 @@ def mix_sources(docs: DataFrame, max_repeats: float = 2.0, entropy: float | None
     words = F.greatest(F.coalesce(F.regexp_count(text_col, F.lit(r"\S+")), F.lit(1)), F.lit(1)).cast("long")
     rows = staged(docs.select(source.alias("source"), place.alias("place"), words.alias("tokens")), "places")
     totals = rows.groupBy("source").agg(F.sum("tokens").alias("total"))
-    # Sources of nearly the same size are counted together, so the summary stays small.
-    sizes = totals.groupBy(F.round(F.log("total"), 3)).agg(F.avg("total"), F.count("*")).collect()
-    if not sizes:
+    least, most = totals.agg(F.min("total"), F.max("total")).first()
+    if most is None:
         return docs.withColumn("mix_pass", F.lit(0)).withColumn("mix_block", F.lit(0))
-    exponent, tokens = choose_exponent([(r[1], r[2]) for r in sizes], max_repeats, entropy, budget)
+    # Sources of nearly the same size are counted together, so the summary stays small. The smallest and the
+    # largest, which set the limits, are exact.
+    alike = [F.round(F.log("total"), 3), F.col("total") == least, F.col("total") == most]
+    sizes = totals.groupBy(*alike).agg(F.avg("total").alias("size"), F.count("*").alias("n")).collect()
+    exponent, _ = choose_exponent([(r["size"], r["n"]) for r in sizes], max_repeats, entropy, budget)
     norm = totals.agg(F.sum(F.pow("total", F.lit(exponent)))).first()[0]
+    tokens = budget or norm * most ** (1 - exponent)  # the largest source is used exactly once
     repeats = F.round(F.pow("total", F.lit(exponent)) / norm * tokens / F.col("total"), 6)
     quotas = totals.withColumn("passes", F.floor(repeats)).withColumn("rest", (repeats - F.floor(repeats)) * F.col("total"))
 

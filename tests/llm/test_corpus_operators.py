@@ -223,3 +223,11 @@ def test_checksums_of_ids(docs):
 
     for r in packing.pack_documents(docs, default_tokenizer()).select("ids", F.crc32("ids").alias("crc")).limit(20).collect():
         assert zlib.crc32(r.ids) == r.crc
+
+
+def test_mixing_uses_all_of_sources_of_nearly_equal_size(spark):
+    """Totals of 10,002 and 10,010 words: the larger source is used to its last document as well."""
+    longer = {0, 2, *range(1, 17, 2)}
+    rows = [(i, " ".join(["word"] * (6 if i in longer else 5)), "ab"[i % 2]) for i in range(4000)]
+    used = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert used.select("doc_id").distinct().count() == len(rows)
