@@ -15,7 +15,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civicpulse.llm.encoders import default_tokenizer
 from civicpulse.llm.staging import staged, table
+from civicpulse.llm.token_counts import token_counts
 
 BLOCK_BITS, ORDER_BITS = 10, 40
 
@@ -54,10 +56,11 @@ def choose_exponent(sizes: list[tuple[float, int]], max_repeats: float | None, e
 
 
 def mix_sources(docs: DataFrame, max_repeats: float = 2.0, entropy: float | None = None, budget: float | None = None,
-                seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+                seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                tokenizer_path: str | None = None) -> DataFrame:
     """Repeat or thin out each source's documents to its weight.
 
-    Tokens are counted as words, at least one per document. With ``entropy`` (in nats) the weights meet that
+    Tokens are those of the given or the default tokenizer, at least one per document. With ``entropy`` (in nats) the weights meet that
     entropy or the nearest possible, else no source is used more than ``max_repeats`` times on average. If
     ``budget`` (tokens in all) is not given, no document is left out.
 
@@ -67,8 +70,9 @@ def mix_sources(docs: DataFrame, max_repeats: float = 2.0, entropy: float | None
     """
     source = F.coalesce(F.col(source_col).cast("string"), F.lit(""))
     place = F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(2**ORDER_BITS))
-    words = F.greatest(F.coalesce(F.regexp_count(text_col, F.lit(r"\S+")), F.lit(1)), F.lit(1)).cast("long")
-    rows = staged(docs.select(source.alias("source"), place.alias("place"), words.alias("tokens")), "places")
+    texts = docs.select(place.alias("place"), F.col(text_col).alias("text"), source.alias("source"))
+    counts = token_counts(texts, tokenizer_path or default_tokenizer(), id_col="place", keep=("source",))
+    rows = staged(counts.select("source", F.col("doc_id").alias("place"), F.greatest("n_tokens", F.lit(1)).alias("tokens")), "places")
     totals = rows.groupBy("source").agg(F.sum("tokens").alias("total"))
     least, most = totals.agg(F.min("total"), F.max("total")).first()
     if most is None:

@@ -18,11 +18,12 @@ from civicpulse.llm.staging import table
 BATCH_CHARS = 1 << 20
 
 
-def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
+                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Bytes and tokens of every text: ``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens``.
 
     One row per row of ``docs``, repeated rows included. A null text counts as empty, with 0 tokens.
-    Other columns of ``docs`` are not used, whatever their names.
+    The columns in ``keep`` follow as they are. Others are not used, whatever their names.
     """
     kind, content = read_tokenizer(tokenizer_path)
 
@@ -48,11 +49,12 @@ def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
                         flush()
                         held = 0
             flush()
-            yield pa.record_batch([batch.column(0), pc.binary_length(texts).cast(pa.int64()), pa.array(totals)],
-                                  names=["doc_id", "n_bytes", "n_tokens"])
+            yield pa.record_batch([batch.column(0), pc.binary_length(texts).cast(pa.int64()), pa.array(totals), *batch.columns[2:]],
+                                  names=["doc_id", "n_bytes", "n_tokens", *keep])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        count, "doc_id long, n_bytes long, n_tokens long")
+    kept = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *keep).mapInArrow(
+        count, "doc_id long, n_bytes long, n_tokens long" + kept)
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, limit: int = 512) -> DataFrame:

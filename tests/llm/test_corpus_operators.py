@@ -231,3 +231,11 @@ def test_mixing_uses_all_of_sources_of_nearly_equal_size(spark):
     rows = [(i, " ".join(["word"] * (6 if i in longer else 5)), "ab"[i % 2]) for i in range(4000)]
     used = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
     assert used.select("doc_id").distinct().count() == len(rows)
+
+
+def test_mixing_counts_tokens_of_texts_without_spaces(spark):
+    """Both sources hold the same letters, one without spaces; neither is small enough to be used twice."""
+    rows = [(i, ("" if i % 2 else " ").join(["word"] * 50), "ab"[i % 2]) for i in range(400)]
+    used = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_repeats=50.0)
+    uses = dict(used.groupBy("source").count().collect())
+    assert uses["a"] == 200 and uses["b"] < 2.5 * 200
