@@ -136,11 +136,12 @@ def _compare_neighbours(sorted_suffixes: DataFrame, min_words: int, head_words:
             first_head = head[0] if first_head is None else first_head
             last = int(np.searchsorted(head, head[-1]))  # the last head may go on in the next batch
             held = rows.slice(last)
+            edge = (head == first_head) | (head == cut_head if cut_head is not None else False)
             if held.num_rows > HELD_SUFFIXES:
                 last, cut_head, held = len(head), head[-1], None
+                edge |= head == cut_head  # as well as the head cut before, whose rest may begin this batch
             same = np.r_[False, head[1:] == head[:-1]]
             alike = same | np.r_[same[1:], False]
-            edge = (head == first_head) | (head == cut_head if cut_head is not None else False)
             wanted = np.flatnonzero((alike | edge)[:last])
             if len(wanted):
                 yield match(rows.take(pa.array(wanted)), edge[wanted])

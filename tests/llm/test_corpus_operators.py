@@ -239,3 +239,21 @@ def test_mixing_counts_tokens_of_texts_without_spaces(spark):
     used = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_repeats=50.0)
     uses = dict(used.groupBy("source").count().collect())
     assert uses["a"] == 200 and uses["b"] < 2.5 * 200
+
+
+def test_repeated_passages_that_fill_several_batches(spark, monkeypatch):
+    """Three passages of 40 documents each, sorted in batches of 30, so that one batch ends one and begins another."""
+    monkeypatch.setattr(repeated_passages, "HELD_SUFFIXES", 8)
+    draw = random.Random(9)
+    passages = [" ".join(draw.choices(WORDS, k=50)) for _ in range(3)]
+    docs = spark.createDataFrame([(i, passages[i % 3]) for i in range(120)], "doc_id long, text string")
+    changed = {"spark.sql.shuffle.partitions": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "30"}
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        found = {r.doc_id: (r.begin_word, r.end_word) for r in repeated_passages.repeated_passages(docs).collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert found == {i: (0, 50) for i in range(3, 120)}
