@@ -25,13 +25,17 @@ LETTER = re.compile(r"[^\W\d_]")
 
 
 def fit_dictionaries(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
-    """Dictionary of each language: at most ``SAMPLE_TEXTS`` excerpts of ``SAMPLE_CHARS`` characters.
+    """Dictionary of each language: at most ``SAMPLE_TEXTS`` different excerpts of ``SAMPLE_CHARS`` characters.
 
-    The texts are chosen by a hash of their id. Rows without text or language are left out.
+    The texts, and the place of the excerpt in the whole text, are chosen by hashes of their id, as many texts
+    may open with the same words. Rows without text or language are left out.
     """
     order = Window.partitionBy("lang").orderBy("order", "excerpt")
-    rows = (labelled.where(F.col(lang_col).isNotNull() & (F.trim(text_col) != ""))
-            .select(F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("order"), F.lower(F.substring(text_col, 1, SAMPLE_CHARS)).alias("excerpt"))
+    text = F.trim(text_col)
+    begin = F.pmod(F.xxhash64(id_col, F.lit("begin")), F.greatest(F.length(text) - SAMPLE_CHARS + 1, F.lit(1))).cast("int") + 1
+    rows = (labelled.where(F.col(lang_col).isNotNull() & (text != ""))
+            .select(F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("order"), F.lower(F.substring(text, begin, F.lit(SAMPLE_CHARS))).alias("excerpt"))
+            .groupBy("lang", "excerpt").agg(F.min("order").alias("order"))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE_TEXTS)
             .groupBy("lang").agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("order", "excerpt"))), lambda x: x.excerpt), "\n").alias("text")))
     return {r["lang"]: r["text"].encode() for r in rows.orderBy("lang").collect()}

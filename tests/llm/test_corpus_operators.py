@@ -257,3 +257,16 @@ def test_repeated_passages_that_fill_several_batches(spark, monkeypatch):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert found == {i: (0, 50) for i in range(3, 120)}
+
+
+def test_language_of_texts_with_one_opening(spark):
+    """All texts open with the same 60 characters, so that only their bodies tell the languages apart."""
+    draw = random.Random(8)
+    syllables = {"aa": ["tha", "wen", "ing", "ost"], "bb": ["qui", "eau", "oir", "ble"], "cc": ["sch", "ung", "pfe", "keit"]}
+    opening = "0123456789 all rights reserved, see the licence for details. "
+    rows = [(i, opening + " ".join("".join(draw.choices(syllables[lang], k=3)) for _ in range(60)), lang)
+            for i, lang in enumerate(sorted(syllables) * 60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    dictionaries = language.fit_dictionaries(table.where("doc_id < 90"))
+    found = {r.doc_id: r.best_lang for r in language.identify_language(table, dictionaries).collect()}
+    assert np.mean([found[i] == lang for i, _, lang in rows if i >= 90]) > 0.95
