@@ -64,7 +64,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     """Each row of ``docs`` (``doc_id``, ``text``) with the row after it by id, the first after the last.
 
     Ids are cut into ranges of about equal numbers of rows. Within a range a window looks one row ahead, and
-    the last row of a range gets the first of the next.
+    the last row of a range gets the first of the next. ``row`` tells the rows of one id apart, and
+    ``next_row`` is that of the next row.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n = min(max(partitions, 2), 10_000)
@@ -80,8 +81,10 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     ahead = Window.orderBy("part")
     firsts = firsts.select("part", F.coalesce(F.lead("first").over(ahead), F.min_by("first", "part").over(Window.partitionBy())).alias("after"))
     order = Window.partitionBy("part").orderBy("doc_id", "text")
-    return (docs.withColumn("next", F.lead(F.struct("doc_id", "text")).over(order)).join(F.broadcast(firsts), "part")
-            .withColumn("next", F.coalesce("next", "after")).select("doc_id", "text", F.col("next.doc_id").alias("next_id"), F.col("next.text").alias("next_text")))
+    next_row = F.when(F.col("next").isNull(), 1).otherwise(F.col("row") + 1)
+    return (docs.withColumns({"next": F.lead(F.struct("doc_id", "text")).over(order), "row": F.row_number().over(order)})
+            .withColumn("next_row", next_row).join(F.broadcast(firsts), "part").withColumn("next", F.coalesce("next", "after"))
+            .select("doc_id", "row", "text", F.col("next.doc_id").alias("next_id"), "next_row", F.col("next.text").alias("next_text")))
 
 
 def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -89,21 +92,21 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, ``near_edited``
     and ``near_next`` (likeness to the edited and to the next text). A null text is empty. Equal texts have
-    equal fingerprints. Repeated rows give one row each per distinct neighbour. Other columns are not used.
+    equal fingerprints. There is one row per row of ``docs``, repeated rows included. Other columns are not used.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     lexicon = band_lexicon(docs)
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    pairs = with_next_text(docs).select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), "text", edited.alias("edited"))
-    versions = pairs.select("doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+    pairs = with_next_text(docs).select("doc_id", "row", "next_id", "next_row", F.length("text").cast("long").alias("n_chars"), "text", edited.alias("edited"))
+    versions = pairs.select("doc_id", "row", "next_id", "next_row", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
                             F.explode(F.array(F.struct(F.lit(False).alias("is_edited"), "text"), F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))).alias("v"))
-    keys = ["doc_id", "next_id", "n_chars", "edited_sha256"]
+    keys = ["doc_id", "row", "next_id", "next_row", "n_chars", "edited_sha256"]
     found = fingerprints(versions.select(*keys, "v.*"), lexicon, [*keys, "is_edited"])
     found = staged(found.groupBy(*keys).agg(F.max(F.when(~F.col("is_edited"), F.col("parts"))).alias("own"),
                                             F.max(F.when(F.col("is_edited"), F.col("parts"))).alias("edited")), "fingerprints")
-    after = found.groupBy(F.col("doc_id").alias("next_id")).agg(F.first("own").alias("after"))
-    return found.join(after, "next_id").select(
+    after = found.select(F.col("doc_id").alias("next_id"), F.col("row").alias("next_row"), F.col("own").alias("after"))
+    return found.join(after, ["next_id", "next_row"]).select(
         "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"), as_text(F.col("edited")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("edited")).alias("near_edited"), likeness(F.col("own"), F.col("after")).alias("near_next"))
 

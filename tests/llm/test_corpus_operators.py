@@ -270,3 +270,13 @@ def test_language_of_texts_with_one_opening(spark):
     dictionaries = language.fit_dictionaries(table.where("doc_id < 90"))
     found = {r.doc_id: r.best_lang for r in language.identify_language(table, dictionaries).collect()}
     assert np.mean([found[i] == lang for i, _, lang in rows if i >= 90]) > 0.95
+
+
+def test_fingerprints_of_equal_rows(spark):
+    rows = [(i, " ".join(WORDS[i:i + 40])) for i in range(12)]
+    rows += [rows[3]] * 2 + [rows[7]] * 3 + [(20, rows[3][1])]  # three and four equal rows, and one text under another id
+    found = fingerprints.edited_fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == sorted(i for i, _ in rows)
+    assert len({r.fingerprint for r in found if r.doc_id in (3, 20)}) == 1
+    assert len({r.fingerprint for r in found if r.doc_id == 7}) == 1
+    assert not any("0" * 8 in r.fingerprint + r.edited_fingerprint for r in found)
