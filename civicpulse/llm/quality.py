@@ -46,7 +46,10 @@ def _slots(hashes: np.ndarray) -> list[np.ndarray]:
 
 
 def _without_copies(docs: DataFrame) -> DataFrame:
-    """One row for each label and least hash of five-word runs, which nearly all copies of a text share."""
+    """One row for each label and least hash of five-word runs, which nearly all copies of a text share.
+
+    Of several copies, it is the one with the smallest id.
+    """
     def least(batches):
         for batch in batches:
             keys = []
@@ -59,18 +62,22 @@ def _without_copies(docs: DataFrame) -> DataFrame:
                 np.minimum.at(key, row[whole], run_hashes(block.hashes, 5)[whole])
                 keys.append(key)
             key = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
-            yield pa.record_batch([batch.column(0), pa.array(key), batch.column(2)], names=["doc_id", "key", "target"])
+            yield pa.record_batch([*batch.columns, pa.array(key)], names=["doc_id", "text", "target", "key"])
 
-    keys = docs.mapInArrow(least, "doc_id long, key long, target boolean")
-    return docs.join(F.broadcast(keys.groupBy("key", "target").agg(F.min("doc_id").alias("doc_id")).select("doc_id")), "doc_id", "left_semi")
+    keys = docs.select("doc_id", "text", "target").mapInArrow(least, "doc_id long, text string, target boolean, key long")
+    return keys.groupBy("key", "target").agg(F.min(F.struct("doc_id", "text")).alias("first")).select("first.doc_id", "first.text", "target")
 
 
-def fit_weights(labelled: DataFrame) -> np.ndarray:
+def fit_weights(docs: DataFrame, labelled: DataFrame) -> np.ndarray:
     """Log ratio of each slot's frequency in target text to that in raw text, for slots that target text avoids.
 
-    ``labelled`` (``doc_id``, ``text``, ``target``) is a bounded sample of raw text. Most raw text is good, so
-    what both models hold says little about a text, and over a long one these small ratios would outweigh the
-    few words that matter. All slots but those that target text clearly avoids therefore get 0.
+    Raw text is all of ``docs`` (``doc_id``, ``text``), whether labelled or not. Target text is that of
+    ``labelled`` (``doc_id``, ``text``, ``target``), a bounded sample. It is also held against the rest of that
+    sample, where a word of few texts stands out sooner, and the lower ratio counts.
+
+    Most raw text is good, so what both models hold says little about a text, and over a long one these small
+    ratios would outweigh the few words that matter. All slots but those that target text clearly avoids
+    therefore get 0.
     """
     def count(batches):
         counts = np.zeros((2, 2, SLOTS), np.int64)
@@ -83,11 +90,15 @@ def fit_weights(labelled: DataFrame) -> np.ndarray:
                     counts[1, i] += np.bincount(held[target[held // SLOTS]] % SLOTS, minlength=SLOTS)
         return counts.ravel()
 
-    raw, good = summed_counts(_without_copies(labelled), count, 4 * SLOTS).reshape(2, 2, SLOTS)
-    share = good.sum() / max(1, raw.sum())
-    expected = raw * share
-    avoided = (2 * good < expected) & (expected - good > LEAST_DEVIATION * np.sqrt(expected * (1 - share)))
-    return np.where(avoided, np.log((good + 0.5) / (expected + 0.5)), 0.0)
+    def log_ratio(good: np.ndarray, raw: np.ndarray) -> np.ndarray:
+        share = min(1.0, good.sum() / max(1, raw.sum()))
+        expected = raw * share
+        avoided = (2 * good < expected) & (expected - good > LEAST_DEVIATION * np.sqrt(expected * (1 - share)))
+        return np.where(avoided, np.log((good + 0.5) / (expected + 0.5)), 0.0)
+
+    sample, good = summed_counts(_without_copies(labelled), count, 4 * SLOTS).reshape(2, 2, SLOTS)
+    raw, _ = summed_counts(_without_copies(docs.withColumn("target", F.lit(False))), count, 4 * SLOTS).reshape(2, 2, SLOTS)
+    return np.minimum(log_ratio(good, raw), log_ratio(good, sample))
 
 
 def log_weights(docs: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -112,9 +123,10 @@ def importance_sample(docs: DataFrame, labels: DataFrame, target_share: float =
     """Draw the documents that resemble target text.
 
     ``labels`` has the ids of labelled documents, ``doc_id``, and whether they are ``target`` text (null: no).
-    The models are fitted on at most ``LABELLED_ROWS`` of them, chosen by a hash, with copies counted once: all
-    of these are raw text. A quarter is kept out of the models. The number drawn, ``k``, is the smallest for
-    which the top ``k`` hold ``target_share`` of that quarter's target documents.
+    The model of raw text is fitted on all of ``docs``, and that of target text on at most ``LABELLED_ROWS``
+    labelled ones, chosen by a hash, with copies counted once. A quarter of these is kept out of the target
+    model. The number drawn, ``k``, is the smallest for which the top ``k`` hold ``target_share`` of that
+    quarter's target documents.
 
     Returns one row per row of ``docs``: ``doc_id``, ``log_weight`` and ``selected``. A text without words,
     or null, has weight 0 and is not selected. If no target document is given, all texts with words are.
@@ -127,7 +139,7 @@ def importance_sample(docs: DataFrame, labels: DataFrame, target_share: float =
     kept_out = F.pmod(F.xxhash64("doc_id", F.lit("kept out")), F.lit(4)) == 0
     texts = staged(docs.join(F.broadcast(sample.where(~kept_out)), "doc_id"), "labelled")
     any_target = not sample.where("target").isEmpty()
-    weights = fit_weights(texts) if any_target else np.zeros((2, SLOTS))
+    weights = fit_weights(docs, texts) if any_target else np.zeros((2, SLOTS))
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**52)) + 0.5) / 2.0**52
     scores = staged(log_weights(docs, weights), "weights").withColumn("key", F.col("log_weight") - F.log(-F.log(uniform)))
     least = (scores.join(F.broadcast(sample.where("target").where(kept_out)), "doc_id", "left_semi")

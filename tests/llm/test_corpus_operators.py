@@ -280,3 +280,15 @@ def test_fingerprints_of_equal_rows(spark):
     assert len({r.fingerprint for r in found if r.doc_id in (3, 20)}) == 1
     assert len({r.fingerprint for r in found if r.doc_id == 7}) == 1
     assert not any("0" * 8 in r.fingerprint + r.edited_fingerprint for r in found)
+
+
+def test_quality_rejects_junk_of_unlabelled_sources(spark):
+    """Junk whose words no labelled text holds; made up for the test."""
+    draw = random.Random(6)
+    texts = [" ".join(draw.choices(WORDS, k=60)) for _ in range(1000)]
+    texts += [" ".join(w + "$$$" for w in draw.choices(WORDS[:50], k=60)) for _ in range(600)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, True) for i in range(0, 1000, 2)], "doc_id long, target boolean")
+    chosen = {r.doc_id: r.selected for r in quality.importance_sample(rows, labels, target_share=0.99).collect()}
+    assert np.mean([chosen[i] for i in range(1, 1000, 2)]) > 0.95
+    assert np.mean([chosen[i] for i in range(1000, 1600)]) < 0.05
