@@ -13,6 +13,9 @@ TOPIC = ("climate change", "global warming", "changing climate")
 # Treatment wording cohort: wording that calls for action (case-sensitive).
 ACTION = ("combat climate change", "climate action", "climate crisis")
 
+# Every wording of the topic, neutral or calling for action.
+WORDINGS = tuple(dict.fromkeys((*MENTION, *ACTION)))
+
 # Stance answers: accepts the climate is changing -> 0, denies -> 1, other -> 420.
 ACCEPT_ANSWERS = ("Yes", "Y")
 DENY_ANSWERS = ("No", "N")
