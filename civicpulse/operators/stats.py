@@ -85,11 +85,11 @@ def rate_by(df: DataFrame, keys: Sequence[str], flag: str, min_rows: int = 1,
 
 
 def confusion_metrics(predicted: DataFrame, label: str = "label", prediction: str = "prediction",
-                      positive: int = 0, digits: int = 4) -> DataFrame:
-    """Confusion counts with ``positive`` as the positive class, and three rounded rates."""
+                      positive: int = 0, digits: int = 4, by: Sequence[str] = ()) -> DataFrame:
+    """Confusion counts with ``positive`` as the positive class, and three rounded rates, for each group of ``by``."""
     neg = 1 - positive
     lab, pred = F.col(label), F.col(prediction)
-    counts = predicted.agg(
+    counts = predicted.groupBy(*by).agg(
         F.count_if((lab == positive) & (pred == positive)).cast("bigint").alias("tp"),
         F.count_if((lab == positive) & (pred == neg)).cast("bigint").alias("fn"),
         F.count_if((lab == neg) & (pred == positive)).cast("bigint").alias("fp"),
@@ -97,7 +97,7 @@ def confusion_metrics(predicted: DataFrame, label: str = "label", prediction: st
     )
     tp, fn, fp, tn = (F.col(c) for c in ("tp", "fn", "fp", "tn"))
     return counts.select(
-        "tp", "fn", "fp", "tn",
+        *by, "tp", "fn", "fp", "tn",
         ratio_half_up(tp, tp + fn, digits).alias("sensitivity"),
         ratio_half_up(tn, tn + fp, digits).alias("specificity"),
         ratio_half_up(tp + tn, tp + fn + fp + tn, digits).alias("accuracy"),

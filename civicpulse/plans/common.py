@@ -11,6 +11,7 @@ from civicpulse import presets
 from civicpulse.functions.phrases import contains_any
 from civicpulse.operators import posts as P
 from civicpulse.operators.sentiment import score_sentiment
+from civicpulse.session import staged
 from civicpulse.sources.keyed import KeyedTable
 from civicpulse.sources.tables import load_table
 
@@ -78,6 +79,10 @@ class Inputs:
                 self._cache["_current"] = P.current_posts(self.tweets.where(F.col("id").isNotNull()))
         return self._cache["_current"]
 
+    def keep_posts(self) -> None:
+        """Write the current posts once, for a job that reads them many times."""
+        self._cache["_current"] = staged(self.current_posts(), "current-posts")
+
     def joined_posts(self) -> DataFrame:
         return P.joined_posts(self.current_posts(), self.accounts)
 

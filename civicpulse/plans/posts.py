@@ -154,3 +154,7 @@ dated AS (SELECT {CREATED_TS_SQL} AS ts, text FROM current_posts)
 SELECT strftime(ts, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS n_posts,
        CAST(sum(CASE WHEN {MENTION_SQL} THEN 1 ELSE 0 END) AS BIGINT) AS n_mentions
 FROM dated WHERE ts IS NOT NULL GROUP BY 1 ORDER BY 1"""
+
+STREAM_HOURLY_MENTIONS_SQL = f"""WITH dated AS (SELECT id, collected_at, {MENTION_SQL} AS mention, {CREATED_TS_SQL} AS ts FROM tweets)
+SELECT date_trunc('hour', ts) AS hour, count(DISTINCT id) AS n_posts, count(DISTINCT id) FILTER (WHERE mention) AS n_mentions
+FROM dated WHERE ts <= collected_at AND ts >= collected_at - INTERVAL 48 HOURS GROUP BY 1"""

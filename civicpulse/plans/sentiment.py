@@ -12,6 +12,7 @@ from civicpulse.functions.phrases import contains_any
 from civicpulse.functions.timeparse import parse_created_at
 from civicpulse.operators import posts as P
 from civicpulse.operators import stats as S
+from civicpulse.operators.resampling import difference_interval
 from civicpulse.operators.sentiment import score_sentiment as score
 from civicpulse.plans.common import (ACTION_SQL, CURRENT_POSTS_CTE, JOINED_POSTS_CTE, TOPIC_SQL, Inputs,
                                      scores_cte)
@@ -128,6 +129,20 @@ def cohort_effect_within_accounts(spark: SparkSession, data_dir: str, control: S
     return spread.selectExpr("effect", "effect / sqrt(v / w) as t", "df", "n_strata", "n_treatment", "n_control")
 
 
+def cohort_difference_interval(spark: SparkSession, data_dir: str, control: Sequence[str] = presets.TOPIC,
+                               treatment: Sequence[str] = presets.ACTION, seed: int = presets.SPLIT_SEED) -> DataFrame:
+    """How much more positive treatment wording is than control wording, with a 95% interval.
+
+    The interval comes from redrawing whole accounts, since posts of one account resemble each other.
+    """
+    posts = _cohort_posts(Inputs(spark, data_dir), control, treatment)
+    cohorts = S.phrase_cohorts(control, treatment)
+    sums = [a for side, member in zip("ab", (cohorts["control"], cohorts["treatment"]), strict=True)
+            for a in (F.sum(F.when(member, F.col("polarity"))).alias(f"sum_{side}"), F.count_if(member).alias(f"n_{side}"))]
+    accounts = posts.groupBy(F.col("account_id").alias("key")).agg(*sums)
+    return difference_interval(accounts, seed).select("difference", "low", "high", F.col("n_groups").alias("n_accounts"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 SCORE_SENTIMENT_SQL = f"""WITH {CURRENT_POSTS_CTE}, {scores_cte('current_posts')}

@@ -9,6 +9,8 @@ order, keep dictionary words, stem, count terms, prune the vocabulary, split
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -300,6 +302,37 @@ def holdout_report(spark: SparkSession, data_dir: str, model: str = "linear_svm"
         for m in ("sensitivity", "specificity", "accuracy")])))
 
 
+def cross_validate_stance(spark: SparkSession, data_dir: str, model: str = "linear_svm", folds: int = 5,
+                          out_dir: str | None = None) -> DataFrame:
+    """Quality of a learner on every labelled row, each predicted by a model that was not fitted on its fold.
+
+    Rows with equal prepared text share a fold, as copies on both sides would flatter the model, and each fold's
+    vocabulary comes from the other folds alone. The predictions ``(row_no, fold, label, prediction)`` are written under the
+    job folder first. Returns ``fold``, ``n_rows``, ``n_denial`` and the three rates; folds without rows are left out.
+    """
+    tr = Training(spark, data_dir, out_dir)
+    rows = tr.corpus.where(F.col("label").isin(0, 1))
+    rows = rows.withColumn("fold", (F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(folds)) + 1).cast("int"))
+    path = f"{tr.work_dir}/fold_predictions"
+
+    def predict_fold(fold: int) -> None:
+        others = rows.where(F.col("fold") != fold)
+        terms = M.vocabulary_terms(C.prune_vocabulary(C.term_counts(others), others.count()))
+        vectors = M.count_vectors(rows, terms, extra=("fold", "label"))
+        split = F.when(F.col("fold") == fold, "test").otherwise("train").alias("split")
+        features = M.training_layout(M.bounded_split(vectors.select("*", split)).where(F.col("split") == "train"))
+        fitted = M.fit(model, features, len(terms))
+        features.unpersist()
+        M.predict(fitted, vectors.where(F.col("fold") == fold), ["row_no", "fold", "label"]).write.parquet(f"{path}/part={fold}")
+
+    # Fits are many small jobs, so the folds share the cluster.
+    with ThreadPoolExecutor(folds) as pool:
+        list(pool.map(predict_fold, range(1, folds + 1)))
+    metrics = S.confusion_metrics(spark.read.parquet(path), by=["fold"])
+    return metrics.select("fold", F.expr("tp + fn + fp + tn").alias("n_rows"), F.expr("fp + tn").alias("n_denial"),
+                          "sensitivity", "specificity", "accuracy").orderBy("fold")
+
+
 # ---------------------------------------------------------------- classifying topic posts
 
 

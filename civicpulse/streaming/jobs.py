@@ -5,8 +5,9 @@ Posts arrive as files of the tweets table. Each micro-batch is handed to
 :mod:`civicpulse.sources.keyed`) under the batch id as version. The streaming
 checkpoint records which files each batch read; a batch re-run after a stop
 rebuilds its version from the same base, so a restart neither loses nor
-doubles rows. Nothing is dropped as late: the latest crawl wins by
-``collected_at`` whenever it arrives, so no watermark is set.
+doubles rows. Tables of posts drop nothing as late: the latest crawl wins by
+``collected_at`` whenever it arrives, so no watermark is set. The hourly counts
+do set one, to forget the posts of hours that are over.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from civicpulse import presets
 from civicpulse.functions import text as TX
-from civicpulse.functions.phrases import contains_any
+from civicpulse.functions.phrases import contains_any, flag_any
+from civicpulse.functions.timeparse import parse_created_at
 from civicpulse.operators import corpus as C
 from civicpulse.operators import models as M
 from civicpulse.operators import topics as TP
@@ -117,6 +119,42 @@ def stream_mentions_by_author(spark: SparkSession, data_dir: str, source: str |
     return TP.order_mentions(spark.read.parquet(path))
 
 
+def hourly_marks(posts: DataFrame, max_delay_hours: int = 48, phrases=presets.MENTION) -> DataFrame:
+    """What each crawled row says about its hour: ``hour_end, id, mark``, with mark ``post`` and, on the topic, ``mention``.
+
+    Rows without a readable creation time, created after they were crawled or more than ``max_delay_hours`` before are left out.
+    """
+    delay = F.unix_micros("collected_at") - F.unix_micros("created_ts")
+    timely = posts.withColumn("created_ts", parse_created_at("created_at")).where(delay.between(0, max_delay_hours * 3_600_000_000))
+    hour_end = F.timestamp_seconds((F.floor(F.unix_micros("created_ts") / 3_600_000_000) + 1) * 3600).alias("hour_end")
+    marks = F.when(flag_any(F.col("text"), phrases) == 1, F.array(F.lit("post"), F.lit("mention"))).otherwise(F.array(F.lit("post")))
+    return timely.select(hour_end, "id", F.explode(marks).alias("mark"))
+
+
+def stream_hourly_mentions(spark: SparkSession, data_dir: str, source: str | None = None, work_dir: str | None = None,
+                           max_files_per_trigger: int | None = None, max_delay_hours: int = 48, phrases=presets.MENTION) -> DataFrame:
+    """Posts and topic mentions per UTC hour of creation, while posts arrive late and repeatedly.
+
+    Expects files in the order of ``collected_at``. Each post counts once per hour, and once as a mention if any of
+    its rows mentions the topic. Spark keeps the ids of an hour only until no further row can count for it: a row arrives
+    at most ``max_delay_hours`` after its creation, which is up to an hour before the end of its hour. Batches add what is
+    new to a table of counts, so open hours are included at any time.
+    """
+    work = _work(spark, work_dir, "stream_hours")
+    table = KeyedTable(spark, f"{work}/hours", "part", ["hour"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        hour = (F.col("hour_end") - F.expr("interval 1 hour")).alias("hour")
+        counts = batch.groupBy(hour).agg(F.count_if(F.col("mark") == "post").alias("n_posts"), F.count_if(F.col("mark") == "mention").alias("n_mentions"))
+        part = F.concat_ws("/", F.lit(batch_id), F.unix_seconds("hour"))
+        table.upsert(counts.select(part.alias("part"), "*"), version=batch_id)
+
+    marks = hourly_marks(tweet_stream(spark, source or default_source(data_dir), max_files_per_trigger), max_delay_hours, phrases)
+    new = marks.withWatermark("hour_end", f"{max_delay_hours + 1} hours").dropDuplicates(["hour_end", "id", "mark"])
+    run_to_end(new, handle, f"{work}/checkpoint")
+    return table.current().groupBy("hour").agg(F.sum("n_posts").alias("n_posts"), F.sum("n_mentions").alias("n_mentions"))
+
+
 def _saved_model(spark: SparkSession, work: str) -> str | None:
     """The first completely saved model folder under ``work``, if any."""
     jvm = spark.sparkContext._jvm
@@ -176,4 +214,4 @@ def stream_detect_stance(spark: SparkSession, data_dir: str, source: str | None
 
 
 __all__ = ["stream_current_posts", "stream_sentiment_scores", "stream_mentions_by_author",
-           "stream_detect_stance", "tweet_stream"]
+           "stream_hourly_mentions", "stream_detect_stance", "tweet_stream"]
