@@ -174,14 +174,27 @@ class Training:
             self._terms = M.vocabulary_terms(self.vocabulary())
         return self._terms
 
+    def _vectors(self, split: DataFrame) -> DataFrame:
+        vectors = M.count_vectors(self.corpus.where(F.col("label").isin(0, 1)), self.terms)
+        return vectors.join(split.select("row_no", "split"), "row_no")
+
     def features(self) -> DataFrame:
-        """``(row_no, label, split, features)`` for labels 0 and 1, cached for repeated fits."""
+        """``(row_no, label, split, features)`` of the training rows with labels 0 and 1, cached for repeated fits."""
         if self._features is None:
-            vectors = M.count_vectors(self.corpus.where(F.col("label").isin(0, 1)), self.terms)
-            rows = M.bounded_split(self.split().where(F.col("label").isin(0, 1)).select("row_no", "label", "split"))
-            self._features = M.training_layout(vectors.join(rows.select("row_no", "split"), "row_no"))
+            split = M.bounded_split(self.split().where(F.col("label").isin(0, 1)).select("row_no", "label", "split"))
+            self._features = M.training_layout(self._vectors(split.where(F.col("split") == "train")))
         return self._features
 
+    def held_out(self, *splits: str) -> DataFrame:
+        """The same columns for the rows of other splits, spread over all tasks."""
+        return self._vectors(self.split().where(F.col("split").isin(*splits)))
+
+    def release(self) -> None:
+        """Give back the memory of the cached training rows once the models are fitted."""
+        if self._features is not None:
+            self._features.unpersist()
+            self._features = None
+
     def fit(self, name: str, features: DataFrame | None = None, **params):
         feats = features if features is not None else self.features()
         return M.fit(name, feats.where(F.col("split") == "train"), len(self.terms), **params)
@@ -229,9 +242,10 @@ def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _validation_predictions(tr: Training, name: str, features: DataFrame | None = None) -> DataFrame:
-    feats = features if features is not None else tr.features()
-    model = tr.fit(name, feats)
-    return M.predict(model, feats.where(F.col("split") == "validation"), ["row_no", "label"])
+    model = tr.fit(name, features)
+    if features is None:
+        tr.release()
+    return M.predict(model, tr.held_out("validation"), ["row_no", "label"])
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,7 +278,8 @@ def tune_model(spark: SparkSession, data_dir: str, model: str = "decision_tree",
     grid_table, best = M.tune(model, feats.where(F.col("split") == "train"), len(tr.terms),
                               M.default_grid(model), resamples=resamples)
     refit = tr.fit(model, feats, **best)
-    predicted = M.predict(refit, feats.where(F.col("split") == "validation"), ["row_no", "label"])
+    tr.release()
+    predicted = M.predict(refit, tr.held_out("validation"), ["row_no", "label"])
     metrics = S.confusion_metrics(predicted).select("sensitivity", "specificity", "accuracy")
     return (grid_table.join(metrics.withColumn("chosen", F.lit(True)), "chosen", "left")
                       .select("grid_point", "params", "oob_accuracy", "n_resamples", "chosen",
@@ -285,6 +300,7 @@ def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         path = f"{tr.work_dir}/predictions/{name}"
         _validation_predictions(tr, name, feats).write.parquet(path)
         per_model[name] = S.confusion_metrics(spark.read.parquet(path)).select("sensitivity", "specificity", "accuracy")
+    tr.release()
     return S.stack_labelled(per_model, "model")
 
 
@@ -292,10 +308,10 @@ def holdout_report(spark: SparkSession, data_dir: str, model: str = "linear_svm"
                    out_dir: str | None = None) -> DataFrame:
     """The chosen learner evaluated once on the test split, as ``(metric, result)`` rows."""
     tr = Training(spark, data_dir, out_dir)
-    feats = tr.features()
-    fitted = tr.fit(model, feats)
+    fitted = tr.fit(model)
+    tr.release()
     path = f"{tr.work_dir}/test_predictions"
-    M.predict(fitted, feats.where(F.col("split") == "test"), ["row_no", "label"]).write.parquet(path)
+    M.predict(fitted, tr.held_out("test"), ["row_no", "label"]).write.parquet(path)
     metrics = S.confusion_metrics(spark.read.parquet(path))
     return metrics.select(F.inline(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).alias("result"))
@@ -367,13 +383,17 @@ def classify_topic_posts(tr: Training, model, consistent: bool = False) -> DataF
 def detect_stance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic posts classified by a random forest on substring presence features."""
     tr = Training(spark, data_dir)
-    return classify_topic_posts(tr, tr.fit("random_forest"))
+    model = tr.fit("random_forest")
+    tr.release()
+    return classify_topic_posts(tr, model)
 
 
 def detect_stance_consistent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic posts classified with text prepared exactly as the training text."""
     tr = Training(spark, data_dir)
-    return classify_topic_posts(tr, tr.fit("random_forest"), consistent=True)
+    model = tr.fit("random_forest")
+    tr.release()
+    return classify_topic_posts(tr, model, consistent=True)
 
 
 def save_model(tr: Training, model, path: str) -> None:
@@ -391,10 +411,10 @@ def train_stance_model(spark: SparkSession, data_dir: str, model: str = "random_
                        out_dir: str | None = None) -> DataFrame:
     """Train on the labelled posts, save model and vocabulary, and report validation and test metrics."""
     tr = Training(spark, data_dir, out_dir)
-    feats = tr.features()
-    fitted = tr.fit(model, feats)
+    fitted = tr.fit(model)
+    tr.release()
     save_model(tr, fitted, f"{tr.work_dir}/saved")
-    predicted = M.predict(fitted, feats.where(F.col("split") != "train"), ["row_no", "label", "split"])
+    predicted = M.predict(fitted, tr.held_out("validation", "test"), ["row_no", "label", "split"])
     path = f"{tr.work_dir}/evaluation_predictions"
     predicted.write.parquet(path)
     written = spark.read.parquet(path)
@@ -439,16 +459,16 @@ def join_by_name(topic: DataFrame, predictions: DataFrame) -> DataFrame:
     return t.join(p, "name", "inner")
 
 
-def stance_and_sentiment(topic: DataFrame, predictions: DataFrame, by: str = "id") -> DataFrame:
+def stance_and_sentiment(topic: DataFrame, predictions: DataFrame | None = None, by: str = "id") -> DataFrame:
     """Denial rate beside mean polarity per name, for rounded rates strictly between 0 and 1.
 
     With ``by="id"`` predictions are attached to topic posts by post id, so
     each post counts once and both measures come from one pass per name. With
     ``by="name"`` the two tables are matched by display name only, each side
-    aggregated first (:func:`join_by_name`).
+    aggregated first (:func:`join_by_name`). Without ``predictions``, ``topic`` has its own ``denial``.
     """
-    if by == "id":
-        rows = topic.select("id", "name", "polarity").join(predictions.select("id", "denial"), "id", "inner")
+    if predictions is None or by == "id":
+        rows = topic if predictions is None else topic.select("id", "name", "polarity").join(predictions.select("id", "denial"), "id", "inner")
         agg = (rows.groupBy("name")
                    .agg(F.count(F.lit(1)).alias("_np"), F.sum("denial").alias("_d"), F.sum("polarity").alias("_p"))
                    .withColumn("_nt", F.col("_np")))
@@ -465,8 +485,7 @@ def stance_and_sentiment(topic: DataFrame, predictions: DataFrame, by: str = "id
 
 def stance_with_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Denial rate (rule-based predictions) beside mean topic polarity per name."""
-    topic = Inputs(spark, data_dir).topic_posts()
-    return stance_and_sentiment(topic, stand_in_predictions(topic))
+    return stance_and_sentiment(stand_in_predictions(Inputs(spark, data_dir).topic_posts()))
 
 
 def denial_report_from_names(spark: SparkSession, data_dir: str, predictions: DataFrame) -> DataFrame:
@@ -486,6 +505,7 @@ def denial_author_report(spark: SparkSession, data_dir: str, out_dir: str | None
     """Train, classify every topic post, write the predictions and the per-name report."""
     tr = Training(spark, data_dir, out_dir)
     model = tr.fit("random_forest")
+    tr.release()
     pred_path = f"{tr.work_dir}/predictions"
     classify_topic_posts(tr, model).write.parquet(pred_path)
     predictions = spark.read.parquet(pred_path)
