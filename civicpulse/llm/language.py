@@ -7,7 +7,6 @@ the text. When the runner-up comes close, the text is rejected.
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 import numpy as np
@@ -18,27 +17,22 @@ from pyspark.sql.window import Window
 
 from civicpulse.llm.staging import table
 
-SAMPLE_TEXTS = 2000
-SAMPLE_CHARS = 60
+SAMPLE_TEXTS = 200
 LEVEL, SHORTEST_MATCH = 6, 4
-LETTER = re.compile(r"[^\W\d_]")
 
 
-def fit_dictionaries(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
-    """Dictionary of each language: at most ``SAMPLE_TEXTS`` different excerpts of ``SAMPLE_CHARS`` characters.
+def fit_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
+    """Dictionary of each language: at most ``SAMPLE_TEXTS`` different whole texts, chosen by their hash.
 
-    The texts, and the place of the excerpt in the whole text, are chosen by hashes of their id, as many texts
-    may open with the same words. Rows without text or language are left out.
+    Hashes alone are ranked; texts are fetched for the chosen ones. Rows without text or language are left out.
     """
-    order = Window.partitionBy("lang").orderBy("order", "excerpt")
-    text = F.trim(text_col)
-    begin = F.pmod(F.xxhash64(id_col, F.lit("begin")), F.greatest(F.length(text) - SAMPLE_CHARS + 1, F.lit(1))).cast("int") + 1
-    rows = (labelled.where(F.col(lang_col).isNotNull() & (text != ""))
-            .select(F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("order"), F.lower(F.substring(text, begin, F.lit(SAMPLE_CHARS))).alias("excerpt"))
-            .groupBy("lang", "excerpt").agg(F.min("order").alias("order"))
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE_TEXTS)
-            .groupBy("lang").agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("order", "excerpt"))), lambda x: x.excerpt), "\n").alias("text")))
-    return {r["lang"]: r["text"].encode() for r in rows.orderBy("lang").collect()}
+    texts = labelled.select(F.col(lang_col).alias("lang"), F.trim(text_col).alias("text")).where("lang is not null and text <> ''")
+    texts = texts.select("lang", "text", F.xxhash64("text").alias("place"))
+    ranked = texts.select("lang", "place").distinct().withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("place")))
+    chosen = texts.join(ranked.where(F.col("rank") <= SAMPLE_TEXTS), ["lang", "place"], "left_semi").groupBy("lang", "place").agg(F.min("text").alias("text"))
+    # The most recent part of a dictionary is the cheapest to refer to, so the order is fixed.
+    rows = chosen.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("place", F.lower("text").alias("text")))).alias("texts"))
+    return {r["lang"]: "\n".join(t["text"] for t in r["texts"]).encode() for r in rows.orderBy("lang").collect()}
 
 
 @lru_cache(maxsize=2)
@@ -61,7 +55,7 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], min_score
     Returns one row per row of ``docs``: ``doc_id``, ``best_lang`` (smallest result; ties go to the first
     name), ``score`` (0 to 1, from the distance to the other languages' results) and ``lang``, which is
     ``best_lang`` or, below ``min_score``, ``und``. Texts that are null or have no letter are ``und`` with
-    score 0, and so is every text if there is no dictionary. Other columns are not used.
+    score 0, and so is every text if there is no dictionary. Numbers such as ½ are no letters. Other columns are not used.
     """
     names, contents = list(dictionaries), tuple(dictionaries.values())
 
@@ -71,7 +65,7 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], min_score
             best, scores = [], []
             for text in batch.column(1):
                 text = text.as_py()
-                if not text or not compressors or not LETTER.search(text):
+                if not text or not compressors or not any(map(str.isalpha, text)):
                     best.append("und")
                     scores.append(0.0)
                     continue

@@ -47,27 +47,27 @@ def host_links(pages: DataFrame) -> DataFrame:
              .where("source <> '' and source <> target").groupBy("source", "target").count())
 
 
-def propagate(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, max_steps: int = 50) -> DataFrame:
+def propagate(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """Personalised PageRank of hosts: ``host``, ``rank``.
 
-    ``seeds`` has ``host`` and ``weight``; ranks are in the same unit, so two propagations compare. Stops when
-    the ranks change by less than ``tolerance`` of all weight.
+    ``seeds`` has ``host`` and ``weight``; ranks are in the same unit, so two propagations compare. Every step
+    changes the ranks by at most ``damping`` times the last change. Steps stop when all changes still to come add up to less
+    than ``tolerance`` of all weight.
     """
     total = seeds.agg(F.sum("weight")).first()[0] or 1
     start = staged(seeds.select("host", (F.col("weight") * (1 - damping)).alias("rank")), "seeds")
     out = links.groupBy("source").agg(F.sum("count").alias("out"))
     shares = staged(links.join(out, "source").select("source", "target", (F.col("count") / F.col("out") * damping).alias("share")), "links")
     ranks = start
-    for _ in range(max_steps):
+    while True:
         moved = (shares.join(ranks, F.col("source") == F.col("host")).groupBy("target").agg(F.sum(F.col("rank") * F.col("share")).alias("rank"))
                  .withColumnRenamed("target", "host"))
         after = staged(start.union(moved).groupBy("host").agg(F.sum("rank").alias("rank")), "ranks")
         change = (after.join(ranks.withColumnRenamed("rank", "before"), "host", "left")
                   .agg(F.sum(F.abs(F.col("rank") - F.coalesce("before", F.lit(0.0))))).first()[0])
         ranks = after
-        if (change or 0.0) < tolerance * total:
-            break
-    return ranks
+        if (change or 0.0) * damping <= tolerance * total * (1 - damping):
+            return ranks
 
 
 def filter_urls(pages: DataFrame, rules: dict[str, str], max_distrust: float = 0.75) -> DataFrame:
