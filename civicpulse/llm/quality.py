@@ -10,19 +10,22 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse.llm.counting import summed_counts
 from civicpulse.llm.staging import staged, table
-from civicpulse.llm.wordhash import PUNCTUATION_APART, run_hashes, word_blocks
+from civicpulse.llm.wordhash import PUNCTUATION_APART, mix, run_hashes, word_blocks
 
 # Each hash has a slot in two tables, and the milder of their weights: a feature must share both to be mistaken.
 SLOT_BITS = 18
 SLOTS = 1 << SLOT_BITS
-# A slot counts where target text holds it less than half as often as raw text, by this many standard deviations.
+# Frequencies in target and raw text differ clearly if by this many standard deviations.
 LEAST_DEVIATION = 5.0
 LABELLED_ROWS = 40_000
+# Fewer near copies than this can't make a word stand out, so each of them counts.
+MANY_COPIES = 10
 # All runs of ten words in which every word equals the last but one are the same feature, whatever the words.
 STUTTER_WORDS, STUTTER = 10, np.uint64(0x5DEECE66D1234567)
 
@@ -45,75 +48,113 @@ def _slots(hashes: np.ndarray) -> list[np.ndarray]:
     return [(hashes >> np.uint64(shift)).astype(np.int64) & (SLOTS - 1) for shift in (64 - SLOT_BITS, 64 - 2 * SLOT_BITS)]
 
 
-def _without_copies(docs: DataFrame) -> DataFrame:
-    """One row for each label and least hash of five-word runs, which nearly all copies of a text share.
+def _copy_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Least hash of each text's five-word runs under two orders of the hashes.
 
-    Of several copies, it is the one with the smallest id.
+    Near copies have most runs in common, and so nearly always both. Texts of fewer words have a hash of all.
     """
-    def least(batches):
+    keys = [np.zeros((2, 0), np.uint64)]
+    for block in word_blocks(texts, PUNCTUATION_APART):
+        row = np.repeat(np.arange(len(block.bounds) - 1), np.diff(block.bounds))
+        key = np.zeros((2, len(block.bounds) - 1), np.uint64)
+        np.add.at(key[0], row, block.hashes)
+        whole = np.flatnonzero(row[4:] == row[:-4])
+        runs = run_hashes(block.hashes, 5)[whole]
+        key[0, row[whole]] = 2**64 - 1
+        key[1] = key[0]
+        np.minimum.at(key[0], row[whole], runs)
+        np.minimum.at(key[1], row[whole], mix(runs))
+        keys.append(key)
+    first, second = np.concatenate(keys, axis=1).view(np.int64)
+    return first, second
+
+
+def _different_texts(docs: DataFrame) -> DataFrame:
+    """``place``, the hash of text and label, of every different text, with one for each large group of near copies.
+
+    Many texts with the same least run are near copies if most of them agree in the second key as well. Texts that
+    merely share a passage, such as a footer, do not, and all of them count.
+    """
+    def find(batches):
+        for batch in batches:
+            yield pa.record_batch([batch.column(0), batch.column(1), *map(pa.array, _copy_keys(batch.column(2)))], names=["place", "target", "first", "second"])
+
+    keys = docs.select("place", "target", "text").mapInArrow(find, "place long, target boolean, first long, second long").distinct()
+    pairs = keys.groupBy("first", "target", "second").agg(F.count("*").alias("n"), F.min("place").alias("place"))
+    groups = pairs.groupBy("first", "target").agg(((F.sum("n") >= MANY_COPIES) & (2 * F.max("n") > F.sum("n"))).alias("copies"), F.min("place").alias("kept"))
+    return keys.join(groups, ["first", "target"]).where("not copies or place = kept").select("place")
+
+
+def _without_copies(docs: DataFrame) -> DataFrame:
+    """``packed`` text and ``target`` of each different text; only compressed texts are shuffled."""
+    def pack(batches):
+        compress = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
-            keys = []
-            for block in word_blocks(batch.column(1), PUNCTUATION_APART):
-                row = np.repeat(np.arange(len(block.bounds) - 1), np.diff(block.bounds))
-                key = np.zeros(len(block.bounds) - 1, np.uint64)
-                np.add.at(key, row, block.hashes)  # stands for texts of fewer words
-                whole = np.flatnonzero(row[4:] == row[:-4])
-                key[row[whole]] = 2**64 - 1
-                np.minimum.at(key, row[whole], run_hashes(block.hashes, 5)[whole])
-                keys.append(key)
-            key = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
-            yield pa.record_batch([*batch.columns, pa.array(key)], names=["doc_id", "text", "target", "key"])
-
-    keys = docs.select("doc_id", "text", "target").mapInArrow(least, "doc_id long, text string, target boolean, key long")
-    return keys.groupBy("key", "target").agg(F.min(F.struct("doc_id", "text")).alias("first")).select("first.doc_id", "first.text", "target")
+            packed = [compress((t.as_py() or "").encode()) for t in batch.column(2)]
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(packed, pa.binary())], names=["place", "target", "packed"])
+
+    docs = docs.select(F.xxhash64("text", "target").alias("place"), "target", "text")
+    texts = docs.mapInArrow(pack, "place long, target boolean, packed binary")
+    texts = texts.groupBy("place").agg(F.first("packed").alias("packed"), F.first("target").alias("target"))
+    return texts.join(_different_texts(docs), "place", "left_semi").select("packed", "target")
 
 
 def fit_weights(docs: DataFrame, labelled: DataFrame) -> np.ndarray:
-    """Log ratio of each slot's frequency in target text to that in raw text, for slots that target text avoids.
+    """Log ratio of each slot's frequency in target text to that in raw text, where the two clearly differ.
 
     Raw text is all of ``docs`` (``doc_id``, ``text``), whether labelled or not. Target text is that of
     ``labelled`` (``doc_id``, ``text``, ``target``), a bounded sample. It is also held against the rest of that
     sample, where a word of few texts stands out sooner, and the lower ratio counts.
-
-    Most raw text is good, so what both models hold says little about a text, and over a long one these small
-    ratios would outweigh the few words that matter. All slots but those that target text clearly avoids
-    therefore get 0.
     """
     def count(batches):
         counts = np.zeros((2, 2, SLOTS), np.int64)
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            target = batch.column(2).to_numpy(zero_copy_only=False)
-            for hashes, row in _features(batch.column(1)):
+            target = batch.column(1).to_numpy(zero_copy_only=False)
+            texts = pa.array([unpack(t.as_py()).decode() for t in batch.column(0)], pa.large_string())
+            for hashes, row in _features(texts):
                 for i, slots in enumerate(_slots(hashes)):
                     held = np.unique(row * SLOTS + slots)
                     counts[0, i] += np.bincount(held % SLOTS, minlength=SLOTS)
                     counts[1, i] += np.bincount(held[target[held // SLOTS]] % SLOTS, minlength=SLOTS)
         return counts.ravel()
 
-    def log_ratio(good: np.ndarray, raw: np.ndarray) -> np.ndarray:
-        share = min(1.0, good.sum() / max(1, raw.sum()))
-        expected = raw * share
-        avoided = (2 * good < expected) & (expected - good > LEAST_DEVIATION * np.sqrt(expected * (1 - share)))
-        return np.where(avoided, np.log((good + 0.5) / (expected + 0.5)), 0.0)
-
     sample, good = summed_counts(_without_copies(labelled), count, 4 * SLOTS).reshape(2, 2, SLOTS)
     raw, _ = summed_counts(_without_copies(docs.withColumn("target", F.lit(False))), count, 4 * SLOTS).reshape(2, 2, SLOTS)
     return np.minimum(log_ratio(good, raw), log_ratio(good, sample))
 
 
+def log_ratio(good: np.ndarray, raw: np.ndarray) -> np.ndarray:
+    """Log of how much more frequent each slot is in ``good`` than in ``raw``, 0 where that may be chance.
+
+    A slot counts as avoided if ``good`` holds it less than half as often as expected, and as preferred if more
+    often, both by ``LEAST_DEVIATION`` standard deviations.
+    """
+    share = min(1.0, good.sum() / max(1, raw.sum()))
+    expected = raw * share
+    clear = np.abs(expected - good) > LEAST_DEVIATION * np.sqrt(expected * (1 - share))
+    return np.where(clear & ((2 * good < expected) | (good > expected)), np.log((good + 0.5) / (expected + 0.5)), 0.0)
+
+
 def log_weights(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Each text's log importance weight, 0 for a text without words."""
+    """Each text's log importance weight, 0 for a text without words.
+
+    What target text avoids counts in full, so a few such words count in a long text. What it prefers counts by its
+    average over the text's words, as the many small ratios of a long text would otherwise outweigh them.
+    """
     def weigh(batches):
         for batch in batches:
-            total, words = np.zeros(batch.num_rows), np.zeros(batch.num_rows, bool)
+            avoided, preferred, n = np.zeros((3, batch.num_rows))
             for hashes, row in _features(batch.column(1)):
-                words[row] = True
                 first, second = _slots(hashes)
-                weight = np.maximum(weights[0, first], weights[1, second])
-                counted = np.flatnonzero(weight)
-                held, at = np.unique(row[counted] * SLOTS + first[counted], return_index=True)
-                total += np.bincount(held // SLOTS, weight[counted[at]], batch.num_rows)
-            yield pa.record_batch([batch.column(0), pa.array(total), pa.array(words)], names=["doc_id", "log_weight", "has_words"])
+                a, b = weights[0, first], weights[1, second]
+                held, at = np.unique(row * SLOTS + first, return_index=True)
+                row = held // SLOTS
+                avoided += np.bincount(row, np.maximum(a, b).clip(max=0)[at], batch.num_rows)
+                preferred += np.bincount(row, np.minimum(a, b).clip(min=0)[at], batch.num_rows)
+                n += np.bincount(row, minlength=batch.num_rows)
+            yield pa.record_batch([batch.column(0), pa.array(avoided + preferred / np.maximum(n, 1)), pa.array(n > 0)],
+                                  names=["doc_id", "log_weight", "has_words"])
 
     return docs.mapInArrow(weigh, "doc_id long, log_weight double, has_words boolean")
 

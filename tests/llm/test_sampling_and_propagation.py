@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from civicpulse.llm import language, quality, url_filters
@@ -43,3 +44,44 @@ def test_ranks_equal_a_direct_solution_with_loops(spark, n):
                                   spark.createDataFrame([(f"h{a}", f"h{b}", c) for (a, b), c in links.items()], "source string, target string, count long"))
     ranks = {r.host: r["rank"] for r in found.collect()}
     assert [ranks[f"h{i}"] for i in range(n)] == pytest.approx(expected, abs=9 * 1e-6)
+
+
+def test_texts_with_a_common_footer_all_count(spark):
+    draw = random.Random(5)
+    footer = " ".join(f"f{i}" for i in range(15))
+    texts = [" ".join(draw.choices([f"w{i}" for i in range(500)], k=40)) + " " + footer for _ in range(1000)]
+    own = " ".join(draw.choices([f"w{i}" for i in range(500)], k=150))
+    copies = [texts[0]] * 50 + [own.replace(f" {w} ", " changed ", 1) for w in own.split()[20:60]]
+    rows = spark.createDataFrame([(i, t, False) for i, t in enumerate([*texts, *copies])], "doc_id long, text string, target boolean")
+    counted = quality._without_copies(rows).count()
+    assert 1000 < counted < 1020
+
+
+def test_weights_equal_plain_ratios(spark):
+    """Good texts prefer one half of the words and avoid a few; slots are compared."""
+    draw = random.Random(7)
+    words = [f"v{i}" for i in range(40)]
+    good = [" ".join(draw.choices(words[:10] * 6 + words[10:38], k=12)) + f" own{i}" for i in range(600)]
+    other = [" ".join(draw.choices(words, k=12)) + f" own{i + 600}" for i in range(1200)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*good, *other])], "doc_id long, text string")
+    labelled = docs.where("doc_id < 1500").selectExpr("*", "doc_id < 600 as target")
+    weights = quality.fit_weights(docs, labelled)
+
+    def slots(text):
+        """Table and slot of each of a text's features."""
+        return {(i, int(s)) for hashes, _ in quality._features(pa.array([text])) for i, own in enumerate(quality._slots(hashes)) for s in own}
+
+    counts = [Counter(s for t in texts for s in slots(t)) for texts in (good, [*good, *other], [*good, *other[:900]])]
+    total = [sum(c.values()) for c in counts]
+
+    def ratio(slot, raw):
+        share = total[0] / total[raw]
+        expected, held = counts[raw][slot] * share, counts[0][slot]
+        clear = abs(expected - held) > 5 * (expected * (1 - share)) ** 0.5 and (2 * held < expected or held > expected)
+        return np.log((held + 0.5) / (expected + 0.5)) if clear else 0.0
+
+    plain = {s: min(ratio(s, 1), ratio(s, 2)) for s in counts[1]}
+    assert {s: weights[s] for s in plain} == pytest.approx(plain)
+    assert min(plain.values()) < 0 < max(plain.values())
+    found = {r.doc_id: r.log_weight for r in quality.log_weights(docs, weights).collect()}
+    assert np.mean([found[i] for i in range(600)]) > np.mean([found[i] for i in range(600, 1800)])
