@@ -13,8 +13,9 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse.llm.encoders import default_tokenizer, encoder, read_tokenizer
@@ -24,15 +25,19 @@ OUTPUT_TOKENS = 1 << 20
 
 
 def encoded_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """Each text's ids and end id, with its partition and its first token's place there."""
+    """Each text's ids and end id, with its part of the table (by default its partition) and its first token's place there."""
     kind, content = read_tokenizer(tokenizer_path)
 
     def encode(batches):
-        ids_of, part, place = encoder(kind, content), TaskContext.get().partitionId(), 0
+        ids_of, part, place = encoder(kind, content), None, 0
+        partition = f"{TaskContext.get().partitionId():010d}"
         kept = np.uint16 if max(ids_of.size, end_id) < 2**16 else np.uint32
         for batch in batches:
             rows, starts, ids, held = [], [], [], 0
-            for row, text in enumerate(batch.column(1)):
+            parts = pc.fill_null(batch.column(2), partition)
+            for row, (text, own_part) in enumerate(zip(batch.column(1), parts.to_pylist(), strict=True)):
+                if own_part != part:
+                    part, place = own_part, 0
                 own = np.append(ids_of.encode(text.as_py() or ""), end_id).astype(kept)
                 rows.append(row)
                 starts.append(place)
@@ -41,16 +46,16 @@ def encoded_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> Data
                 held += len(own)
                 if held >= OUTPUT_TOKENS or row == batch.num_rows - 1:
                     yield pa.record_batch(
-                        [batch.column(0).take(pa.array(rows)), pa.array([part] * len(rows), pa.int32()), pa.array(starts, pa.int64()),
+                        [batch.column(0).take(pa.array(rows)), parts.take(pa.array(rows)), pa.array(starts, pa.int64()),
                          pa.array([kept().itemsize] * len(rows), pa.int32()), pa.array(ids, pa.binary())],
                         names=["doc_id", "part", "place", "width", "ids"])
                     rows, starts, ids, held = [], [], [], 0
 
-    return docs.mapInArrow(encode, "doc_id long, part int, place long, width int, ids binary")
+    return docs.mapInArrow(encode, "doc_id long, part string, place long, width int, ids binary")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 1024, end_id: int = 0, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
+                   text_col: str = "text", part: Column | None = None) -> DataFrame:
     """Pack all texts into sequences of ``length`` tokens, each text followed by ``end_id``.
 
     Returns one row per piece of a document: ``doc_id``, ``start`` (tokens of the document before the
@@ -58,8 +63,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 1024, end
     (little-endian unsigned 32-bit). Every token is in exactly one piece, and only the last sequence can
     be short. A null or empty text is its end id alone; repeated rows are packed as often as they occur.
     Other columns of ``docs`` are not used, whatever their names.
+
+    Texts are packed in the order of the table's partitions. ``part`` (a string) gives another order: its values name
+    stretches of rows that stand together, and these are packed by name.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    part = F.lit(None) if part is None else part
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), part.cast("string").alias("part"))
     encoded = staged(encoded_documents(docs, tokenizer_path, end_id), "encoded")
     totals = dict(encoded.groupBy("part").agg(F.sum(F.length("ids") / F.col("width")).cast("long")).collect())
     parts = sorted(totals)
