@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before kept, and its result is written as Parquet before the next
-stage reads it. All stages but the last return the columns of ``documents``.
+stage reads it. All stages but the last return the columns of ``documents``. Every stage takes null and empty texts,
+repeated rows and empty tables: only the first drops texts without words, and only the second equal rows.
 """
 
 from __future__ import annotations
@@ -24,9 +25,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group linked by five-word shingles of 0.8 similarity or more."""
+    """Keep one document of each group linked by five-word shingles of 0.8 similarity or more, that of the smallest id.
+
+    If an id has several different texts, they all stay or go.
+    """
     first = ngram_components(docs).where("doc_id = component_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,14 +43,18 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Use small sources up to twice, in a new order for each pass."""
-    order = ["mix_pass", "mix_block", "doc_id"]
+    """Use small sources up to twice, in a new order for each pass, which the files' names and rows keep."""
+    order = ["mix_pass", "mix_block", F.xxhash64("doc_id", "mix_pass")]
     return mix_sources(docs).repartitionByRange(*order).sortWithinPartitions(*order).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the texts' tokens into sequences of 1,024."""
-    return pack_documents(docs, default_tokenizer())
+    """Pack the texts' tokens into sequences of 1,024, in the order in which the mixed files were written.
+
+    Spark reads files in any order, so each row's place is taken from its file's name and its offset there.
+    """
+    place = F.format_string("%s %015d", "_metadata.file_name", "_metadata.file_block_start")
+    return pack_documents(docs, default_tokenizer(), part=place)
 
 
 STAGES = [
