@@ -78,14 +78,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, scale:
     """The ``k`` rows of ``vectors`` with the highest inner product, for each row of ``queries``.
 
     Components become ``floor(scale * x)``, so scores are exact integers. Returns ``query_id``, ``rank`` (from
-    1), ``vec_id`` and ``score``; ties go to the smaller id. A row with the query's own id is no candidate.
+    1), ``vec_id`` and ``score``; ties go to the smaller id. A row with the query's own id is no candidate. An id that
+    several rows of ``queries`` share is asked once, with the least of their vectors; repeated candidates all count.
     Vectors that are null or have null or non-finite components take no part, and missing components of
     shorter ones are 0. Other columns are not used, whatever their names.
     """
     def columns(df: DataFrame) -> DataFrame:
         return df.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"))
 
-    vectors, queries = columns(vectors), columns(queries)
+    vectors, queries = columns(vectors), columns(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     chosen = vectors.where("vector is not null").orderBy(F.xxhash64("vec_id")).limit(PIVOTS).toArrow()
     _, pivots = _whole_vectors(chosen.column(0), chosen.column(1).combine_chunks(), scale)
     if not len(pivots):

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from civicpulse.llm import language, quality, url_filters
+from civicpulse.llm import language, nearest_vectors, quality, url_filters
 
 
 def test_languages_learn_from_whole_texts_of_a_bounded_sample(spark, monkeypatch):
@@ -85,3 +85,10 @@ def test_weights_equal_plain_ratios(spark):
     assert min(plain.values()) < 0 < max(plain.values())
     found = {r.doc_id: r.log_weight for r in quality.log_weights(docs, weights).collect()}
     assert np.mean([found[i] for i in range(600)]) > np.mean([found[i] for i in range(600, 1800)])
+
+
+def test_repeated_query_rows_are_asked_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(8)] + [(3, [3.0, 1.0])] * 2 + [(9, None)] * 2
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors.nearest_vectors(vectors, vectors.where("vec_id in (3, 9)"), k=6, scale=1).collect()
+    assert sorted(tuple(r) for r in found) == [(3, rank, i, 3 * i + 1) for rank, i in enumerate([7, 6, 5, 4, 2, 1], 1)]
