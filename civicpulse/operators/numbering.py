@@ -16,6 +16,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicpulse.session import staged
+
 
 def range_buckets(df: DataFrame, order_col: str, n_buckets: int = 1024,
                   relative_error: float = 0.0005) -> DataFrame:
@@ -59,3 +61,13 @@ def assign_ids(df: DataFrame, order_col: str, out: str = "id", n_buckets: int =
     bucketed = range_buckets(df, order_col, n_buckets).withColumn("_all", F.lit(0))
     ranked = rank_within(bucketed, ["_all"], order_col, order_col)
     return ranked.withColumnRenamed("_rank", out).drop("_all", "_n")
+
+
+def first_rows(df: DataFrame, order_col: str, limit: int) -> DataFrame:
+    """The ``limit`` rows with the smallest ``order_col`` (unique), in as many tasks as the table has.
+
+    Only the last value that still belongs to them is looked up, from the numbered values, so a filter on it reaches the scan.
+    """
+    values = staged(df.select(order_col).where(F.col(order_col).isNotNull()), "order-values")
+    last = assign_ids(values, order_col, "_number").where(F.col("_number") <= limit).agg(F.max(order_col)).first()[0]
+    return df.where(F.col(order_col) <= F.lit(last).cast(df.schema[order_col].dataType))

@@ -59,11 +59,14 @@ def current_posts(spark: SparkSession, data_dir: str, table_path: str | None = N
 
 def export_texts(spark: SparkSession, data_dir: str, limit: int = 1_000_000,
                  out_dir: str | None = None) -> DataFrame:
-    """The ``limit`` current posts with the smallest ids as ``(id, text)``, written as CSV and read back."""
+    """The ``limit`` current posts with the smallest ids as ``(id, text)``, written as CSV and read back.
+
+    The folder's files follow the order of the ids; large extracts have several.
+    """
     posts = Inputs(spark, data_dir).current_posts()
-    extract = posts.select("id", "text").orderBy("id").limit(limit)
+    extract = numbering.first_rows(posts, "id", limit).select("id", "text").orderBy("id")
     path = out_dir or job_folder(spark, "export_texts")
-    csvio.write_csv(extract.coalesce(1), path)
+    csvio.write_csv(extract, path)
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType())])
     return csvio.read_csv(spark, path, schema)
 

@@ -27,9 +27,11 @@ from civicpulse.operators import topics as TP
 from civicpulse.operators.sentiment import score_sentiment
 from civicpulse.sources import tables
 from civicpulse.sources.keyed import KeyedTable, latest_rows
-from civicpulse.session import job_folder
+from civicpulse.session import job_folder, staged
 
 POST_COLUMNS = tables.TWEETS.fieldNames()
+# The columns that tell rows of one crawl time apart, as far as they can change what a post says or whose it is.
+ORDER_COLUMNS = POST_COLUMNS[1:POST_COLUMNS.index("text") + 1]
 
 
 def tweet_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,8 +48,11 @@ def default_source(data_dir: str) -> str:
 
 
 def post_order(df: DataFrame) -> F.Column:
-    """The crawl order of a post row: ``collected_at`` first, then every column in table order."""
-    return F.struct(F.col("collected_at").alias("_collected"), *[F.col(c) for c in POST_COLUMNS])
+    """The crawl order of a post row: ``collected_at`` first, then the columns up to the text in table order.
+
+    Rows that agree in all of these have the same handle and text, so tables made from those can keep either.
+    """
+    return F.struct("collected_at", *ORDER_COLUMNS)
 
 
 def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -106,12 +111,11 @@ def stream_mentions_by_author(spark: SparkSession, data_dir: str, source: str |
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = latest_rows(batch.select(*POST_COLUMNS), "id", ["collected_at"])
-        table.upsert(latest.select("id", post_order(latest).alias("_order"), "screen_name", "text"),
-                     version=batch_id)
+        table.upsert(latest.select("id", post_order(latest).alias("_order")), version=batch_id)
 
     run_to_end(tweet_stream(spark, source or default_source(data_dir), max_files_per_trigger),
                handle, f"{work}/checkpoint")
-    current = table.current()
+    current = table.current().select("id", "_order.screen_name", "_order.text")
     counts = TP.order_mentions(TP.mentions_by_name(current, accounts, phrases))
     # Each run writes its own snapshot of the counts; earlier runs' snapshots stay as they are.
     path = f"{work}/mentions/run-{uuid.uuid4().hex[:12]}"
@@ -191,6 +195,7 @@ def stream_detect_stance(spark: SparkSession, data_dir: str, source: str | None
     terms = M.vocabulary_terms(vocabulary)
     accounts = tables.load_table(spark, data_dir, "accounts")
     dictionary = tables.load_table(spark, data_dir, "dictionary_words")
+    stems = staged(C.stem_table(dictionary), "stems")  # once, not in every batch
     acc = accounts.where(F.col("screen_name").isNotNull()).select("name", F.col("screen_name").alias("_h"))
     table = KeyedTable(spark, f"{work}/predictions", "id", ["_order"])
 
@@ -201,7 +206,7 @@ def stream_detect_stance(spark: SparkSession, data_dir: str, source: str | None
                       .join(acc, F.col("screen_name") == F.col("_h"), "inner")
                       .select("id", "name", "screen_name", "text"))
         cleaned = topic.select("id", TX.clean_scoring(F.col("text")).alias("text"))
-        present = C.presence_features(cleaned, dictionary, vocabulary)
+        present = C.presence_features(cleaned, dictionary, vocabulary, stems=stems)
         vectors = M.presence_vectors(topic, present, terms, carry=("name", "screen_name"))
         predicted = M.predict(model, vectors, ["id", "name", "screen_name"], out="denial")
         rows = (keyed.select("id", "_order").join(predicted, "id", "left")

@@ -174,3 +174,19 @@ def test_coverage_estimate_of_no_posts_is_zero(spark):
     posts = tables.load_table(spark, data_dir("sf0.001"), "tweets").limit(0)
     accounts = tables.load_table(spark, data_dir("sf0.001"), "accounts")
     assert [tuple(r) for r in approx_coverage(posts, accounts).collect()] == [(0.0, 0.0)]
+
+
+@pytest.mark.parametrize("limit", [0, 1, 300, 5000])
+def test_first_rows(spark, limit):
+    from civicpulse.operators.numbering import first_rows
+
+    ids = [(i * 7919) % 100_003 - 50_000 for i in range(2000)]
+    df = spark.createDataFrame([(2**61 + i, str(i)) for i in ids] + [(None, "no id")], "id long, text string").repartition(5)
+    assert sorted(r.text for r in first_rows(df, "id", limit).collect()) == sorted(map(str, sorted(ids)[:limit]))
+
+
+def test_export_keeps_the_smallest_ids(spark, scratch):
+    d = data_dir("odd")
+    current = {r.id: r.text for r in PP.Inputs(spark, d).current_posts().select("id", "text").collect()}
+    found = [tuple(r) for r in PP.export_texts(spark, d, limit=20, out_dir=os.path.join(scratch, "texts")).collect()]
+    assert sorted(found) == sorted(current.items())[:20]
