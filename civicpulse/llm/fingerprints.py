@@ -16,6 +16,8 @@ from civicpulse.llm.staging import staged, table
 
 # Share of documents that have a term of the lexicon. It has at most (mean terms per document / least share) terms.
 LEAST_SHARE, LARGEST_SHARE = 0.001, 0.2
+# A lexicon of at most so many hashes is sent to every task; a larger one is joined by shuffling.
+SENT_TERMS = 2_000_000
 # Subset i keeps one in 2 ** SUBSETS[i] terms.
 SUBSETS = [1, 3, 4, 5, 5, 6, 6, 6, 7, 7, 7, 7, 7, 8, 8, 8, 8, 8, 8, 9, 9, 9, 9, 9]
 
@@ -38,7 +40,8 @@ def fingerprints(texts: DataFrame, lexicon: DataFrame, keys: list[str], text_col
     ``keys`` tell the rows apart. A text without lexicon terms is hashed as a whole into every part.
     """
     words = texts.select(*keys, F.xxhash64(text_col).alias("whole"), F.explode_outer(terms(F.col(text_col))).alias("term"))
-    known = words.join(F.broadcast(lexicon.withColumn("known", F.lit(True))), "term", "left")
+    marked = lexicon.withColumn("known", F.lit(True))
+    known = words.join(F.broadcast(marked) if lexicon.count() <= SENT_TERMS else marked, "term", "left")
     parts = []
     for i, bits in enumerate(SUBSETS):
         draw = F.xxhash64("term", F.lit(i))
@@ -64,7 +67,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     """Each row of ``docs`` (``doc_id``, ``text``) with the row after it by id, the first after the last.
 
     Ids are cut into ranges of about equal numbers of rows. Within a range a window looks one row ahead, and
-    the last row of a range gets the first of the next. ``row`` tells the rows of one id apart, and
+    the last row of a range gets the first of the next. Only the ranges' numbers pass through one task; the
+    texts meet in a join of ranges. ``row`` tells the rows of one id apart, and
     ``next_row`` is that of the next row.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -78,12 +82,14 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     part = begin + F.size(F.filter(F.slice(fine, begin + 1, F.lit(stride)), lambda c: c < F.col("doc_id")))
     docs = docs.withColumn("part", part)
     firsts = docs.groupBy("part").agg(F.min(F.struct("doc_id", "text")).alias("first"))
-    ahead = Window.orderBy("part")
-    firsts = firsts.select("part", F.coalesce(F.lead("first").over(ahead), F.min_by("first", "part").over(Window.partitionBy())).alias("after"))
+    numbers = docs.select("part").distinct()
+    following = F.coalesce(F.lead("part").over(Window.orderBy("part")), F.min("part").over(Window.partitionBy()))
+    firsts = numbers.select("part", following.alias("following")).join(
+        firsts.select(F.col("part").alias("following"), F.col("first").alias("after")), "following").drop("following")
     order = Window.partitionBy("part").orderBy("doc_id", "text")
     next_row = F.when(F.col("next").isNull(), 1).otherwise(F.col("row") + 1)
     return (docs.withColumns({"next": F.lead(F.struct("doc_id", "text")).over(order), "row": F.row_number().over(order)})
-            .withColumn("next_row", next_row).join(F.broadcast(firsts), "part").withColumn("next", F.coalesce("next", "after"))
+            .withColumn("next_row", next_row).join(firsts.hint("merge"), "part").withColumn("next", F.coalesce("next", "after"))
             .select("doc_id", "row", "text", F.col("next.doc_id").alias("next_id"), "next_row", F.col("next.text").alias("next_text")))
 
 
