@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from civicpulse.llm.encoders import default_tokenizer, encoder, read_tokenizer, safe_pieces
 from civicpulse.llm.staging import table
 
-BATCH_CHARS = 1 << 20
+BATCH_BYTES = 1 << 20
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -44,8 +44,8 @@ def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
                 for piece in safe_pieces(text) if encode.can_cut else [text]:
                     rows.append(row)
                     pieces.append(piece)
-                    held += len(piece)
-                    if held >= BATCH_CHARS:
+                    held += len(piece.encode())
+                    if held >= BATCH_BYTES:
                         flush()
                         held = 0
             flush()

@@ -292,3 +292,38 @@ def test_quality_rejects_junk_of_unlabelled_sources(spark):
     chosen = {r.doc_id: r.selected for r in quality.importance_sample(rows, labels, target_share=0.99).collect()}
     assert np.mean([chosen[i] for i in range(1, 1000, 2)]) > 0.95
     assert np.mean([chosen[i] for i in range(1000, 1600)]) < 0.05
+
+
+def test_similarity_join_of_ids_with_several_texts(spark):
+    draw = random.Random(8)
+    a, b, c = (draw.choices(WORDS, k=60) for _ in range(3))
+    near_a, near_b = [*a[:-1], "other"], [*b[:-1], "other"]
+    rows = [(5, a), (5, b), (7, near_a), (9, near_b), (2, c), (8, c), (8, near_b), (8, near_b), (4, []), (5, [])]
+    found = ngram_join.ngram_components(spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    assert {(r.doc_id, r.component_id) for r in found if r.n_shingles} == {(i, 2) for i in (2, 5, 7, 8, 9)}
+    assert {(r.doc_id, r.component_id) for r in found if not r.n_shingles} == {(4, 4), (5, 5)}
+
+
+@pytest.mark.parametrize(("percent", "groups"), [(50, {1: 1, 2: 1, 3: 3}), (51, {1: 1, 2: 2, 3: 3})])
+def test_similarity_join_of_tiny_sets(spark, percent, groups):
+    docs = spark.createDataFrame([(1, "a b"), (2, "a b c"), (3, "c d e")], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in ngram_join.ngram_components(docs, size=2, percent=percent).collect()} == groups
+
+
+@pytest.mark.parametrize("sent", [0, fingerprints.SENT_TERMS])
+def test_edited_texts_and_likeness_by_plain_python(spark, monkeypatch, sent):
+    import hashlib
+
+    monkeypatch.setattr(fingerprints, "SENT_TERMS", sent)
+    draw = random.Random(2)
+    texts = {i * 3: draw.choice(["", "ä😀x ", "Ünd "]) + " ".join(draw.choices(WORDS, k=draw.randrange(60))) for i in range(200)} | {601: None, 602: ""}
+    ids = sorted(texts)
+    found = {r.doc_id: r for r in fingerprints.edited_fingerprints(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(7)).collect()}
+    assert sorted(found) == ids
+    for i, after in zip(ids, ids[1:] + ids[:1], strict=True):
+        text, other = texts[i] or "", texts[after] or ""
+        half = len(text) // 2
+        edited = text[:len(text) - half] + other[:half]
+        assert (found[i].n_chars, found[i].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert (found[i].near_next == 1) == (found[i].fingerprint == found[after].fingerprint)
