@@ -4,10 +4,11 @@ A full suffix array has an entry for every word of the corpus. Here only suffixe
 places are kept: in every window of word runs, the run with the smallest hash. Two copies of a passage
 of at least ``min_words`` words contain the same window, so they keep a suffix at the same place.
 
-The kept suffixes are sorted by their first ``head_words`` words. Neighbours with equal heads are compared
-and the match is extended word by word to the left and right. As windows overlap, the matches of
-successive suffixes cover the passage to both its ends. The copy in the document with the smallest id
-stays, and later copies are reported.
+The kept suffixes are brought together by their first ``head_words`` words. Those with equal heads are sorted by
+the words that follow, and once more by the words before them, read backwards. Neighbours in either order are
+compared word by word, which shows how far to the right and to the left each match extends. As windows overlap,
+the matches of successive suffixes cover the passage to both its ends. The copy in the document with the smallest
+id stays, and later copies are reported. Heads are compared by 64-bit hashes, the words around them by 16-bit ones.
 
 The sort splits ranges by head, document and place, so a passage that a third of all documents share is
 spread over many tasks; the heads at the tasks' edges are then compared across tasks.
@@ -73,6 +74,20 @@ def selected_suffixes(docs: DataFrame, min_words: int, head_words: int) -> DataF
     return docs.mapInArrow(select, SUFFIX)
 
 
+def _extents(head: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Which suffixes agree in their head and in the next 0, 1, 2 ... of the given words.
+
+    Returns one column per number of words; equal numbers within a column mean equal words.
+    """
+    spelled = np.hstack([head.view(np.uint16).reshape(len(head), -1), words])
+    order = np.argsort(spelled.view(f"S{spelled.shape[1] * spelled.itemsize}").ravel())
+    neighbours = spelled[order]
+    apart = np.logical_or.accumulate(neighbours[1:] != neighbours[:-1], axis=1)[:, -words.shape[1] - 1:]
+    groups = np.zeros((len(head), words.shape[1] + 1), np.int64)
+    groups[order[1:]] = np.cumsum(apart, axis=0)
+    return groups
+
+
 def _window_hashes(head: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Hash of each window of words around a suffix's head, one column per number of words on the left."""
     reach = left.shape[1]
@@ -95,8 +110,9 @@ def _compare_neighbours(sorted_suffixes: DataFrame, min_words: int, head_words:
     def match(rows: pa.RecordBatch, at_edge: np.ndarray) -> pa.RecordBatch:
         head, doc_id, word, fewest, most = (rows.column(i).to_numpy() for i in range(5))
         left, right = (np.frombuffer(b"".join(rows.column(i).to_pylist()), np.uint16).reshape(-1, reach) for i in (5, 6))
-        windows = _window_hashes(head, left, right)
         before = np.arange(reach + 1)
+        # Windows are the same if they agree in all words on both sides of the head.
+        windows = (_extents(head, left) * len(head) + _extents(head, right)[:, ::-1]) * (reach + 1) + before
         inside = (before >= fewest[:, None]) & (before <= most[:, None])
         row, column = np.nonzero(inside)
         _, first, which = np.unique(windows[row, column], return_index=True, return_inverse=True)
@@ -120,9 +136,11 @@ def _compare_neighbours(sorted_suffixes: DataFrame, min_words: int, head_words:
         last = begin.copy()
         np.maximum.at(last, first[~repeated], begin[~repeated])
         new = (first == np.arange(len(row))) & at_edge[row]
+        edge = np.unique(row[new])
+        hashes = _window_hashes(head[edge], left[edge], right[edge])[np.searchsorted(edge, row[new]), column[new]]
         none, empty = pa.nulls(int(new.sum()), pa.int64()), pa.nulls(len(found), pa.int64())
         columns = [(doc_id[found], doc_id[row[new]]), (start, begin[new]), (end, last[new] + min_words), (kept, none),
-                   (empty, windows[row[new], column[new]].view(np.int64))]
+                   (empty, hashes.view(np.int64))]
         return pa.record_batch([pa.concat_arrays([pa.array(c, pa.int64()) for c in pair]) for pair in columns],
                                names=["doc_id", "begin", "end", "kept_id", "window"])
 
