@@ -114,7 +114,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, scale:
                     found.append((np.full(len(best), query_id), best_ids, best))
                 yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], names=["query_id", "vec_id", "score"])
 
-    found = candidates.join(asked, "slot").drop("slot").mapInArrow(search, "query_id long, vec_id long, score long")
+    # The repeated query blocks are many times larger than Spark expects, too large to broadcast.
+    found = candidates.join(asked.hint("merge"), "slot").drop("slot").mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

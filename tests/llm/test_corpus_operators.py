@@ -134,6 +134,13 @@ def test_nearest_vectors_are_exact(spark):
     assert nearest_vectors.nearest_vectors(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_nearest_vectors_do_not_broadcast_the_repeated_queries(spark):
+    vectors = spark.range(300).selectExpr("id as vec_id", "array(double(id), 1d) as embedding")
+    found = nearest_vectors.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+    found.collect()
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_url_verdicts(spark):
     link = '<a href="https://{}/x">'
     pages = [(1, "https://A.Example.org/es/1?q#f", None), (2, "http://example.org/en/15", ""), (3, "http://x.com/fr/2", link.format("good.net")),
