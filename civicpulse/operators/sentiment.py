@@ -37,13 +37,26 @@ WINDOW_AFTER = 2
 
 
 def _words(posts: DataFrame, key: str, text_col: str) -> DataFrame:
-    """One row per word, and one row with NULL word for a wordless sentence or post."""
+    """One row per word with its sentence's number of words, and one row with NULL word for a wordless clause or post."""
     sentences = posts.select(
         key, F.posexplode_outer(F.split(F.lower(F.col(text_col)), SENTENCE_SPLIT)).alias("s", "sentence"))
-    clauses = sentences.select(key, "s", F.posexplode_outer(F.split("sentence", CLAUSE_SPLIT)).alias("c", "clause"))
-    words = clauses.select(key, "s", "c",
-                           F.posexplode_outer(F.regexp_extract_all("clause", F.lit(WORD_PATTERN), 0)).alias("w", "word"))
-    return words.select(key, *(F.coalesce(F.col(c), F.lit(0)).alias(c) for c in "scw"), "word")
+    clauses = sentences.select(key, "s", F.transform(
+        F.split("sentence", CLAUSE_SPLIT), lambda c: F.regexp_extract_all(c, F.lit(WORD_PATTERN), F.lit(0))).alias("clauses"))
+    clauses = clauses.select(key, "s", F.coalesce(F.size(F.flatten("clauses")), F.lit(0)).alias("n_words"),
+                             F.posexplode_outer("clauses").alias("c", "words"))
+    words = clauses.select(key, "s", "c", "n_words", F.posexplode_outer("words").alias("w", "word"))
+    return words.select(key, *(F.coalesce(F.col(c), F.lit(0)).alias(c) for c in "scw"), "n_words", "word")
+
+
+def scored_words(posts: DataFrame, polarity: DataFrame, shifters: DataFrame, key: str = "id", text_col: str = "text") -> DataFrame:
+    """The words found in a lexicon, with ``_value`` or ``_kind``, and the first row of each sentence."""
+    pol = polarity.select("word", F.col("value").alias("_value"))
+    shf = shifters.select("word", F.col("kind").alias("_kind"))
+    return (_words(posts.select(key, text_col), key, text_col)
+            .join(pol, "word", "left")
+            .join(shf, "word", "left")
+            .withColumn("_kind", F.when(F.col("_value").isNull(), F.col("_kind")))
+            .where("_value is not null or _kind is not null or (c = 0 and w = 0)").drop("word"))
 
 
 def score_sentiment(posts: DataFrame, polarity: DataFrame, shifters: DataFrame,
@@ -52,15 +65,10 @@ def score_sentiment(posts: DataFrame, polarity: DataFrame, shifters: DataFrame,
 
     The clause window and both aggregations group by the post key first, so the
     words are not shuffled when ``posts`` is already hash-partitioned by the key
-    (as current posts are, straight from their deduplication).
+    (as current posts are, straight from their deduplication). Only ``scored_words``
+    are sorted for the window: all others count by their number alone.
     """
-    pol = polarity.select("word", F.col("value").alias("_value"))
-    shf = shifters.select("word", F.col("kind").alias("_kind"))
-    words = (_words(posts.select(key, text_col), key, text_col)
-             .join(pol, "word", "left")
-             .join(shf, "word", "left")
-             .withColumn("_kind", F.when(F.col("_value").isNull(), F.col("_kind"))))
-
+    words = scored_words(posts, polarity, shifters, key, text_col)
     in_clause = Window.partitionBy(key, "s", "c").orderBy("w")
     around = in_clause.rangeBetween(-WINDOW_BEFORE, WINDOW_AFTER)
     before = in_clause.rangeBetween(-WINDOW_BEFORE, -1)
@@ -76,7 +84,7 @@ def score_sentiment(posts: DataFrame, polarity: DataFrame, shifters: DataFrame,
     adv_a = n_kind(ADVERSATIVE, after)
 
     scored = words.select(
-        key, "s", "word",
+        key, "s", "n_words",
         F.when(F.col("_value").isNotNull(), F.struct(
             neg.alias("neg"), amp.alias("amp"), deamp.alias("deamp"), adv_b.alias("adv_b"), adv_a.alias("adv_a")
         )).alias("_ctx"),
@@ -89,7 +97,7 @@ def score_sentiment(posts: DataFrame, polarity: DataFrame, shifters: DataFrame,
 
     sentences = (scored.groupBy(key, "s")
                        .agg(F.round(F.coalesce(F.sum(contribution), F.lit(0.0)), 9).alias("_sum"),
-                            F.count("word").alias("_n_words"))
+                            F.max("n_words").alias("_n_words"))
                        .select(key, "_n_words",
                                F.when(F.col("_n_words") > 0, F.col("_sum") / F.sqrt(F.col("_n_words")))
                                 .alias("_sentence")))

@@ -79,6 +79,18 @@ class Inputs:
                 self._cache["_current"] = P.current_posts(self.tweets.where(F.col("id").isNotNull()))
         return self._cache["_current"]
 
+    def current_texts(self) -> DataFrame:
+        """``(id, screen_name, text)`` of the current posts, without moving the other columns.
+
+        The crawl's columns after the text come last in the order of rows, so they can't change which text is current.
+        """
+        if "_current" in self._cache or getattr(self.data_dir, "posts_path", None):
+            posts = self.current_posts()
+        else:
+            columns = self.tweets.columns
+            posts = P.current_posts(self.tweets.where(F.col("id").isNotNull()).select(*columns[:columns.index("text") + 1], "collected_at"))
+        return posts.select("id", "screen_name", "text")
+
     def keep_posts(self) -> None:
         """Write the current posts once, for a job that reads them many times."""
         self._cache["_current"] = staged(self.current_posts(), "current-posts")

@@ -23,7 +23,7 @@ from civicpulse.session import job_folder
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(id, scoring)`` for every current post."""
     inp = Inputs(spark, data_dir)
-    return score(inp.current_posts().select("id", "text"), inp.polarity, inp.shifters)
+    return score(inp.current_texts().select("id", "text"), inp.polarity, inp.shifters)
 
 
 def to_polarity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,13 @@
 """Lexicon sentiment on hand-made sentences."""
 
-from civicpulse.operators.sentiment import score_sentiment
+import pytest
+from pyspark.sql import functions as F
+
+from civicpulse.operators.sentiment import score_sentiment, scored_words
+from civicpulse.plans import sentiment
+from civicpulse.plans.common import Inputs
+from civicpulse.sources import tables
+from conftest import data_dir
 
 
 def _scores(spark, texts, polarity, shifters):
@@ -31,3 +38,28 @@ def test_shifter_windows(spark):
     # "but" is polar as well as a shifter, so it counts as polar only.
     assert got[5] == round(1.5 / 2 ** 0.5, 6)
     assert got[6] == round(1 / 3 ** 0.5, 6)
+
+
+def test_only_lexicon_words_are_sorted(spark):
+    polarity = spark.createDataFrame([("good", 1.0)], "word string, value double")
+    shifters = spark.createDataFrame([("not", "negator"), ("good", "negator")], "word string, kind string")
+    posts = spark.createDataFrame([(1, "this is, well, not so good. a table"), (2, None), (3, "good")], "id long, text string")
+    found = sorted((r.id, r.s, r.n_words, r._value or 0, r._kind or "") for r in scored_words(posts, polarity, shifters).collect())
+    assert found == [(1, 0, 6, 0, ""), (1, 0, 6, 0, "negator"), (1, 0, 6, 1, ""), (1, 1, 2, 0, ""), (2, 0, 0, 0, ""), (3, 0, 1, 1, "")]
+
+
+@pytest.mark.parametrize("job", [sentiment.score_sentiment])
+def test_sentiment_jobs_leave_later_columns_of_the_crawl_unread(spark, job):
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "collected_at" in plan and "created_at" not in plan
+
+
+def test_current_texts_are_those_of_the_current_posts(spark, scratch):
+    rows = [(1, None, "ann", "old", 1), (1, None, "ann", "new", 2), (2, 5, "bo", "b", 1), (2, 5, "bo", "a", 1), (2, 4, "bo", "c", 1), (3, 1, None, None, 1)]
+    tweets = spark.createDataFrame(rows, "id long, user_id long, screen_name string, text string, collected_at int")
+    tweets = tweets.withColumn("collected_at", F.timestamp_seconds("collected_at"))
+    tweets = tweets.select(*(F.col(f.name) if f.name in tweets.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in tables.TWEETS))
+    tweets.write.parquet(f"{scratch}/tweets.parquet")
+    found = Inputs(spark, scratch).current_texts()
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, "ann", "new"), (2, "bo", "b"), (3, None, None)]
+    assert found.exceptAll(Inputs(spark, scratch).current_posts().select("id", "screen_name", "text")).count() == 0
