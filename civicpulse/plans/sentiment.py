@@ -91,9 +91,9 @@ def cohort_sentiment_ttest(spark: SparkSession, data_dir: str, out_dir: str | No
     """Score every current post, store the scores, then report both cohorts and the Welch test."""
     inp = Inputs(spark, data_dir)
     path = f"{out_dir or job_folder(spark, 'sentiment')}/scores"
-    score(inp.current_posts().select("id", "text"), inp.polarity, inp.shifters).write.parquet(path)
+    score(inp.current_texts().select("id", "text"), inp.polarity, inp.shifters).write.parquet(path)
     scores = spark.read.parquet(path)
-    joined = inp.joined_posts().where(contains_any(F.col("text"), [*presets.TOPIC, *presets.ACTION]))
+    joined = P.join_authors(inp.current_texts(), inp.accounts).where(contains_any(F.col("text"), [*presets.TOPIC, *presets.ACTION]))
     posts = P.to_polarity(P.join_scores(joined, scores))
     cohorts = S.cohort_stats(posts, S.phrase_cohorts(presets.TOPIC, presets.ACTION))
     return S.wide_cohort_report(cohorts)

@@ -48,7 +48,7 @@ def test_only_lexicon_words_are_sorted(spark):
     assert found == [(1, 0, 6, 0, ""), (1, 0, 6, 0, "negator"), (1, 0, 6, 1, ""), (1, 1, 2, 0, ""), (2, 0, 0, 0, ""), (3, 0, 1, 1, "")]
 
 
-@pytest.mark.parametrize("job", [sentiment.score_sentiment])
+@pytest.mark.parametrize("job", [sentiment.score_sentiment, sentiment.cohort_sentiment_ttest])
 def test_sentiment_jobs_leave_later_columns_of_the_crawl_unread(spark, job):
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "collected_at" in plan and "created_at" not in plan
