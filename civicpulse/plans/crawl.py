@@ -48,7 +48,7 @@ def scored_elsewhere(spark: SparkSession, data_dir: str, scorer: Callable[[str,
     ``id`` and ``scoring``, with a header. Both are written and read in parallel, however many posts there are.
     """
     work = out_dir or job_folder(spark, "scored_elsewhere")
-    csvio.write_csv(Inputs(spark, data_dir).current_posts().select("id", "text"), f"{work}/texts")
+    csvio.write_csv(Inputs(spark, data_dir).current_texts().select("id", "text"), f"{work}/texts")
     scorer(f"{work}/texts", f"{work}/answer")
     texts = csvio.read_csv(spark, f"{work}/texts", EXPORTED)
     return texts.join(csvio.read_csv(spark, f"{work}/answer", SCORER_ANSWER).drop("row"), "id", "left")

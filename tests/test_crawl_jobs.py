@@ -7,6 +7,7 @@ from datetime import datetime
 from civicpulse.plans import crawl, sentiment, topics
 from civicpulse.sources import csvio
 from civicpulse.sources.tables import ACCOUNTS, LEXICON_POLARITY, LEXICON_SHIFTERS, TWEETS
+from conftest import data_dir
 
 TEXTS = [None, "", "NA", " padded ", 'a "quote", comma', "tab\tand\nline", "back\\slash\\", "\\", "smile \U0001F600", "carriage\r\nreturn"]
 
@@ -69,3 +70,20 @@ def test_no_posts(spark, scratch):
     data = folder(spark, scratch, [], [(1, "A", "a")])
     assert [tuple(r) for r in topics.monthly_topic_sketches(spark, data).select("period", "n_mentioning_est", "n_authors_est").collect()] == [("all", 0.0, 0.0)]
     assert tuple(sentiment.cohort_effect_within_accounts(spark, data).first()) == (None, None, None, 0, 0, 0)
+
+
+def test_export_leaves_later_columns_of_the_crawl_unread(spark, monkeypatch):
+    plans, write = [], csvio.write_csv
+
+    def write_csv(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, path)
+
+    monkeypatch.setattr(csvio, "write_csv", write_csv)
+
+    def scorer(texts, answer):
+        scores = csvio.read_csv(spark, texts, crawl.EXPORTED).selectExpr("id as row", "id", "0.5d as scoring")
+        write(scores, answer)
+
+    assert crawl.scored_elsewhere(spark, data_dir("sf0.001"), scorer).where("scoring = 0.5").count() > 0
+    assert "collected_at" in plans[0] and "created_at" not in plans[0]
