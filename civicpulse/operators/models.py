@@ -2,9 +2,9 @@
 
 Documents become sparse count vectors over a sorted vocabulary with
 ``CountVectorizerModel.from_vocabulary`` (JVM-side, no Python per row). The
-vocabulary and the fitted models are the only things that reach the driver;
-predictions are ``model.transform`` over the distributed rows, so a row's
-prediction depends only on its own features.
+vocabulary and the fitted models are the only things that reach the driver, a
+large forest in parts; predictions are ``model.transform`` over the distributed
+rows, so a row's prediction depends only on its own features.
 """
 
 from __future__ import annotations
@@ -14,19 +14,25 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, NaiveBayes,
-                                       RandomForestClassifier)
+                                       RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse import presets
 from civicpulse.operators.corpus import term_array
+from civicpulse.session import job_folder, staged
 
 MODEL_NAMES = ("random_forest", "naive_bayes", "decision_tree", "linear_svm")
 SEED = presets.SPLIT_SEED
-# Most labelled rows that a model is fitted on, and the partitions that they are laid out in.
+# Most labelled rows that each model of a cross-validation is fitted on.
 MAX_TRAIN_ROWS = 1_000_000
+# The partitions that training rows are laid out in.
 TRAIN_PARTITIONS = 4
+# Trees times training rows of one part of a forest, and how many parts are fitted at a time.
+PART_ROWS = 6_000_000
+PARTS_AT_A_TIME = 4
 # Deepest tree MLlib grows; stands for "no depth limit".
 MAX_TREE_DEPTH = 30
 
@@ -60,8 +66,8 @@ def presence_vectors(posts: DataFrame, present: DataFrame, terms: Sequence[str],
 def bounded_split(split: DataFrame, max_train_rows: int = MAX_TRAIN_ROWS, key: str = "row_no") -> DataFrame:
     """``split`` with at most half of ``max_train_rows`` training rows of each class, by hash order.
 
-    A forest's size grows with its training rows, and the whole model goes to every executor, so the rows
-    that fit it are bounded. Validation and test rows all stay.
+    Jobs that fit many models at once keep all their training rows in memory, so these are bounded.
+    Validation and test rows all stay.
     """
     train = F.col("split") == "train"
     per_class = [split.where(train & (F.col("label") == label)).orderBy(F.md5(F.col(key).cast("string")), key)
@@ -106,15 +112,69 @@ def estimator(name: str, n_features: int, n_train: int | None = None, **params):
     raise ValueError(f"unknown model {name!r}; expected one of {MODEL_NAMES}")
 
 
+class Forest:
+    """A random forest saved as several smaller ones, whose trees vote together.
+
+    Trees grow with the training rows, so a whole forest can be too large for the driver. Here only single parts reach it.
+    """
+
+    def __init__(self, paths: Sequence[str]):
+        self.paths = list(paths)
+
+    @classmethod
+    def fit(cls, train: DataFrame, n_features: int, trees: Sequence[int], **params) -> Forest:
+        """Fit a part for each number of ``trees``, some at a time, and save it at once."""
+        folder = job_folder(train.sparkSession, "forest")
+        seed = params.pop("seed", SEED)
+
+        def one(part: int) -> str:
+            path = f"{folder}/part-{part:05d}"
+            estimator("random_forest", n_features, numTrees=trees[part], seed=seed + part, **params).fit(train).save(path)
+            return path
+
+        with ThreadPoolExecutor(PARTS_AT_A_TIME) as pool:
+            return cls(list(pool.map(one, range(len(trees)))))
+
+    def save(self, path: str) -> None:
+        for part, saved in enumerate(self.paths):
+            RandomForestClassificationModel.load(saved).save(f"{path}/part-{part:05d}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Forest | None:
+        """The forest saved at ``path``, or None if another kind of model is there."""
+        pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/part-*")
+        found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        paths = sorted(status.getPath().toString() for status in found or [])
+        return cls(paths) if paths else None
+
+    def predict(self, rows: DataFrame, keep: Sequence[str], out: str) -> DataFrame:
+        """As :func:`predict`; each part's votes are written before the next part is loaded."""
+        rows = staged(rows.select(*keep, "features").withColumn("_row", F.monotonically_increasing_id()), "unclassified")
+        votes = job_folder(rows.sparkSession, "votes")
+        for path in self.paths:
+            voted = RandomForestClassificationModel.load(path).transform(rows).select("_row", vector_to_array("rawPrediction").alias("_votes"))
+            voted.select("_row", (F.col("_votes")[1] - F.col("_votes")[0]).alias("_lead")).write.mode("append").parquet(votes)
+        # Rounding keeps the order of summation from deciding ties, which go to class 0.
+        lead = rows.sparkSession.read.schema("_row long, _lead double").parquet(votes).groupBy("_row").agg(F.round(F.sum("_lead"), 6).alias("_lead"))
+        return rows.join(lead, "_row").select(*keep, (F.col("_lead") > 0).cast("int").alias(out))
+
+
 def fit(name: str, train: DataFrame, n_features: int, **params):
-    """Fit ``name`` on ``train`` rows ``(label, features)`` with labels 0 and 1."""
+    """Fit ``name`` on ``train`` rows ``(label, features)`` with labels 0 and 1; a large forest becomes a :class:`Forest`."""
     rows = train.withColumn("_y", F.col("label").cast("double"))
-    n_train = rows.count() if name == "linear_svm" else None
-    return estimator(name, n_features, n_train, **params).fit(rows)
+    n_train = rows.count() if name in ("linear_svm", "random_forest") else None
+    model = estimator(name, n_features, n_train, **params)
+    if name == "random_forest" and model.getNumTrees() * n_train > PART_ROWS:
+        n_trees = params.pop("numTrees", model.getNumTrees())
+        n_parts = min(n_trees, math.ceil(n_trees * n_train / PART_ROWS))
+        return Forest.fit(rows, n_features, [n_trees * (i + 1) // n_parts - n_trees * i // n_parts for i in range(n_parts)], **params)
+    return model.fit(rows)
 
 
 def predict(model, rows: DataFrame, keep: Sequence[str], out: str = "prediction") -> DataFrame:
     """Apply a fitted model; ``out`` is the predicted class as an int."""
+    if isinstance(model, Forest):
+        return model.predict(rows, keep, out)
     return model.transform(rows).select(*keep, F.col("prediction").cast("int").alias(out))
 
 
@@ -168,5 +228,5 @@ def default_grid(name: str) -> list[dict]:
     raise ValueError(name)
 
 
-__all__ = ["MODEL_NAMES", "count_vectors", "presence_vectors", "estimator", "fit", "predict", "tune",
+__all__ = ["MODEL_NAMES", "Forest", "count_vectors", "presence_vectors", "estimator", "fit", "predict", "tune",
            "default_grid", "vocabulary_terms"]

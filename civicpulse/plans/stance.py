@@ -181,8 +181,7 @@ class Training:
     def features(self) -> DataFrame:
         """``(row_no, label, split, features)`` of the training rows with labels 0 and 1, cached for repeated fits."""
         if self._features is None:
-            split = M.bounded_split(self.split().where(F.col("label").isin(0, 1)).select("row_no", "label", "split"))
-            self._features = M.training_layout(self._vectors(split.where(F.col("split") == "train")))
+            self._features = M.training_layout(self._vectors(self.split().where(F.col("split") == "train")))
         return self._features
 
     def held_out(self, *splits: str) -> DataFrame:
@@ -398,13 +397,17 @@ def detect_stance_consistent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_model(tr: Training, model, path: str) -> None:
     """Save the fitted classifier and its vocabulary side by side."""
-    PipelineModel(stages=[model]).write().save(f"{path}/model")
+    if isinstance(model, M.Forest):
+        model.save(f"{path}/model")
+    else:
+        PipelineModel(stages=[model]).write().save(f"{path}/model")
     tr.vocabulary().write.parquet(f"{path}/vocabulary")
 
 
 def load_model(spark: SparkSession, path: str):
     """The classifier and the vocabulary table saved by :func:`save_model`."""
-    return PipelineModel.load(f"{path}/model").stages[0], spark.read.parquet(f"{path}/vocabulary")
+    model = M.Forest.load(spark, f"{path}/model") or PipelineModel.load(f"{path}/model").stages[0]
+    return model, spark.read.parquet(f"{path}/vocabulary")
 
 
 def train_stance_model(spark: SparkSession, data_dir: str, model: str = "random_forest",

@@ -148,3 +148,37 @@ def test_forest_finds_both_classes(spark):
     recall = {r["label"]: r["hit"] for r in stance.fit_random_forest(spark, data_dir("sf0.1"))
               .groupBy("label").agg(F.avg((F.col("label") == F.col("prediction")).cast("int")).alias("hit")).collect()}
     assert recall[0] > 0.85 and recall[1] > 0.55
+
+
+def test_forest_in_parts(spark, scratch, monkeypatch):
+    from pyspark.ml.classification import RandomForestClassificationModel
+
+    from civicpulse.operators import models
+
+    tr = stance.Training(spark, data_dir("sf0.01"), f"{scratch}/training")
+    rows = tr.features()
+    monkeypatch.setattr(models, "PART_ROWS", rows.count() * 4)
+    forest = tr.fit("random_forest", numTrees=10)
+    parts = [RandomForestClassificationModel.load(p) for p in forest.paths]
+    assert sum(p.getNumTrees for p in parts) == 10 and all(p.getNumTrees <= 4 for p in parts)
+
+    # The class with more votes over all parts wins; repeated rows all get a prediction.
+    expected = []
+    for part in parts:
+        votes = [(r.row_no, r.rawPrediction) for r in part.transform(rows).select("row_no", "rawPrediction").orderBy("row_no").collect()]
+        expected = [(n, v + w) for (n, v), (_, w) in zip(expected, votes, strict=True)] if expected else votes
+    expected = [(n, int(round(v[1] - v[0], 6) > 0)) for n, v in expected]
+    stance.save_model(tr, forest, f"{scratch}/saved")
+    loaded, _ = stance.load_model(spark, f"{scratch}/saved")
+    for model in (forest, loaded):
+        found = sorted(tuple(r) for r in models.predict(model, rows.union(rows), ["row_no"]).collect())
+        assert found == sorted(expected * 2)
+    assert {p for _, p in expected} == {0, 1}
+
+
+def test_all_training_rows_are_used(spark, monkeypatch):
+    from civicpulse.operators import models
+
+    monkeypatch.setattr(models.bounded_split, "__defaults__", (20, "row_no"))
+    tr = stance.Training(spark, data_dir("sf0.01"))
+    assert tr.features().count() == tr.split().where("split = 'train'").count() > 20
