@@ -172,7 +172,11 @@ def fit(name: str, train: DataFrame, n_features: int, **params):
 
 
 def predict(model, rows: DataFrame, keep: Sequence[str], out: str = "prediction") -> DataFrame:
-    """Apply a fitted model; ``out`` is the predicted class as an int."""
+    """Apply a fitted model; ``out`` is the predicted class as an int.
+
+    The rows are small, but a forest takes long for each, so they are spread over all cores.
+    """
+    rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     if isinstance(model, Forest):
         return model.predict(rows, keep, out)
     return model.transform(rows).select(*keep, F.col("prediction").cast("int").alias(out))

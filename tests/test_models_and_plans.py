@@ -182,3 +182,11 @@ def test_all_training_rows_are_used(spark, monkeypatch):
     monkeypatch.setattr(models.bounded_split, "__defaults__", (20, "row_no"))
     tr = stance.Training(spark, data_dir("sf0.01"))
     assert tr.features().count() == tr.split().where("split = 'train'").count() > 20
+
+
+def test_predictions_use_all_cores(spark):
+    from civicpulse.operators import models
+
+    tr = stance.Training(spark, data_dir("sf0.01"))
+    predicted = models.predict(tr.fit("decision_tree"), tr.held_out("validation").coalesce(1), ["row_no"])
+    assert predicted.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
