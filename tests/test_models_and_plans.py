@@ -190,3 +190,18 @@ def test_predictions_use_all_cores(spark):
     tr = stance.Training(spark, data_dir("sf0.01"))
     predicted = models.predict(tr.fit("decision_tree"), tr.held_out("validation").coalesce(1), ["row_no"])
     assert predicted.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_stream_keeps_its_forest_in_parts(spark, scratch, monkeypatch):
+    from civicpulse.operators import models
+    from civicpulse.streaming import jobs as streams
+
+    monkeypatch.setattr(models, "PART_ROWS", 1)
+    whole = models.estimator
+    monkeypatch.setattr(models, "estimator", lambda *a, **k: whole(*a, **{"numTrees": 3, **k}))
+    first = streams.stream_detect_stance(spark, data_dir("sf0.001"), work_dir=f"{scratch}/w")
+    saved = streams._saved_model(spark, f"{scratch}/w")
+    assert len(stance.load_model(spark, saved)[0].paths) == 3
+    found = sorted(tuple(r) for r in first.collect())
+    tr = stance.Training(spark, data_dir("sf0.001"))
+    assert found and found == sorted(tuple(r) for r in stance.classify_topic_posts(tr, stance.load_model(spark, saved)[0]).collect())
