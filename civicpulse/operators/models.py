@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, NaiveBayes,
                                        RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +28,13 @@ MODEL_NAMES = ("random_forest", "naive_bayes", "decision_tree", "linear_svm")
 SEED = presets.SPLIT_SEED
 # Most labelled rows that each model of a cross-validation is fitted on.
 MAX_TRAIN_ROWS = 1_000_000
-# The partitions that training rows are laid out in.
-TRAIN_PARTITIONS = 4
-# Trees times training rows of one part of a forest, and how many parts are fitted at a time.
+# The least and the most partitions that training rows are laid out in, and the rows of one in between.
+TRAIN_PARTITIONS = (4, 12)
+PARTITION_ROWS = 10_000
+# Most trees times training rows and most tree nodes of one part of a forest, and how many parts are worked on at a time.
 PART_ROWS = 6_000_000
-PARTS_AT_A_TIME = 4
+PART_NODES = 100_000
+PARTS_AT_A_TIME = 2
 # Deepest tree MLlib grows; stands for "no depth limit".
 MAX_TREE_DEPTH = 30
 
@@ -75,12 +77,13 @@ def bounded_split(split: DataFrame, max_train_rows: int = MAX_TRAIN_ROWS, key: s
     return per_class[0].union(per_class[1]).union(split.where(~train))
 
 
-def training_layout(df: DataFrame, key: str = "row_no") -> DataFrame:
+def training_layout(df: DataFrame, n_rows: int = 0, key: str = "row_no") -> DataFrame:
     """``df`` cached in a fixed layout: the same rows in the same partitions and order, whatever the session.
 
-    Learners draw their samples per partition, so the layout is part of the model.
+    Learners draw their samples per partition, so the layout is part of the model. It depends on the number of rows alone.
     """
-    return df.repartition(TRAIN_PARTITIONS, key).sortWithinPartitions(key).cache()
+    least, most = TRAIN_PARTITIONS
+    return df.repartition(min(max(n_rows // PARTITION_ROWS, least), most), key).sortWithinPartitions(key).cache()
 
 
 def estimator(name: str, n_features: int, n_train: int | None = None, **params):
@@ -112,6 +115,11 @@ def estimator(name: str, n_features: int, n_train: int | None = None, **params):
     raise ValueError(f"unknown model {name!r}; expected one of {MODEL_NAMES}")
 
 
+def dense(rows: DataFrame) -> DataFrame:
+    """``rows`` with dense features: trees look up a feature at each node, which sparse vectors have to search for."""
+    return rows.withColumn("features", array_to_vector(vector_to_array("features")))
+
+
 class Forest:
     """A random forest saved as several smaller ones, whose trees vote together.
 
@@ -122,22 +130,33 @@ class Forest:
         self.paths = list(paths)
 
     @classmethod
-    def fit(cls, train: DataFrame, n_features: int, trees: Sequence[int], **params) -> Forest:
-        """Fit a part for each number of ``trees``, some at a time, and save it at once."""
+    def fit(cls, train: DataFrame, n_features: int, n_trees: int, part_trees: int, **params) -> Forest:
+        """Fit parts of at most ``part_trees`` trees, some at a time, and save each at once.
+
+        The driver holds the nodes of the trees that are being fitted. Their number depends on how well the features tell the
+        classes apart, so the first tree is fitted alone, and its size limits the trees of the other parts.
+        """
         folder = job_folder(train.sparkSession, "forest")
         seed = params.pop("seed", SEED)
 
-        def one(part: int) -> str:
+        def one(part: int, trees: int) -> tuple[str, int]:
             path = f"{folder}/part-{part:05d}"
-            estimator("random_forest", n_features, numTrees=trees[part], seed=seed + part, **params).fit(train).save(path)
-            return path
+            model = estimator("random_forest", n_features, numTrees=trees, seed=seed + part, **params).fit(train)
+            model.save(path)
+            return path, model.totalNumNodes
 
+        first, n_nodes = one(0, 1)
+        part_trees = max(1, min(part_trees, PART_NODES // n_nodes))
+        trees = [min(part_trees, n_trees - start) for start in range(1, n_trees, part_trees)]
         with ThreadPoolExecutor(PARTS_AT_A_TIME) as pool:
-            return cls(list(pool.map(one, range(len(trees)))))
+            return cls([first, *(path for path, _ in pool.map(one, range(1, len(trees) + 1), trees))])
 
     def save(self, path: str) -> None:
-        for part, saved in enumerate(self.paths):
-            RandomForestClassificationModel.load(saved).save(f"{path}/part-{part:05d}")
+        def copy(part: int) -> None:
+            RandomForestClassificationModel.load(self.paths[part]).save(f"{path}/part-{part:05d}")
+
+        with ThreadPoolExecutor(PARTS_AT_A_TIME) as pool:
+            list(pool.map(copy, range(len(self.paths))))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Forest | None:
@@ -148,14 +167,20 @@ class Forest:
         return cls(paths) if paths else None
 
     def predict(self, rows: DataFrame, keep: Sequence[str], out: str) -> DataFrame:
-        """As :func:`predict`; each part's votes are written before the next part is loaded."""
+        """As :func:`predict`; only some parts are loaded at a time, and each one's votes are written."""
         rows = staged(rows.select(*keep, "features").withColumn("_row", F.monotonically_increasing_id()), "unclassified")
         votes = job_folder(rows.sparkSession, "votes")
-        for path in self.paths:
-            voted = RandomForestClassificationModel.load(path).transform(rows).select("_row", vector_to_array("rawPrediction").alias("_votes"))
-            voted.select("_row", (F.col("_votes")[1] - F.col("_votes")[0]).alias("_lead")).write.mode("append").parquet(votes)
+
+        def vote(part: int) -> str:
+            voted = RandomForestClassificationModel.load(self.paths[part]).transform(dense(rows))
+            voted = voted.select("_row", vector_to_array("rawPrediction").alias("_votes"))
+            voted.select("_row", (F.col("_votes")[1] - F.col("_votes")[0]).alias("_lead")).write.parquet(f"{votes}/{part}")
+            return f"{votes}/{part}"
+
+        with ThreadPoolExecutor(PARTS_AT_A_TIME) as pool:
+            written = list(pool.map(vote, range(len(self.paths))))
         # Rounding keeps the order of summation from deciding ties, which go to class 0.
-        lead = rows.sparkSession.read.schema("_row long, _lead double").parquet(votes).groupBy("_row").agg(F.round(F.sum("_lead"), 6).alias("_lead"))
+        lead = rows.sparkSession.read.schema("_row long, _lead double").parquet(*written).groupBy("_row").agg(F.round(F.sum("_lead"), 6).alias("_lead"))
         return rows.join(lead, "_row").select(*keep, (F.col("_lead") > 0).cast("int").alias(out))
 
 
@@ -166,8 +191,7 @@ def fit(name: str, train: DataFrame, n_features: int, **params):
     model = estimator(name, n_features, n_train, **params)
     if name == "random_forest" and model.getNumTrees() * n_train > PART_ROWS:
         n_trees = params.pop("numTrees", model.getNumTrees())
-        n_parts = min(n_trees, math.ceil(n_trees * n_train / PART_ROWS))
-        return Forest.fit(rows, n_features, [n_trees * (i + 1) // n_parts - n_trees * i // n_parts for i in range(n_parts)], **params)
+        return Forest.fit(rows, n_features, n_trees, PART_ROWS // n_train, **params)
     return model.fit(rows)
 
 
@@ -179,7 +203,7 @@ def predict(model, rows: DataFrame, keep: Sequence[str], out: str = "prediction"
     rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     if isinstance(model, Forest):
         return model.predict(rows, keep, out)
-    return model.transform(rows).select(*keep, F.col("prediction").cast("int").alias(out))
+    return model.transform(dense(rows)).select(*keep, F.col("prediction").cast("int").alias(out))
 
 
 def tune(name: str, train: DataFrame, n_features: int, grid: Sequence[dict], resamples: int = 25,

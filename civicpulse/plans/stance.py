@@ -181,7 +181,8 @@ class Training:
     def features(self) -> DataFrame:
         """``(row_no, label, split, features)`` of the training rows with labels 0 and 1, cached for repeated fits."""
         if self._features is None:
-            self._features = M.training_layout(self._vectors(self.split().where(F.col("split") == "train")))
+            train = self.split().where(F.col("split") == "train")
+            self._features = M.training_layout(self._vectors(train), train.count())
         return self._features
 
     def held_out(self, *splits: str) -> DataFrame:

@@ -205,3 +205,24 @@ def test_stream_keeps_its_forest_in_parts(spark, scratch, monkeypatch):
     found = sorted(tuple(r) for r in first.collect())
     tr = stance.Training(spark, data_dir("sf0.001"))
     assert found and found == sorted(tuple(r) for r in stance.classify_topic_posts(tr, stance.load_model(spark, saved)[0]).collect())
+
+
+def test_size_of_trees_limits_a_part(spark, monkeypatch):
+    from pyspark.ml.classification import RandomForestClassificationModel
+
+    from civicpulse.operators import models
+
+    tr = stance.Training(spark, data_dir("sf0.01"))
+    rows = tr.features()
+    monkeypatch.setattr(models, "PART_ROWS", rows.count() * 5)
+    monkeypatch.setattr(models, "PART_NODES", 1)
+    parts = [RandomForestClassificationModel.load(p) for p in tr.fit("random_forest", numTrees=6).paths]
+    assert [p.getNumTrees for p in parts] == [1] * 6
+    assert len({p.trees[0].toDebugString.split("\n", 1)[1] for p in parts}) > 1
+
+
+def test_many_training_rows_get_more_partitions(spark):
+    from civicpulse.operators import models
+
+    rows = spark.range(100).withColumnRenamed("id", "row_no")
+    assert [models.training_layout(rows, n).rdd.getNumPartitions() for n in (100, 60_000, 10_000_000)] == [4, 6, 12]
