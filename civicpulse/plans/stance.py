@@ -354,7 +354,7 @@ def cross_validate_stance(spark: SparkSession, data_dir: str, model: str = "line
 
 def _topic_rows(inp: Inputs) -> DataFrame:
     """Topic posts by known accounts, without scoring: ``(id, name, screen_name, text)``."""
-    return (inp.joined_posts().where(contains_any(F.col("text"), presets.TOPIC))
+    return (P.join_authors(inp.current_texts(), inp.accounts).where(contains_any(F.col("text"), presets.TOPIC))
                .select("id", "name", "screen_name", "text"))
 
 

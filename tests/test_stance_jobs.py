@@ -135,3 +135,8 @@ def test_briefing_adds_up(spark, scratch):
     assert spark.read.parquet(f"{scratch}/predictions").count() == sum(r.topic_posts for r in rows) == sentiment.topic_posts(spark, d).count()
     assert all((r.mean_polarity is None) == (r.denial_rate is None) == (r.topic_posts == 0) for r in rows)
     assert sorted(map(tuple, spark.read.parquet(f"{scratch}/briefing").collect()), key=str) == sorted(map(tuple, rows), key=str)
+
+
+def test_classified_posts_move_only_texts(spark):
+    plan = stance.clean_scoring_text(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "collected_at" in plan and "retweeted" not in plan
