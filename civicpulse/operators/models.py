@@ -31,9 +31,12 @@ MAX_TRAIN_ROWS = 1_000_000
 # The least and the most partitions that training rows are laid out in, and the rows of one in between.
 TRAIN_PARTITIONS = (4, 12)
 PARTITION_ROWS = 10_000
+# Most trees times training rows of a forest that is kept whole.
+WHOLE_ROWS = 6_000_000
 # Most trees times training rows and most tree nodes of one part of a forest, and how many parts are worked on at a time.
-PART_ROWS = 6_000_000
-PART_NODES = 100_000
+# Each part reads the training rows some 30 times, and the rows to classify once, so few large parts are faster.
+PART_ROWS = 30_000_000
+PART_NODES = 300_000
 PARTS_AT_A_TIME = 2
 # Deepest tree MLlib grows; stands for "no depth limit".
 MAX_TREE_DEPTH = 30
@@ -189,7 +192,7 @@ def fit(name: str, train: DataFrame, n_features: int, **params):
     rows = train.withColumn("_y", F.col("label").cast("double"))
     n_train = rows.count() if name in ("linear_svm", "random_forest") else None
     model = estimator(name, n_features, n_train, **params)
-    if name == "random_forest" and model.getNumTrees() * n_train > PART_ROWS:
+    if name == "random_forest" and model.getNumTrees() * n_train > min(WHOLE_ROWS, PART_ROWS):
         n_trees = params.pop("numTrees", model.getNumTrees())
         return Forest.fit(rows, n_features, n_trees, PART_ROWS // n_train, **params)
     return model.fit(rows)

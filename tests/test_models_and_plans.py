@@ -226,3 +226,20 @@ def test_many_training_rows_get_more_partitions(spark):
 
     rows = spark.range(100).withColumnRenamed("id", "row_no")
     assert [models.training_layout(rows, n).rdd.getNumPartitions() for n in (100, 60_000, 10_000_000)] == [4, 6, 12]
+
+
+def test_large_forest_has_few_parts(spark, monkeypatch):
+    from types import SimpleNamespace
+
+    from civicpulse.operators import models
+
+    fitted = []
+
+    def estimator(name, n_features, numTrees, **params):
+        fitted.append(numTrees)
+        return SimpleNamespace(fit=lambda train: SimpleNamespace(save=lambda path: None, totalNumNodes=11_000 * numTrees))
+
+    monkeypatch.setattr(models, "estimator", estimator)
+    # Each part reads all training rows and all rows to classify, so 720,000 rows mustn't split 500 trees into many.
+    forest = models.Forest.fit(spark.range(1), 198, 500, models.PART_ROWS // 720_000)
+    assert sum(fitted) == 500 and len(forest.paths) <= 25
