@@ -63,12 +63,13 @@ def score_sentiment(posts: DataFrame, polarity: DataFrame, shifters: DataFrame,
                     key: str = "id", text_col: str = "text") -> DataFrame:
     """``(key, scoring)`` for every row of ``posts``, whose keys must be unique.
 
-    The clause window and both aggregations group by the post key first, so the
-    words are not shuffled when ``posts`` is already hash-partitioned by the key
-    (as current posts are, straight from their deduplication). Only ``scored_words``
-    are sorted for the window: all others count by their number alone.
+    The windows over clauses and sentences and the aggregation group by the post key
+    first, so one shuffle by the key and one sort serve them all. Spark leaves out
+    the shuffle when ``posts`` is already hash-partitioned by the key (as current
+    posts are, straight from their deduplication). Only ``scored_words`` are sorted:
+    all others count by their number alone.
     """
-    words = scored_words(posts, polarity, shifters, key, text_col)
+    words = scored_words(posts, polarity, shifters, key, text_col).repartition(key)
     in_clause = Window.partitionBy(key, "s", "c").orderBy("w")
     around = in_clause.rangeBetween(-WINDOW_BEFORE, WINDOW_AFTER)
     before = in_clause.rangeBetween(-WINDOW_BEFORE, -1)
@@ -84,7 +85,7 @@ def score_sentiment(posts: DataFrame, polarity: DataFrame, shifters: DataFrame,
     adv_a = n_kind(ADVERSATIVE, after)
 
     scored = words.select(
-        key, "s", "n_words",
+        key, "s", "c", "w", "n_words",
         F.when(F.col("_value").isNotNull(), F.struct(
             neg.alias("neg"), amp.alias("amp"), deamp.alias("deamp"), adv_b.alias("adv_b"), adv_a.alias("adv_a")
         )).alias("_ctx"),
@@ -95,12 +96,14 @@ def score_sentiment(posts: DataFrame, polarity: DataFrame, shifters: DataFrame,
     sign = F.when(F.col("_ctx.neg") == 1, F.lit(-1.0)).otherwise(F.lit(1.0))
     contribution = F.col("_value") * (1 + up - down) * sign * adv
 
-    sentences = (scored.groupBy(key, "s")
-                       .agg(F.round(F.coalesce(F.sum(contribution), F.lit(0.0)), 9).alias("_sum"),
-                            F.max("n_words").alias("_n_words"))
-                       .select(key, "_n_words",
-                               F.when(F.col("_n_words") > 0, F.col("_sum") / F.sqrt(F.col("_n_words")))
-                                .alias("_sentence")))
+    in_sentence = Window.partitionBy(key, "s").orderBy("c", "w")
+    whole = in_sentence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sentences = (scored.select(key, F.round(F.coalesce(F.sum(contribution).over(whole), F.lit(0.0)), 9).alias("_sum"),
+                               F.max("n_words").over(whole).alias("_n_words"),
+                               F.row_number().over(in_sentence).alias("_row"))
+                       .where("_row = 1")
+                       .select(key, F.when(F.col("_n_words") > 0, F.col("_sum") / F.sqrt(F.col("_n_words")))
+                                     .alias("_sentence")))
     per_post = (sentences.groupBy(key)
                          .agg(F.sum("_sentence").alias("_total"),
                               F.count_if(F.col("_sentence") != 0).alias("_nonzero"),

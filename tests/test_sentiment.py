@@ -1,5 +1,7 @@
 """Lexicon sentiment on hand-made sentences."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +42,14 @@ def test_shifter_windows(spark):
     assert got[6] == round(1 / 3 ** 0.5, 6)
 
 
+def test_rows_of_one_id_count_as_one_post(spark):
+    """Posts joined to two accounts of one handle come twice: their words add up, their sentences don't."""
+    posts = spark.createDataFrame([(1, "good day. table"), (1, "good day. table"), (None, "good"), (None, None)], "id long, text string")
+    pol, shf = spark.createDataFrame([("good", 1.0)], "word string, value double"), spark.createDataFrame([], "word string, kind string")
+    scores = dict(map(tuple, score_sentiment(posts, pol, shf).collect()))
+    assert scores == {1: round(2 / 2 ** 0.5 / (1 + math.log(2) ** 0.5), 6), None: 1.0}
+
+
 def test_only_lexicon_words_are_sorted(spark):
     polarity = spark.createDataFrame([("good", 1.0)], "word string, value double")
     shifters = spark.createDataFrame([("not", "negator"), ("good", "negator")], "word string, kind string")
@@ -48,6 +58,21 @@ def test_only_lexicon_words_are_sorted(spark):
     assert found == [(1, 0, 6, 0, ""), (1, 0, 6, 0, "negator"), (1, 0, 6, 1, ""), (1, 1, 2, 0, ""), (2, 0, 0, 0, ""), (3, 0, 1, 1, "")]
 
 
+def test_words_are_shuffled_once_and_not_if_posts_are_dealt_by_id(spark, scratch):
+    """Posts read from files need one shuffle; current posts have had theirs. Both give the same scores, also of odd texts."""
+    inp = Inputs(spark, data_dir("odd"))
+    current = inp.current_texts().select("id", "text")
+    current.write.parquet(f"{scratch}/texts")
+    found = {}
+    for name, posts, sorts in (("current", current, 2), ("read", spark.read.parquet(f"{scratch}/texts"), 1)):
+        scores = score_sentiment(posts, inp.polarity, inp.shifters)
+        plan = scores._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert plan.split("Exchange hashpartitioning")[0].count("Sort [") == sorts
+        found[name] = sorted(map(tuple, scores.collect()))
+    assert found["read"] == found["current"] != []
+
+
 @pytest.mark.parametrize("job", [sentiment.score_sentiment, sentiment.cohort_sentiment_ttest])
 def test_sentiment_jobs_leave_later_columns_of_the_crawl_unread(spark, job):
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
